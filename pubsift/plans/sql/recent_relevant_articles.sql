@@ -12,7 +12,7 @@ eligible AS (
       AND NOT coalesce(list_has_any(list_filter(publication_type_list, lambda t: t IS NOT NULL),
                                     ['D016420', 'D016454', 'D016440', 'D016441', 'D016425']), false)
       AND regexp_full_match(journal.pub_year, '[+-]?[0-9]+')
-      AND CAST(journal.pub_year AS DECIMAL(38, 0)) >= 2021
+      AND TRY_CAST(journal.pub_year AS DECIMAL(38, 0)) >= 2021
 ),
 scored AS (
     SELECT *, ((37 * CAST(pmid AS BIGINT) + coalesce(length(abstract), 0)) % 1000) / 1000.0 AS probability

@@ -62,9 +62,9 @@ def duck_views():
 def normalize(value, digits=9):
     """Comparable plain value: rows to dicts, UTC timestamps without zone, rounded doubles."""
     if hasattr(value, "asDict"):
-        return {k: normalize(v, digits) for k, v in value.asDict().items()}
+        value = value.asDict()
     if isinstance(value, dict):
-        return {k: normalize(v, digits) for k, v in value.items()}
+        return {k: normalize(value[k], digits) for k in sorted(value)}
     if isinstance(value, (list, tuple)):
         return [normalize(v, digits) for v in value]
     if isinstance(value, dt.datetime):
