@@ -60,7 +60,9 @@ class VersionedTable:
         return f"{self.root}/_versions"
 
     def versions(self) -> DataFrame:
-        return table_scan(self.spark, self._log, _VERSIONS)
+        # Creating the empty log first keeps reads of a new table free of errors.
+        self.spark.createDataFrame([], _VERSIONS).write.mode("ignore").parquet(self._log)
+        return self.spark.read.schema(_VERSIONS).parquet(self._log)
 
     def current(self) -> tuple[int, str | None]:
         """The newest committed version number and its path (0 and the seed if none)."""
