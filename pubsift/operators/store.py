@@ -23,6 +23,7 @@ _VERSIONS = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("path", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("tag", T.StringType()),
     ]
 )
 
@@ -77,26 +78,28 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return table_scan(self.spark, path, self.schema)
 
-    def has_version(self, version: int) -> bool:
-        return self.versions().where(F.col("version") == F.lit(version)).limit(1).count() > 0
+    def tagged_version(self, tag: str) -> int | None:
+        row = self.versions().where(F.col("tag") == F.lit(tag)).select("version").limit(1).collect()
+        return int(row[0]["version"]) if row else None
 
-    def commit(self, df: DataFrame, version: int | None = None) -> int:
+    def commit(self, df: DataFrame, tag: str | None = None) -> int:
         """Write ``df`` as a new complete version and make it current.
 
-        With an explicit ``version`` the call is idempotent: a version that
-        is already committed is left as it is, so a replayed write changes
-        nothing.
+        With a ``tag`` the call is idempotent: if a version with that tag is
+        already committed, nothing is written, so a replayed write (a
+        repeated stream micro-batch, say) changes nothing.
         """
-        if version is None:
-            version = self.current()[0] + 1
-        elif self.has_version(version):
-            return version
+        if tag is not None:
+            done = self.tagged_version(tag)
+            if done is not None:
+                return done
+        version = self.current()[0] + 1
         # A fresh folder per attempt: a failed attempt's files are never reused or removed.
         path = f"{self.root}/v{version:010d}-{uuid.uuid4().hex[:8]}"
         ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         ordered.write.mode("errorifexists").parquet(path)
         stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(version, path, stamp)], _VERSIONS)
+        entry = self.spark.createDataFrame([(version, path, stamp, tag)], _VERSIONS)
         entry.coalesce(1).write.mode("append").parquet(self._log)
         return version
 

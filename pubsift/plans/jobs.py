@@ -88,7 +88,7 @@ def screen_score_enrich(
     return enrich.supplement_join(latest, contacts).select(*DOCUMENT_COLUMNS)
 
 
-def _write_rejects(records: DataFrame, rejects_root: str | None, label: str) -> str | None:
+def write_rejects(records: DataFrame, rejects_root: str | None, label: str) -> str | None:
     if rejects_root is None:
         return None
     path = f"{rejects_root}/{label}"
@@ -96,19 +96,24 @@ def _write_rejects(records: DataFrame, rejects_root: str | None, label: str) ->
     return path
 
 
-def _stage_and_upsert(
+def stage_and_upsert(
     spark: SparkSession,
     enriched: DataFrame,
     store: VersionedTable,
     run_dir: str,
-    version: int | None = None,
+    tag: str | None = None,
 ) -> tuple[DataFrame, int, dict]:
+    """Stage the new documents as a table, then write the upserted store.
+
+    Staging cuts the lineage: scoring and enrichment run once, and both
+    the statistics and the upsert read the staged rows.
+    """
     staged_path = f"{run_dir}/staged_documents"
     enriched.write.mode("ignore").parquet(staged_path)
     staged = spark.read.schema(store.schema).parquet(staged_path)
     old = store.read()
     counts = upsert_stats(old, staged).collect()[0].asDict()
-    written = store.commit(upsert(old, staged), version)
+    written = store.commit(upsert(old, staged), tag)
     return store.read(), written, counts
 
 
@@ -141,12 +146,12 @@ def run_update(
     names = sorted(r["id"] for r in new.select("id").collect())
     chosen = spark.createDataFrame([(n,) for n in names], "source_file string")
     landed = records.join(F.broadcast(chosen), "source_file", "left_semi")
-    rejects = _write_rejects(landed, rejects_root, f"update-{run_dir.rsplit('-', 1)[-1]}")
+    rejects = write_rejects(landed, rejects_root, f"update-{run_dir.rsplit('-', 1)[-1]}")
     observation = _hit_observation()
     enriched = screen_score_enrich(
         screen.readable(landed), supplements, scorer, threshold, min_year, as_of, observation
     )
-    current, version, counts = _stage_and_upsert(spark, enriched, store, run_dir)
+    current, version, counts = stage_and_upsert(spark, enriched, store, run_dir)
     ledger.commit(files.ledger_update(known, new))
     return RunResult(current, version, _hit_report(observation[0]), counts, names, None, rejects)
 
@@ -180,7 +185,7 @@ def run_id_list(
     missing = ids.join(readable.select("pmid"), "pmid", "left_anti")
     observation = _hit_observation()
     enriched = screen_score_enrich(current_revisions, supplements, scorer, threshold, min_year, as_of, observation)
-    current, version, counts = _stage_and_upsert(spark, enriched, store, run_dir)
+    current, version, counts = stage_and_upsert(spark, enriched, store, run_dir)
     return RunResult(current, version, _hit_report(observation[0]), counts, [], missing, None)
 
 
@@ -205,10 +210,10 @@ def run_download(
     run_dir = new_run_dir(spark, "download")
     listed = names.select(F.col("name").alias("source_file")).distinct()
     landed = records.join(listed, "source_file", "left_semi")
-    rejects = _write_rejects(landed, rejects_root, f"download-{run_dir.rsplit('-', 1)[-1]}")
+    rejects = write_rejects(landed, rejects_root, f"download-{run_dir.rsplit('-', 1)[-1]}")
     observation = _hit_observation()
     enriched = screen_score_enrich(
         screen.readable(landed), supplements, scorer, threshold, min_year, as_of, observation
     )
-    current, version, counts = _stage_and_upsert(spark, enriched, store, run_dir)
+    current, version, counts = stage_and_upsert(spark, enriched, store, run_dir)
     return RunResult(current, version, _hit_report(observation[0]), counts, [], None, rejects)
