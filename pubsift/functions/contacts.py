@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pubsift.functions.dates import utc_year
+
 # A blank-free run of characters holding an @, as written in affiliation text.
 _ADDRESS_RUN = r"(\S*@\S*)"
 
@@ -97,7 +99,7 @@ def article_citation(journal: Column, pub_date: Column) -> Column:
     four-digit year alone.
     """
     name = F.when(journal["iso_abbreviation"].isNotNull(), journal["iso_abbreviation"]).otherwise(journal["title"])
-    year = F.date_format(pub_date, "yyyy")
+    year = F.lpad(utc_year(pub_date).cast("string"), 4, "0")
     return F.when(F.coalesce(name, F.lit("")) == F.lit(""), year).otherwise(F.concat(name, F.lit(", "), year))
 
 

@@ -43,6 +43,20 @@ def pub_date(journal: Column) -> Column:
     return F.when(year.between(1, 9999), stamp)
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_year(ts: Column) -> Column:
+    """The calendar year of a timestamp in UTC, whatever the session zone."""
+    days = F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int")
+    return F.year(F.date_from_unix_date(days))
+
+
+def utc_timestamp_text(text: Column, pattern: str) -> Column:
+    """Parse zone-less timestamp text as UTC, whatever the session zone; NULL if unreadable."""
+    return F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit(pattern + "Z"))
+
+
 def day_bound(value: str) -> _dt.datetime:
     """Parse a ``YYYY-MM-DD`` bound as UTC midnight; raise ValueError otherwise."""
     if not isinstance(value, str) or not _DAY_PATTERN.match(value):

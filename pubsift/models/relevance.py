@@ -1,7 +1,9 @@
 """A relevance classifier learned from curator labels on record text.
 
 Features come only from the title and abstract: tokens, hashed term
-frequencies and inverse document frequencies, fed to a logistic regression.
+presence (a word counts once per record, so a long abstract cannot swamp
+the rest) weighted by inverse document frequency, fed to a regularised
+logistic regression.
 Everything runs in MLlib on the executors; the fitted pipeline is saved and
 reloaded before scoring, so the scoring model is exactly the saved one.
 """
@@ -44,9 +46,9 @@ def labelled_examples(labels: DataFrame, records: DataFrame) -> DataFrame:
 def relevance_pipeline(num_features: int = 1 << 18) -> Pipeline:
     tokens = RegexTokenizer(inputCol=TEXT, outputCol="_tokens", pattern=r"\W+", minTokenLength=2)
     content = StopWordsRemover(inputCol="_tokens", outputCol="_words")
-    counts = HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features)
+    counts = HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features, binary=True)
     weights = IDF(inputCol="_tf", outputCol="features", minDocFreq=1)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.1)
     return Pipeline(stages=[tokens, content, counts, weights, model])
 
 

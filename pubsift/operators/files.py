@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pubsift.functions.dates import utc_timestamp_text
+
 # Names of data archives: a lower-case "pubmed" prefix, anything, then
 # ".xml.gz" at the very end.  Checksums, statistics pages, directory entries
 # and other names fail it.
@@ -46,7 +48,7 @@ def file_manifest(listing: DataFrame) -> DataFrame:
     return latest_listing(listing).select(
         "name",
         facts["size"].try_cast("bigint").alias("size"),
-        F.try_to_timestamp(facts["modify"], F.lit("yyyyMMddHHmmss")).alias("modified"),
+        utc_timestamp_text(facts["modify"], "yyyyMMddHHmmss").alias("modified"),
         facts["type"].alias("type"),
     )
 

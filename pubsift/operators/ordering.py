@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pubsift.session import checkpoint_root
+
 # Rows per arrival chunk: positions inside one archive are cut into ranges
 # of this many, so one large archive still spreads over many tasks.
 ARRIVAL_CHUNK = 50_000
@@ -57,6 +59,7 @@ def position_in_order(df: DataFrame, order: list[Column], name: str = "rank") ->
     partition.  The numbered rows are checkpointed first, because range
     bounds and row ids must not change between the two uses.
     """
+    checkpoint_root(df.sparkSession)
     numbered = (
         df.sort(*order)
         .withColumn("_part", F.spark_partition_id())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,12 +33,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their intermediate tables, stream checkpoints and new store
-    versions below it, so that every executor sees them.  The setting
-    belongs to the cluster; this library never invents one.
+    versions below it, so that every executor sees them.  On a cluster the
+    setting belongs to the cluster and a missing one is an error.  A
+    ``local[...]`` session, where driver and executors share one machine,
+    gets a fresh folder of its own when the setting is absent.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their output")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their output")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pubsift-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

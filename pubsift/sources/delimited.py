@@ -43,7 +43,9 @@ def read_headered_csv(spark: SparkSession, path: str, multi_line: bool = False)
 def write_json_lines(df: DataFrame, path: str) -> None:
     """One JSON object per row: every column present, NULL as null, nesting
     kept, timestamps as ISO-8601 with their UTC offset."""
-    df.write.mode("errorifexists").json(path, ignoreNullFields=False, timestampFormat=JSON_TIMESTAMP_FORMAT)
+    df.write.mode("errorifexists").option("timeZone", "UTC").json(
+        path, ignoreNullFields=False, timestampFormat=JSON_TIMESTAMP_FORMAT
+    )
 
 
 def read_json_lines(spark: SparkSession, path: str, key: str = "id") -> DataFrame:
@@ -71,7 +73,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     Fields are quoted when needed with quotes doubled; nothing is trimmed;
     NULL is an empty field and the empty string a quoted empty field.
     """
-    csv_ready(df).write.mode("errorifexists").csv(
+    csv_ready(df).write.mode("errorifexists").option("timeZone", "UTC").csv(
         path,
         header=True,
         escape='"',
