@@ -34,16 +34,16 @@ def supplement_join(documents: DataFrame, supplements: DataFrame) -> DataFrame:
     """Every document once, with contact details merged where one matches.
 
     ``supplements`` must hold one row per pmid (see :func:`supplement_latest`).
-    Documents without a ``pmc`` never ask and skip the join, so they neither
-    shuffle nor pile up on the reducer that NULL keys would hash to; the
-    asking side is joined on ``pmid`` and the two halves are unioned back.
+    Only documents with a ``pmc`` ask, so that test is part of the join
+    condition rather than a split of the input: the documents' plan runs
+    once, and the join key ``pmid`` is never NULL, so no reducer collects
+    the documents that do not ask.
     """
-    asking = documents.where(F.col("pmc").isNotNull())
-    silent = documents.where(F.col("pmc").isNull())
-    joined = asking.join(_contacts(supplements), F.col("pmid") == F.col("_s_pmid"), "left")
+    asks = (F.col("pmid") == F.col("_s_pmid")) & F.col("pmc").isNotNull()
+    joined = documents.join(_contacts(supplements), asks, "left")
     matched = F.col("_s_pmid").isNotNull()
     empty = F.array().cast(_EMPTY_CORRESPONDENCE)
-    merged = joined.withColumns(
+    return joined.withColumns(
         {
             "correspondence": F.when(
                 matched,
@@ -54,7 +54,6 @@ def supplement_join(documents: DataFrame, supplements: DataFrame) -> DataFrame:
             ).otherwise(F.col("author_list")),
         }
     ).drop("_s_pmid", "_s_authors", "_s_correspondence")
-    return merged.unionByName(silent)
 
 
 def author_email_merge(documents: DataFrame, supplements: DataFrame) -> DataFrame:

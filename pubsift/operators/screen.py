@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pubsift.functions.citations import has_authors as _has_authors
 from pubsift.functions.citations import is_eligible, is_plain_journal_article, published_since
@@ -26,14 +27,22 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(F.col("corrupt_record").isNotNull()).select(*ARRIVAL_COLUMNS, "corrupt_record")
 
 
-def without_copies(records: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def without_copies(records: DataFrame) -> DataFrame:
     """One row per arrival position: a record landed twice counts once.
 
-    Rows equal in ``source_file`` and ``record_pos`` are copies of each
-    other, so the key alone decides; the aggregation is partial, so copies
-    inside a partition collapse before the shuffle.
+    Rows equal in ``source_file`` and ``record_pos`` are whole copies, so
+    removing exact repeats is enough.  Grouping by the whole row needs no
+    aggregate buffer, so Spark runs it as a hash aggregate that folds copies
+    together inside each partition before the shuffle, instead of sorting
+    wide rows by key.  Apply it after filters and projections that keep
+    the arrival columns, so that the fewest and narrowest rows move;
+    columns added before it must be deterministic functions of the row.
+    Map columns cannot be grouped, so rows holding one fall back to a
+    pick by arrival key.
     """
-    return records.dropDuplicates(keys or ARRIVAL_COLUMNS)
+    if any(isinstance(f.dataType, T.MapType) for f in records.schema.fields):
+        return records.dropDuplicates(ARRIVAL_COLUMNS)
+    return records.distinct()
 
 
 def predicate_filter(df: DataFrame, predicate: Column) -> DataFrame:

@@ -45,9 +45,12 @@ def recent_relevant_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     served as the first page of the newest-first feed.  Revisions of one
     pmid stay separate rows.
     """
-    scored = _scored_eligible(spark, base_dir, REPORT_THRESHOLD)
-    docs = documents.to_document(scoring.positives(scored), REPORT_AS_OF)
-    page = feed.pubdate_range(docs).orderBy(*feed.feed_order()).offset(0).limit(feed.MAX_PAGE)
+    # Copies are whole-row repeats, so they are removed after the score and
+    # date filters, where the fewest rows remain, and before the page is cut.
+    eligible = screen.eligible(_readable(spark, base_dir), MIN_YEAR)
+    scored = scoring.classify(eligible, scoring.stub_scorer(), REPORT_THRESHOLD)
+    docs = feed.pubdate_range(documents.to_document(scoring.positives(scored), REPORT_AS_OF))
+    page = screen.without_copies(docs).orderBy(*feed.feed_order()).offset(0).limit(feed.MAX_PAGE)
     return page.select(*DOCUMENT_COLUMNS)
 
 
@@ -69,7 +72,9 @@ def classify(spark: SparkSession, base_dir: str, threshold: float = REPORT_THRES
 
 def positives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readable records classified relevant at 0.5."""
-    return classify(spark, base_dir, REPORT_THRESHOLD).where(F.col("classification") == 1)
+    scored = scoring.classify(_readable(spark, base_dir), scoring.stub_scorer(), REPORT_THRESHOLD)
+    relevant = scoring.positives(scored).select(*ARRIVAL_COLUMNS, *CITATION_COLUMNS, "probability", "classification")
+    return screen.without_copies(relevant)
 
 
 def to_document(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,33 +113,34 @@ def project_field(spark: SparkSession, base_dir: str, field: str = "pmid") -> Da
 
 def pub_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month number parsed from each readable record's month text."""
-    records = screen.without_copies(_readable(spark, base_dir))
     raw = F.col("journal.pub_month")
-    return records.select(*ARRIVAL_COLUMNS, raw.alias("pub_month"), _pub_month(raw).alias("month"))
+    months = _readable(spark, base_dir).select(*ARRIVAL_COLUMNS, raw.alias("pub_month"), _pub_month(raw).alias("month"))
+    return screen.without_copies(months)
 
 
 def pub_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publication date of each readable record."""
-    records = screen.without_copies(_readable(spark, base_dir))
-    return records.select(*ARRIVAL_COLUMNS, _pub_date(F.col("journal")).alias("pub_date"))
+    dates = _readable(spark, base_dir).select(*ARRIVAL_COLUMNS, _pub_date(F.col("journal")).alias("pub_date"))
+    return screen.without_copies(dates)
 
 
 def unparsed_pub_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readable records with a year whose date parts give no valid date."""
     records = _readable(spark, base_dir)
     bad = records.where(F.col("journal.pub_year").isNotNull() & _pub_date(F.col("journal")).isNull())
-    return screen.without_copies(bad).select(
+    parts = bad.select(
         *ARRIVAL_COLUMNS,
         "pmid",
         F.col("journal.pub_year").alias("pub_year"),
         F.col("journal.pub_month").alias("pub_month"),
         F.col("journal.pub_day").alias("pub_day"),
     )
+    return screen.without_copies(parts)
 
 
 def affiliation_emails(spark: SparkSession, base_dir: str) -> DataFrame:
     """Addresses written in each author's affiliations, per author."""
-    records = screen.without_copies(_readable(spark, base_dir)).select(*ARRIVAL_COLUMNS, "author_list")
+    records = screen.without_copies(_readable(spark, base_dir).select(*ARRIVAL_COLUMNS, "author_list"))
     authors = records.select(*ARRIVAL_COLUMNS, F.posexplode("author_list").alias("_i", "_author"))
     found = authors.select(
         *ARRIVAL_COLUMNS,
@@ -172,5 +178,5 @@ def running_hit_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def fixed_batches(spark: SparkSession, base_dir: str, size: int = 1000) -> DataFrame:
     """Readable records cut into work lists of ``size`` pmids in arrival order."""
     stats.check_batch_size(size)
-    records = screen.without_copies(_readable(spark, base_dir)).select(*ARRIVAL_COLUMNS, "pmid")
+    records = screen.without_copies(_readable(spark, base_dir).select(*ARRIVAL_COLUMNS, "pmid"))
     return stats.fixed_batches(records, size)
