@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pubsift.operators.ordering import running_totals_in_arrival_order
 
 
-
 def _hit() -> Column:
     return F.col("classification") == F.lit(1)
 
@@ -32,7 +31,14 @@ def hit_stats(scored: DataFrame) -> DataFrame:
 
 def hit_stats_by_file(scored: DataFrame) -> DataFrame:
     """Hit statistics per landed archive."""
-    return scored.groupBy("source_file").agg(*hit_aggregates())
+    return hit_stats_by(scored, F.col("source_file"))
+
+
+def hit_stats_by(scored: DataFrame, *keys: Column) -> DataFrame:
+    """Hit statistics per group.  The counts and sums are partial
+    aggregates, so a group holding a large share of the rows is reduced on
+    the map side before the shuffle."""
+    return scored.groupBy(*keys).agg(*hit_aggregates())
 
 
 def running_hit_stats(scored: DataFrame) -> DataFrame:

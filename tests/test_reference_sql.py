@@ -3,9 +3,18 @@
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck_rows, spark_rows
-from pubsift.plans import deployment, enrichment, landing, reference_sql, reference_sql_names, screening, serving
+from pubsift.plans import (
+    audits,
+    deployment,
+    enrichment,
+    landing,
+    reference_sql,
+    reference_sql_names,
+    screening,
+    serving,
+)
 
-MODULES = [screening, serving, enrichment, landing, deployment]
+MODULES = [screening, serving, enrichment, landing, deployment, audits]
 ORDERED = {"feed", "mail_merge", "mail_merge_feed"}
 FOLDERS = ["sf0.01", "odd"]
 
