@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubsift.functions.citations import is_plain_journal_article, published_since
-from pubsift.operators import documents, scoring, screen, stats
+from pubsift.operators import documents, screen, stats
 from pubsift.operators.feed import with_contact
+from pubsift.plans import screening
 from pubsift.plans.settings import JOB_THRESHOLD, MIN_YEAR
 from pubsift.sources.tables import ARTICLE_STORE, CITATION_RECORDS, read_table
 
@@ -25,9 +26,9 @@ def journal_hit_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The journal is its title; a NULL or empty title is one group, NULL.
     """
-    records = screen.eligible_records(read_table(spark, base_dir, CITATION_RECORDS), MIN_YEAR)
-    scored = scoring.classify(records, scoring.stub_scorer(), JOB_THRESHOLD)
-    return stats.hit_stats_by(scored, F.nullif(F.col("journal.title"), F.lit("")).alias("journal"))
+    journal = F.nullif(F.col("journal.title"), F.lit("")).alias("journal")
+    scored = screening.scored_eligible(spark, base_dir, JOB_THRESHOLD, journal)
+    return stats.hit_stats_by(scored, F.col("journal"))
 
 
 def stale_store_entries(spark: SparkSession, base_dir: str) -> DataFrame:

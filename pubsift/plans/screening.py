@@ -32,9 +32,19 @@ def _scored(spark: SparkSession, base_dir: str, threshold: float) -> DataFrame:
     return scoring.classify(records, scoring.stub_scorer(), threshold)
 
 
-def _scored_eligible(spark: SparkSession, base_dir: str, threshold: float) -> DataFrame:
-    records = screen.eligible_records(_records(spark, base_dir), MIN_YEAR)
-    return scoring.classify(records, scoring.stub_scorer(), threshold)
+def scored_eligible(spark: SparkSession, base_dir: str, threshold: float, *keep) -> DataFrame:
+    """Eligible readable records scored by the stand-in scorer, each arrival
+    position once: arrival columns, pmid, ``keep``, probability and label.
+
+    The stand-in score is a cheap deterministic expression, so rows are
+    scored before copies are removed and only these narrow columns reach
+    the shuffle; whole-row copy removal cannot prune columns itself.
+    """
+    records = screen.eligible(_readable(spark, base_dir), MIN_YEAR)
+    scored = scoring.classify(records, scoring.stub_scorer(), threshold)
+    return screen.without_copies(
+        scored.select(*ARRIVAL_COLUMNS, "pmid", *keep, "probability", "classification")
+    )
 
 
 def recent_relevant_articles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,17 +172,17 @@ def reject_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hit_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hit statistics of scoring the eligible records at 0.99."""
-    return stats.hit_stats(_scored_eligible(spark, base_dir, JOB_THRESHOLD))
+    return stats.hit_stats(scored_eligible(spark, base_dir, JOB_THRESHOLD))
 
 
 def hit_stats_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hit statistics per archive of scoring the eligible records at 0.99."""
-    return stats.hit_stats_by_file(_scored_eligible(spark, base_dir, JOB_THRESHOLD))
+    return stats.hit_stats_by_file(scored_eligible(spark, base_dir, JOB_THRESHOLD))
 
 
 def running_hit_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running hit statistics at each hit, in arrival order, threshold 0.99."""
-    return stats.running_hit_stats(_scored_eligible(spark, base_dir, JOB_THRESHOLD))
+    return stats.running_hit_stats(scored_eligible(spark, base_dir, JOB_THRESHOLD))
 
 
 def fixed_batches(spark: SparkSession, base_dir: str, size: int = 1000) -> DataFrame:
