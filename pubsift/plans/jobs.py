@@ -27,6 +27,10 @@ from pubsift.schemas import ARRIVAL_COLUMNS, CITATION_COLUMNS, DOCUMENT_COLUMNS
 from pubsift.session import new_run_dir
 
 
+# Most archive names a run broadcasts to select its records (about 8 MB).
+BROADCAST_NAME_LIMIT = 100_000
+
+
 @dataclass
 class RunResult:
     """What a job run wrote and measured."""
@@ -70,6 +74,7 @@ def screen_score_enrich(
     min_year: int | None,
     as_of: _dt.datetime,
     observation: tuple[Observation, list] | None = None,
+    stage_path: str | None = None,
 ) -> DataFrame:
     """The shared chain, from readable records to enriched documents, one per id.
 
@@ -77,6 +82,12 @@ def screen_score_enrich(
     shuffled and scored.  The last write per id is picked after the
     relevance filter: a later negative or excluded revision leaves an
     earlier positive one in place.
+
+    With ``stage_path`` the positives are written there once and read
+    back, which runs the scan and the scorer a single time and lets the
+    contact records be cut down to the pmids that ask for one before the
+    latest contact per pmid is picked, instead of grouping the whole
+    contact table.
     """
     eligible = screen.without_copies(screen.eligible(readable_records, min_year))
     scored = scoring.classify(eligible, scorer, threshold)
@@ -84,15 +95,20 @@ def screen_score_enrich(
         scored = scored.observe(observation[0], *observation[1])
     docs = documents.to_document(scoring.positives(scored), as_of)
     latest = documents.last_write_wins(docs.select(*DOCUMENT_COLUMNS, *ARRIVAL_COLUMNS))
-    contacts = enrich.supplement_latest(supplements.select(*ARRIVAL_COLUMNS, *CITATION_COLUMNS))
-    return enrich.supplement_join(latest, contacts).select(*DOCUMENT_COLUMNS)
+    contacts = supplements.select(*ARRIVAL_COLUMNS, *CITATION_COLUMNS)
+    if stage_path is not None:
+        latest.write.mode("overwrite").parquet(stage_path)
+        latest = latest.sparkSession.read.schema(latest.schema).parquet(stage_path)
+        asking = latest.where(F.col("pmc").isNotNull()).select("pmid")
+        contacts = contacts.join(asking, "pmid", "left_semi")
+    return enrich.supplement_join(latest, enrich.supplement_latest(contacts)).select(*DOCUMENT_COLUMNS)
 
 
 def write_rejects(records: DataFrame, rejects_root: str | None, label: str) -> str | None:
     if rejects_root is None:
         return None
     path = f"{rejects_root}/{label}"
-    screen.without_copies(screen.rejected(records)).write.mode("ignore").parquet(path)
+    screen.without_copies(screen.rejected(records)).write.mode("overwrite").parquet(path)
     return path
 
 
@@ -109,7 +125,9 @@ def stage_and_upsert(
     the statistics and the upsert read the staged rows.
     """
     staged_path = f"{run_dir}/staged_documents"
-    enriched.write.mode("ignore").parquet(staged_path)
+    # Overwrite, not ignore: a replayed attempt must not read a folder a
+    # failed attempt left half written.
+    enriched.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.schema(store.schema).parquet(staged_path)
     old = store.read()
     counts = upsert_stats(old, staged).collect()[0].asDict()
@@ -143,13 +161,18 @@ def run_update(
     run_dir = new_run_dir(spark, "update")
     known = ledger.read()
     new = files.new_files(listing, known)
+    # Archive names are listing metadata (one row per file), so they fit on
+    # the driver; they are broadcast only below a fixed count.
     names = sorted(r["id"] for r in new.select("id").collect())
     chosen = spark.createDataFrame([(n,) for n in names], "source_file string")
-    landed = records.join(F.broadcast(chosen), "source_file", "left_semi")
+    if len(names) <= BROADCAST_NAME_LIMIT:
+        chosen = F.broadcast(chosen)
+    landed = records.join(chosen, "source_file", "left_semi")
     rejects = write_rejects(landed, rejects_root, f"update-{run_dir.rsplit('-', 1)[-1]}")
     observation = _hit_observation()
     enriched = screen_score_enrich(
-        screen.readable(landed), supplements, scorer, threshold, min_year, as_of, observation
+        screen.readable(landed), supplements, scorer, threshold, min_year, as_of, observation,
+        stage_path=f"{run_dir}/positives",
     )
     current, version, counts = stage_and_upsert(spark, enriched, store, run_dir)
     ledger.commit(files.ledger_update(known, new))
@@ -184,7 +207,10 @@ def run_id_list(
     current_revisions = documents.latest_revisions(wanted)
     missing = ids.join(readable.select("pmid"), "pmid", "left_anti")
     observation = _hit_observation()
-    enriched = screen_score_enrich(current_revisions, supplements, scorer, threshold, min_year, as_of, observation)
+    enriched = screen_score_enrich(
+        current_revisions, supplements, scorer, threshold, min_year, as_of, observation,
+        stage_path=f"{run_dir}/positives",
+    )
     current, version, counts = stage_and_upsert(spark, enriched, store, run_dir)
     return RunResult(current, version, _hit_report(observation[0]), counts, [], missing, None)
 
@@ -213,7 +239,8 @@ def run_download(
     rejects = write_rejects(landed, rejects_root, f"download-{run_dir.rsplit('-', 1)[-1]}")
     observation = _hit_observation()
     enriched = screen_score_enrich(
-        screen.readable(landed), supplements, scorer, threshold, min_year, as_of, observation
+        screen.readable(landed), supplements, scorer, threshold, min_year, as_of, observation,
+        stage_path=f"{run_dir}/positives",
     )
     current, version, counts = stage_and_upsert(spark, enriched, store, run_dir)
     return RunResult(current, version, _hit_report(observation[0]), counts, [], None, rejects)

@@ -59,7 +59,8 @@ def start_incremental_ingest(
         records = records.where(files.is_data_file(F.col("source_file")))
         jobs.write_rejects(records, f"{work_root}/rejects", f"batch-{batch_id}")
         enriched = jobs.screen_score_enrich(
-            screen.readable(records), supplements, scorer, threshold, min_year, as_of
+            screen.readable(records), supplements, scorer, threshold, min_year, as_of,
+            stage_path=f"{work_root}/batch-{batch_id}/positives",
         )
         jobs.stage_and_upsert(spark, enriched, store, f"{work_root}/batch-{batch_id}", tag)
         handled = records.select(F.col("source_file").alias("id")).distinct()
