@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pubsift.functions.citations import is_eligible
 from pubsift.models import relevance
 from pubsift.operators import documents, scoring, screen
 from pubsift.plans.settings import MIN_YEAR
+from pubsift.schemas import ARRIVAL_COLUMNS
 from pubsift.session import new_run_dir
 from pubsift.sources.tables import CITATION_RECORDS, RELEVANCE_LABELS, read_table
 
@@ -35,6 +37,12 @@ def model_scored_citations(spark: SparkSession, base_dir: str) -> DataFrame:
     records = read_table(spark, base_dir, CITATION_RECORDS)
     examples = relevance.labelled_examples(read_table(spark, base_dir, RELEVANCE_LABELS), records)
     model = relevance.fit_relevance_model(examples, new_run_dir(spark, "relevance-model"))
-    current = screen.eligible(documents.latest_revisions(screen.readable(records)), MIN_YEAR)
+    # Eligibility is a function of the row, so it is computed before the
+    # revision pick and only a flag travels with the text: the current
+    # revision still decides, and the grouped rows stay narrow.
+    readable = screen.readable(records).select(
+        *ARRIVAL_COLUMNS, "pmid", "title", "abstract", is_eligible(MIN_YEAR).alias("_eligible")
+    )
+    current = documents.latest_revisions(readable).where(F.col("_eligible")).drop("_eligible")
     scored = scoring.classify(current, relevance.RelevanceModelScorer(model), 0.5)
     return scored.select("pmid", "probability", "classification")

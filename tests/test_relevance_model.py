@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from pubsift.models import relevance
+from pubsift.operators import documents, screen
 from pubsift.plans import modelling
 
 
@@ -52,3 +53,10 @@ def test_every_current_eligible_record_is_scored_once(spark):
     counts = scored.groupBy("pmid").count().where(F.col("count") > 1).count()
     assert counts == 0
     assert scored.where(~F.col("probability").between(0.0, 1.0)).count() == 0
+
+
+def test_scored_records_are_the_current_revisions_that_pass_screening(spark):
+    records = spark.read.parquet(f"{data_dir('odd')}/citation_records.parquet")
+    current = screen.eligible(documents.latest_revisions(screen.readable(records)), 2021)
+    scored = modelling.model_scored_citations(spark, data_dir("odd"))
+    assert sorted(r["pmid"] for r in scored.collect()) == sorted(r["pmid"] for r in current.collect())
