@@ -37,6 +37,7 @@ def start_incremental_ingest(
     threshold: float = 0.99,
     min_year: int | None = 2021,
     available_now: bool = True,
+    archives_per_batch: int = 16,
 ) -> StreamingQuery:
     """Handle every data archive that lands in ``landing`` exactly once.
 
@@ -67,7 +68,8 @@ def start_incremental_ingest(
         new = handled.select("id", F.col("id").alias("filename"), F.create_map().cast("map<string,string>").alias("facts"))
         ledger.commit(files.ledger_update(known, new), tag)
 
-    writer = archive_stream(spark, landing).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    stream = archive_stream(spark, landing, archives_per_batch=archives_per_batch)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -85,6 +87,7 @@ def start_stream_hit_stats(
     threshold: float = 0.99,
     min_year: int | None = 2021,
     available_now: bool = True,
+    archives_per_batch: int = 16,
 ) -> StreamingQuery:
     """Keep hit statistics of the landed archives current.
 
@@ -104,10 +107,12 @@ def start_stream_hit_stats(
             F.count_if(hit).alias("hits"),
             F.coalesce(F.sum(F.when(hit, F.col("probability"))), F.lit(0.0)).alias("hit_probability_sum"),
         )
-        partial.coalesce(1).write.mode("ignore").parquet(f"{stats_root}/batch={batch_id}")
+        # A replay recomputes the same partial from the same files, so it may
+        # overwrite whatever an interrupted attempt left.
+        partial.coalesce(1).write.mode("overwrite").parquet(f"{stats_root}/batch={batch_id}")
 
     spark.createDataFrame([], _PARTIAL_SCHEMA).write.mode("ignore").parquet(f"{stats_root}/batch=-1")
-    writer = archive_stream(spark, landing).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = archive_stream(spark, landing, archives_per_batch=archives_per_batch).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -148,14 +153,17 @@ def start_listing_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         target = f"{output_root}/batch={batch_id}"
-        seen = spark.read.schema(_DISCOVERED_SCHEMA).parquet(output_root).select("name")
+        # Names found by earlier batches; an interrupted attempt of this
+        # batch is left out, and its folder is overwritten.
+        found = spark.read.schema(_DISCOVERED_SCHEMA).parquet(output_root)
+        seen = found.where(~F.col("_metadata.file_path").contains(f"/batch={batch_id}/")).select("name")
         candidates = files.data_file_filter(batch)
         first = candidates.groupBy("name").agg(
             F.min("listed_at").alias("first_listed_at"),
             F.min_by("facts", "listed_at").alias("facts"),
         )
         fresh = first.join(ledger.select(F.col("id").alias("name")), "name", "left_anti").join(seen, "name", "left_anti")
-        fresh.write.mode("ignore").parquet(target)
+        fresh.write.mode("overwrite").parquet(target)
 
     spark.createDataFrame([], _DISCOVERED_SCHEMA).write.mode("ignore").parquet(f"{output_root}/batch=-1")
     stream = spark.readStream.schema(LISTING).option("maxFilesPerTrigger", str(listings_per_batch)).option(
