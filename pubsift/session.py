@@ -19,6 +19,27 @@ SESSION_DEFAULTS = {
 }
 
 
+def sizing(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings for a run over ``input_bytes`` of input.
+
+    The shuffle gets enough partitions for about ``partition_bytes`` each,
+    and never fewer than three per core; adaptive execution then merges
+    partitions that turn out small and splits skewed ones, so the number is
+    an upper bound rather than a guess that must be right.  Scans split
+    Parquet into 128 MB pieces.
+    """
+    if input_bytes < 0 or total_cores <= 0 or partition_bytes <= 0:
+        raise ValueError("input_bytes must be >= 0, total_cores and partition_bytes > 0")
+    partitions = max(3 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(16 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "pubsift", **conf: str) -> SparkSession:
     """A session with the defaults above; ``conf`` overrides them."""
     builder = SparkSession.builder.appName(app_name)

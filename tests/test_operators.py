@@ -286,3 +286,12 @@ def test_json_lines_keep_null_fields(spark):
 def test_request_ids_are_trimmed_and_distinct(spark):
     requests = spark.createDataFrame([(" 12 ",), ("12",), ("",), (None,), ("  ",), ("7",)], "pmid string")
     assert sorted(r["id"] for r in feed.request_ids(requests).collect()) == ["12", "7"]
+
+
+def test_sizing_scales_shuffle_partitions_with_input():
+    from pubsift.session import sizing
+
+    assert sizing(0, 8)["spark.sql.shuffle.partitions"] == "24"
+    assert sizing(100 << 40, 8000)["spark.sql.shuffle.partitions"] == str((100 << 40) // (256 << 20))
+    with pytest.raises(ValueError):
+        sizing(1, 0)
