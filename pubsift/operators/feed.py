@@ -8,7 +8,7 @@ every task keeps only its best ``skip + limit`` rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pubsift.functions.contacts import article_citation, contact_address, contact_name
@@ -19,6 +19,12 @@ EARLIEST_DAY = "1400-01-01"
 LATEST_DAY = "9999-12-31"
 MAX_PAGE = 100_000
 
+# Most candidate rows a page may send to one task.  A top-k lets every input
+# partition send its best ``skip + limit`` rows to a single task, which is
+# right for small inputs; beyond this many candidates the page is found by a
+# distributed ranking of the narrow sort keys instead.
+TOP_K_CANDIDATES = 2_000_000
+
 
 def feed_order() -> list[Column]:
     """Publication date, newest first, NULL last; ties by id as a binary string."""
@@ -54,10 +60,18 @@ def newest_first(store: DataFrame) -> DataFrame:
 
 
 def paginate(store: DataFrame, skip: int = 0, limit: int = MAX_PAGE) -> DataFrame:
-    """Positions ``skip+1`` to ``skip+limit`` of the feed order: id, pub_date, rank."""
+    """Positions ``skip+1`` to ``skip+limit`` of the feed order: id, pub_date, rank.
+
+    Small inputs take one top-k and number the page (at most ``limit`` rows)
+    in one task; larger ones filter the distributed ranking of
+    :func:`newest_first` (see :data:`TOP_K_CANDIDATES`).
+    """
     skip, limit = check_page(skip, limit)
-    page = store.select("id", "pub_date").orderBy(*feed_order()).offset(skip).limit(limit)
-    # The page holds at most ``limit`` rows, so numbering it in one task is bounded.
+    keys = store.select("id", "pub_date")
+    if keys.rdd.getNumPartitions() * (skip + limit) > TOP_K_CANDIDATES:
+        ranked = position_in_order(keys, feed_order(), "rank")
+        return ranked.where((F.col("rank") > F.lit(skip)) & (F.col("rank") <= F.lit(skip + limit)))
+    page = keys.orderBy(*feed_order()).offset(skip).limit(limit)
     in_page = Window.orderBy(*feed_order())
     return page.withColumn("rank", (F.lit(skip) + F.row_number().over(in_page)).cast("bigint"))
 
@@ -78,7 +92,52 @@ def feed(
     """
     updated, published = _in_range("last_updated", start, end), _in_range("pub_date", pubstart, pubend)
     skip, limit = check_page(skip, limit)
-    return store.where(updated & published).orderBy(*feed_order()).offset(skip).limit(limit)
+    return ordered_page(store.where(updated & published), skip, limit)
+
+
+def _not_before(key: Row) -> Column:
+    """In feed order, the row is at or after ``key`` (micros, id)."""
+    d, i = F.col("pub_date"), F.col("id")
+    if key["micros"] is None:
+        return d.isNull() & (i >= F.lit(key["id"]))
+    bound = F.timestamp_micros(F.lit(key["micros"]))
+    return d.isNull() | (d < bound) | ((d == bound) & (i >= F.lit(key["id"])))
+
+
+def _not_after(key: Row) -> Column:
+    """In feed order, the row is at or before ``key`` (micros, id)."""
+    d, i = F.col("pub_date"), F.col("id")
+    if key["micros"] is None:
+        return d.isNotNull() | (i <= F.lit(key["id"]))
+    bound = F.timestamp_micros(F.lit(key["micros"]))
+    return d.isNotNull() & ((d > bound) | ((d == bound) & (i <= F.lit(key["id"]))))
+
+
+def ordered_page(rows: DataFrame, skip: int, limit: int) -> DataFrame:
+    """Rows ``skip+1`` to ``skip+limit`` of ``rows`` in feed order; ``id`` must be unique.
+
+    When every input partition may send its best ``skip + limit`` rows to one
+    task without passing :data:`TOP_K_CANDIDATES`, the page is one top-k.
+    Otherwise only ``(pub_date, id)`` is ranked, by a range-partitioned sort
+    spread over all tasks; the first and last key of the page (one row)
+    come to the driver, and the page is the rows between them, a filter that
+    reaches the scan as a ``pub_date`` range.  The rows are read twice, but
+    no task ever holds more than its share.
+    """
+    skip, limit = check_page(skip, limit)
+    wanted = skip + limit
+    if limit == 0:
+        return rows.limit(0)
+    if rows.rdd.getNumPartitions() * wanted <= TOP_K_CANDIDATES:
+        return rows.orderBy(*feed_order()).offset(skip).limit(limit)
+    ranked = position_in_order(rows.select("id", "pub_date"), feed_order(), "_rank")
+    in_page = ranked.where((F.col("_rank") > F.lit(skip)) & (F.col("_rank") <= F.lit(wanted)))
+    # Epoch microseconds, so the bounds never pass through a local zone.
+    key = F.struct(F.unix_micros("pub_date").alias("micros"), "id")
+    ends = in_page.agg(F.min_by(key, "_rank").alias("first"), F.max_by(key, "_rank").alias("last")).first()
+    if ends is None or ends["first"] is None:
+        return rows.limit(0)
+    return rows.where(_not_before(ends["first"]) & _not_after(ends["last"])).orderBy(*feed_order())
 
 
 def with_contact(store: DataFrame) -> DataFrame:

@@ -295,3 +295,27 @@ def test_sizing_scales_shuffle_partitions_with_input():
     assert sizing(100 << 40, 8000)["spark.sql.shuffle.partitions"] == str((100 << 40) // (256 << 20))
     with pytest.raises(ValueError):
         sizing(1, 0)
+
+
+@pytest.mark.parametrize("skip, limit", [(0, 100_000), (0, 1), (7, 30), (170, 50), (500, 10), (0, 0)])
+def test_distributed_page_equals_top_k(spark, monkeypatch, skip, limit):
+    rows = [
+        (f"id{i:03d}", None if i % 11 == 0 else dt.datetime(2021, 1, 1 + i % 9), "x" * (i % 5))
+        for i in range(180)
+    ]
+    df = spark.createDataFrame(rows, "id string, pub_date timestamp, title string").repartition(5)
+    top_k = [tuple(r) for r in feed.ordered_page(df, skip, limit).collect()]
+    monkeypatch.setattr(feed, "TOP_K_CANDIDATES", 0)
+    ranked = [tuple(r) for r in feed.ordered_page(df, skip, limit).collect()]
+    expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1].timestamp() if r[1] else 0), r[0]))
+    assert top_k == ranked == expected[skip : skip + limit]
+
+
+def test_distributed_paginate_equals_top_k(spark, monkeypatch):
+    store = store_rows(spark).repartition(3)
+    for skip, limit in [(0, 10), (2, 2), (4, 5), (10, 3)]:
+        top_k = sorted(tuple(r) for r in feed.paginate(store, skip, limit).collect())
+        with monkeypatch.context() as patch:
+            patch.setattr(feed, "TOP_K_CANDIDATES", 0)
+            ranked = sorted(tuple(r) for r in feed.paginate(store, skip, limit).collect())
+        assert top_k == ranked
