@@ -8,8 +8,9 @@ every task keeps only its best ``skip + limit`` rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pubsift.functions.contacts import article_citation, contact_address, contact_name
 from pubsift.functions.dates import day_bound, utc_literal
@@ -95,49 +96,87 @@ def feed(
     return ordered_page(store.where(updated & published), skip, limit)
 
 
-def _not_before(key: Row) -> Column:
-    """In feed order, the row is at or after ``key`` (micros, id)."""
-    d, i = F.col("pub_date"), F.col("id")
-    if key["micros"] is None:
-        return d.isNull() & (i >= F.lit(key["id"]))
-    bound = F.timestamp_micros(F.lit(key["micros"]))
-    return d.isNull() | (d < bound) | ((d == bound) & (i >= F.lit(key["id"])))
+# The feed order as (column, descending) pairs: newest publication first with
+# NULL last, then id ascending.
+FEED_KEYS = [("pub_date", True), ("id", False)]
 
 
-def _not_after(key: Row) -> Column:
-    """In feed order, the row is at or before ``key`` (micros, id)."""
-    d, i = F.col("pub_date"), F.col("id")
-    if key["micros"] is None:
-        return d.isNotNull() | (i <= F.lit(key["id"]))
-    bound = F.timestamp_micros(F.lit(key["micros"]))
-    return d.isNotNull() & ((d > bound) | ((d == bound) & (i <= F.lit(key["id"]))))
+def _sort_column(name: str, descending: bool) -> Column:
+    return F.col(name).desc_nulls_last() if descending else F.col(name).asc_nulls_first()
 
 
-def ordered_page(rows: DataFrame, skip: int, limit: int) -> DataFrame:
-    """Rows ``skip+1`` to ``skip+limit`` of ``rows`` in feed order; ``id`` must be unique.
+def _step(name: str, descending: bool, bound: Column | None, after: bool) -> Column:
+    """The row comes strictly after (or before) ``bound`` on this key alone."""
+    col = F.col(name)
+    # NULL sorts last when descending and first when ascending.
+    null_last = descending
+    if bound is None:
+        return F.lit(False) if after == null_last else col.isNotNull()
+    beyond = (col < bound) if descending == after else (col > bound)
+    return (col.isNull() | beyond) if after == null_last else (col.isNotNull() & beyond)
+
+
+def _same(name: str, bound: Column | None) -> Column:
+    return F.col(name).isNull() if bound is None else F.col(name) == bound
+
+
+def _within(keys: list[tuple[str, bool]], bounds: list[Column | None], after: bool) -> Column:
+    """Lexicographically at or after (or at or before) ``bounds`` in key order."""
+    condition = F.lit(True)
+    for (name, descending), bound in reversed(list(zip(keys, bounds))):
+        condition = _step(name, descending, bound, after) | (_same(name, bound) & condition)
+    return condition
+
+
+def ordered_page(
+    rows: DataFrame,
+    skip: int,
+    limit: int,
+    keys: list[tuple[str, bool]] | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Rows ``skip+1`` to ``skip+limit`` of ``rows`` in the order of ``keys``
+    (feed order by default), which must be total: no two rows equal on all keys.
 
     When every input partition may send its best ``skip + limit`` rows to one
     task without passing :data:`TOP_K_CANDIDATES`, the page is one top-k.
-    Otherwise only ``(pub_date, id)`` is ranked, by a range-partitioned sort
+    Otherwise only the key columns are ranked, by a range-partitioned sort
     spread over all tasks; the first and last key of the page (one row)
     come to the driver, and the page is the rows between them, a filter that
-    reaches the scan as a ``pub_date`` range.  The rows are read twice, but
-    no task ever holds more than its share.
+    reaches the scan as a range on the leading key.  The rows are read
+    twice, so pass a scan or a staged table.  ``partitions`` overrides the
+    partition count of ``rows`` where asking for it would run a shuffle.
     """
     skip, limit = check_page(skip, limit)
+    keys = keys or FEED_KEYS
+    order = [_sort_column(name, descending) for name, descending in keys]
     wanted = skip + limit
     if limit == 0:
         return rows.limit(0)
-    if rows.rdd.getNumPartitions() * wanted <= TOP_K_CANDIDATES:
-        return rows.orderBy(*feed_order()).offset(skip).limit(limit)
-    ranked = position_in_order(rows.select("id", "pub_date"), feed_order(), "_rank")
+    count = rows.rdd.getNumPartitions() if partitions is None else partitions
+    if count * wanted <= TOP_K_CANDIDATES:
+        return rows.orderBy(*order).offset(skip).limit(limit)
+    names = [name for name, _ in keys]
+    timestamps = {f.name for f in rows.schema.fields if isinstance(f.dataType, T.TimestampType)}
+    # Timestamps travel as epoch microseconds, so no local zone touches them.
+    plain = [F.unix_micros(F.col(n)).alias(n) if n in timestamps else F.col(n) for n in names]
+    ranked = position_in_order(rows.select(*names), order, "_rank").select(*plain, "_rank")
     in_page = ranked.where((F.col("_rank") > F.lit(skip)) & (F.col("_rank") <= F.lit(wanted)))
-    # Epoch microseconds, so the bounds never pass through a local zone.
-    key = F.struct(F.unix_micros("pub_date").alias("micros"), "id")
+    key = F.struct(*names)
     ends = in_page.agg(F.min_by(key, "_rank").alias("first"), F.max_by(key, "_rank").alias("last")).first()
     if ends is None or ends["first"] is None:
         return rows.limit(0)
-    return rows.where(_not_before(ends["first"]) & _not_after(ends["last"])).orderBy(*feed_order())
+
+    def literal(name: str, value) -> Column | None:
+        # Folds to a constant, so the comparison is pushed to the scan.
+        if value is None:
+            return None
+        return F.timestamp_micros(F.lit(value)) if name in timestamps else F.lit(value)
+
+    first = [literal(n, ends["first"][n]) for n in names]
+    last = [literal(n, ends["last"][n]) for n in names]
+    page = rows.where(_within(keys, first, after=True) & _within(keys, last, after=False))
+    return page.orderBy(*order)
 
 
 def with_contact(store: DataFrame) -> DataFrame:

@@ -15,9 +15,15 @@ from pubsift.functions.dates import pub_month as _pub_month
 from pubsift.operators import documents, feed, scoring, screen, stats
 from pubsift.plans.settings import JOB_THRESHOLD, MIN_YEAR, REPORT_AS_OF, REPORT_THRESHOLD
 from pubsift.schemas import ARRIVAL_COLUMNS, CITATION_COLUMNS, DOCUMENT_COLUMNS
+from pubsift.session import new_run_dir
 from pubsift.sources.tables import CITATION_RECORDS, read_table
 
 
+# Feed order, then arrival: revisions of one pmid share an id, and the
+# archive and position make the order total.
+ARTICLE_PAGE_KEYS = [*feed.FEED_KEYS, ("source_file", False), ("record_pos", False)]
+
+
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, CITATION_RECORDS)
 
@@ -60,7 +66,16 @@ def recent_relevant_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     eligible = screen.eligible(_readable(spark, base_dir), MIN_YEAR)
     scored = scoring.classify(eligible, scoring.stub_scorer(), REPORT_THRESHOLD)
     docs = feed.pubdate_range(documents.to_document(scoring.positives(scored), REPORT_AS_OF))
-    page = screen.without_copies(docs).orderBy(*feed.feed_order()).offset(0).limit(feed.MAX_PAGE)
+    candidates = screen.without_copies(docs)
+    # Copy removal is a shuffle, so its output has at most this many partitions.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions * feed.MAX_PAGE > feed.TOP_K_CANDIDATES:
+        # Stage the candidates, so that the page is cut from a table whose
+        # split count is known and which can be read twice.
+        staged = new_run_dir(spark, "relevant-articles")
+        candidates.write.parquet(staged)
+        candidates, partitions = spark.read.parquet(staged), None
+    page = feed.ordered_page(candidates, 0, feed.MAX_PAGE, ARTICLE_PAGE_KEYS, partitions)
     return page.select(*DOCUMENT_COLUMNS)
 
 

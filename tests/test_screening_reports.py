@@ -1,6 +1,7 @@
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck_rows, spark_rows
+from pubsift.operators import feed
 from pubsift.plans import reference_sql, screening
 
 FOLDERS = ["sf0.01", "odd"]
@@ -15,3 +16,18 @@ def test_recent_relevant_articles_matches_sql(spark, duck_views, folder):
     # and the publication dates in page order.
     assert_same_rows(actual, expected)
     assert [r["pub_date"] for r in actual] == [r["pub_date"] for r in expected]
+
+
+@pytest.mark.parametrize("partitions, budget", [("200", None), ("200", 0)])
+def test_recent_relevant_articles_same_on_staged_and_distributed_paths(spark, duck_views, monkeypatch, partitions, budget):
+    if budget is not None:
+        monkeypatch.setattr(feed, "TOP_K_CANDIDATES", budget)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        actual = spark_rows(screening.recent_relevant_articles(spark, data_dir("odd")))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    expected = duck_rows(duck_views("odd"), reference_sql("recent_relevant_articles"))
+    assert_same_rows(actual, expected)
+    assert [r["pub_date"] for r in actual] == [r["pub_date"] for r in expected]
