@@ -278,6 +278,18 @@ def request_ids(requests: DataFrame, column: str = "pmid") -> DataFrame:
     return requests.select(ids.alias("id")).where(F.col("id").isNotNull() & (F.col("id") != "")).distinct()
 
 
+def ids_not_found(ids: DataFrame, records: DataFrame, key: str = "pmid") -> DataFrame:
+    """Distinct requested ``ids`` that no row of ``records`` holds.
+
+    The records are first cut down to the requested keys with a semi join,
+    in which the id list is the side that adaptive execution can broadcast,
+    so the large table is streamed rather than shuffled; the anti join then
+    runs between two small tables.
+    """
+    found = records.select(key).join(ids.select(key), key, "left_semi").distinct()
+    return ids.join(found, key, "left_anti")
+
+
 def key_lookup(store: DataFrame, ids: DataFrame) -> DataFrame:
     """Stored rows whose id is one of ``ids.id``, each once."""
     return store.join(ids.select("id"), "id", "left_semi")

@@ -64,5 +64,5 @@ def fetch_by_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def missing_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requested ids that no readable record holds."""
-    records = screen.readable(read_table(spark, base_dir, CITATION_RECORDS)).select("pmid")
-    return _ids(spark, base_dir).join(records, "pmid", "left_anti")
+    records = screen.readable(read_table(spark, base_dir, CITATION_RECORDS))
+    return feed.ids_not_found(_ids(spark, base_dir), records)

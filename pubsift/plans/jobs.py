@@ -205,7 +205,7 @@ def run_id_list(
     readable = screen.readable(records)
     wanted = readable.join(ids, "pmid", "left_semi")
     current_revisions = documents.latest_revisions(wanted)
-    missing = ids.join(readable.select("pmid"), "pmid", "left_anti")
+    missing = feed.ids_not_found(ids, readable)
     observation = _hit_observation()
     enriched = screen_score_enrich(
         current_revisions, supplements, scorer, threshold, min_year, as_of, observation,
