@@ -319,3 +319,32 @@ def test_distributed_paginate_equals_top_k(spark, monkeypatch):
             patch.setattr(feed, "TOP_K_CANDIDATES", 0)
             ranked = sorted(tuple(r) for r in feed.paginate(store, skip, limit).collect())
         assert top_k == ranked
+
+
+def test_landing_area_listing_feeds_new_file_selection(spark):
+    from pubsift.sources.listing import list_landing_area
+
+    folder = tempfile.mkdtemp(prefix="landing-", dir=os.environ.get("TMPDIR", "/tmp"))
+    # Made-up archive and companion files; only their names, sizes and times matter.
+    for name, body, mtime in [
+        ("pubmed27n0001.xml.gz", b"a" * 10, 1_700_000_000),
+        ("pubmed27n0002.xml.gz", b"b" * 7, 978_307_200),
+        ("pubmed27n0002.xml.gz.md5", b"c", 1_700_000_100),
+    ]:
+        path = os.path.join(folder, name)
+        with open(path, "wb") as out:
+            out.write(body)
+        os.utime(path, (mtime, mtime))
+    listed_at = dt.datetime(2026, 1, 4)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["UTC", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            listing = list_landing_area(spark, folder, listed_at)
+            got = {r["name"]: dict(r["facts"]) for r in listing.collect()}
+            assert got["pubmed27n0001.xml.gz"] == {"size": "10", "modify": "20231114221320", "type": "file"}
+            assert got["pubmed27n0002.xml.gz"]["modify"] == "20010101000000"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    ledger = spark.createDataFrame([("pubmed27n0001.xml.gz", "pubmed27n0001.xml.gz", {})], "id string, filename string, facts map<string,string>")
+    assert [r["id"] for r in files.new_files(listing, ledger).collect()] == ["pubmed27n0002.xml.gz"]
