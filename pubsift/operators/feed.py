@@ -26,10 +26,14 @@ MAX_PAGE = 100_000
 # distributed ranking of the narrow sort keys instead.
 TOP_K_CANDIDATES = 2_000_000
 
+# The feed order as (column, descending) pairs: newest publication first with
+# NULL last, then id ascending.
+FEED_KEYS = [("pub_date", True), ("id", False)]
+
 
 def feed_order() -> list[Column]:
     """Publication date, newest first, NULL last; ties by id as a binary string."""
-    return [F.col("pub_date").desc_nulls_last(), F.col("id").asc()]
+    return [_sort_column(name, descending) for name, descending in FEED_KEYS]
 
 
 def check_page(skip: int, limit: int) -> tuple[int, int]:
@@ -96,11 +100,6 @@ def feed(
     return ordered_page(store.where(updated & published), skip, limit)
 
 
-# The feed order as (column, descending) pairs: newest publication first with
-# NULL last, then id ascending.
-FEED_KEYS = [("pub_date", True), ("id", False)]
-
-
 def _sort_column(name: str, descending: bool) -> Column:
     return F.col(name).desc_nulls_last() if descending else F.col(name).asc_nulls_first()
 
