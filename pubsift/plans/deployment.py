@@ -54,6 +54,7 @@ def update_job(spark: SparkSession, base_dir: str) -> DataFrame:
         threshold=JOB_THRESHOLD,
         min_year=MIN_YEAR,
         rejects_root=f"{root}/rejects",
+        run_log=f"{root}/run_log",
     )
     return result.store
 
@@ -92,6 +93,7 @@ def id_list_download_job(spark: SparkSession, base_dir: str) -> DataFrame:
         threshold=JOB_THRESHOLD,
         min_year=MIN_YEAR,
         rejects_root=f"{root}/rejects",
+        run_log=f"{root}/run_log",
     )
     return result.store
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pubsift.operators import documents, enrich, feed, files, scoring, screen
 from pubsift.operators.store import VersionedTable, upsert, upsert_stats
 from pubsift.schemas import ARRIVAL_COLUMNS, CITATION_COLUMNS, DOCUMENT_COLUMNS
+from pubsift.functions.dates import utc_literal
 from pubsift.session import new_run_dir
 
 
@@ -104,6 +105,39 @@ def screen_score_enrich(
     return enrich.supplement_join(latest, enrich.supplement_latest(contacts)).select(*DOCUMENT_COLUMNS)
 
 
+RUN_LOG_SCHEMA = (
+    "job string, run_dir string, as_of timestamp, store_version bigint, archives array<string>, "
+    "tested bigint, hits bigint, hit_rate_pct double, mean_hit_probability double, "
+    "inserted bigint, replaced bigint, unchanged bigint, errors bigint"
+)
+
+
+def append_run_log(
+    spark: SparkSession, path: str | None, job: str, run_dir: str, as_of: _dt.datetime, result: RunResult
+) -> None:
+    """Append one row describing a finished run to the run log at ``path``.
+
+    The row holds the hit statistics of the scoring step and the counts of
+    the store write, which a scheduled job would otherwise only print.
+    """
+    if path is None:
+        return
+    hits, counts = result.hit_stats, result.upsert_stats
+    row = (
+        job, run_dir, None, result.store_version,
+        list(result.handled_files), hits["tested"], hits["hits"], hits["hit_rate_pct"], hits["mean_hit_probability"],
+        counts["inserted"], counts["replaced"], counts["unchanged"], counts["errors"],
+    )
+    # The run time is set as a UTC literal, so no local zone touches it.
+    entry = spark.createDataFrame([row], RUN_LOG_SCHEMA).withColumn("as_of", utc_literal(as_of))
+    entry.coalesce(1).write.mode("append").parquet(path)
+
+
+def read_run_log(spark: SparkSession, path: str) -> DataFrame:
+    """Every logged run, oldest first."""
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(path).orderBy("as_of", "store_version")
+
+
 def write_rejects(records: DataFrame, rejects_root: str | None, label: str) -> str | None:
     if rejects_root is None:
         return None
@@ -148,6 +182,7 @@ def run_update(
     threshold: float = 0.99,
     min_year: int | None = 2021,
     rejects_root: str | None = None,
+    run_log: str | None = None,
 ) -> RunResult:
     """The scheduled update: unseen data archives of the latest listing,
     screened, scored and enriched, upserted into the store.
@@ -176,7 +211,9 @@ def run_update(
     )
     current, version, counts = stage_and_upsert(spark, enriched, store, run_dir)
     ledger.commit(files.ledger_update(known, new))
-    return RunResult(current, version, _hit_report(observation[0]), counts, names, None, rejects)
+    result = RunResult(current, version, _hit_report(observation[0]), counts, names, None, rejects)
+    append_run_log(spark, run_log, "update", run_dir, as_of, result)
+    return result
 
 
 def run_id_list(
@@ -191,6 +228,7 @@ def run_id_list(
     threshold: float = 0.99,
     min_year: int | None = 2021,
     id_column: str = "pmid",
+    run_log: str | None = None,
 ) -> RunResult:
     """An ad-hoc run from an id list: the current revision of each listed
     pmid, screened, scored, enriched and upserted.  The ledger is not used.
@@ -212,7 +250,9 @@ def run_id_list(
         stage_path=f"{run_dir}/positives",
     )
     current, version, counts = stage_and_upsert(spark, enriched, store, run_dir)
-    return RunResult(current, version, _hit_report(observation[0]), counts, [], missing, None)
+    result = RunResult(current, version, _hit_report(observation[0]), counts, [], missing, None)
+    append_run_log(spark, run_log, "id_list", run_dir, as_of, result)
+    return result
 
 
 def run_download(
@@ -227,6 +267,7 @@ def run_download(
     threshold: float = 0.99,
     min_year: int | None = 2021,
     rejects_root: str | None = None,
+    run_log: str | None = None,
 ) -> RunResult:
     """An id-list run in download mode: ``names.name`` lists archives, and
     all their records go through the chain.  The ledger is not consulted,
@@ -243,4 +284,6 @@ def run_download(
         stage_path=f"{run_dir}/positives",
     )
     current, version, counts = stage_and_upsert(spark, enriched, store, run_dir)
-    return RunResult(current, version, _hit_report(observation[0]), counts, [], None, rejects)
+    result = RunResult(current, version, _hit_report(observation[0]), counts, [], None, rejects)
+    append_run_log(spark, run_log, "download", run_dir, as_of, result)
+    return result

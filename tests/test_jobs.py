@@ -23,6 +23,7 @@ def test_failed_store_write_leaves_archives_for_the_next_run(spark, monkeypatch)
         store=store,
         ledger=ledger,
         as_of=REPORT_AS_OF,
+        run_log=f"{root}/run_log",
     )
     commit = VersionedTable.commit
 
@@ -47,3 +48,10 @@ def test_failed_store_write_leaves_archives_for_the_next_run(spark, monkeypatch)
     second = jobs.run_update(spark, **args)
     assert second.handled_files == []
     assert second.upsert_stats["inserted"] == 0 and second.upsert_stats["replaced"] == 0
+
+    # The failed run logged nothing; each finished run logged one row.
+    log = jobs.read_run_log(spark, f"{root}/run_log").collect()
+    assert [r["archives"] for r in log] == [sorted(first.handled_files), []]
+    assert [r["store_version"] for r in log] == [1, 2]
+    assert log[0]["tested"] == first.hit_stats["tested"] and log[0]["inserted"] == first.upsert_stats["inserted"]
+    assert all(r["as_of"] == REPORT_AS_OF for r in log)
