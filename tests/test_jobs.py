@@ -1,7 +1,10 @@
 """The scheduled update survives a failed store write and never handles an
 archive twice."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from pubsift.operators.store import VersionedTable
@@ -54,4 +57,6 @@ def test_failed_store_write_leaves_archives_for_the_next_run(spark, monkeypatch)
     assert [r["archives"] for r in log] == [sorted(first.handled_files), []]
     assert [r["store_version"] for r in log] == [1, 2]
     assert log[0]["tested"] == first.hit_stats["tested"] and log[0]["inserted"] == first.upsert_stats["inserted"]
-    assert all(r["as_of"] == REPORT_AS_OF for r in log)
+    run_times = jobs.read_run_log(spark, f"{root}/run_log").select(F.unix_micros("as_of").alias("us")).collect()
+    expected = int(REPORT_AS_OF.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    assert [r["us"] for r in run_times] == [expected, expected]
