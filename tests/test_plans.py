@@ -1,7 +1,9 @@
 """Physical plans: filters reach the scan, no Python outside a Python
-scorer, a Python scorer is evaluated once, pages are one top-k."""
+scorer, a Python scorer is evaluated once, pages are one top-k, and running
+totals gather only small per-chunk totals into one task."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -51,3 +53,12 @@ def test_python_scorer_is_evaluated_once_when_filtered_and_selected(spark):
     }
     assert got == expected
     assert relevant.where(F.col("classification") != 1).count() == 0
+
+
+@pytest.mark.parametrize("report", [screening.running_hit_stats, screening.fixed_batches], ids=lambda f: f.__name__)
+def test_running_totals_gather_only_per_chunk_totals_in_one_task(spark, report):
+    lines = [line.strip(" :+-*") for line in plan_of(report(spark, data_dir("sf0.01"))).splitlines()]
+    single = [i for i, line in enumerate(lines) if line.startswith("Exchange SinglePartition")]
+    assert single
+    for i in single:
+        assert lines[i + 1].startswith("HashAggregate"), lines[i : i + 2]
