@@ -55,7 +55,9 @@ def test_python_scorer_is_evaluated_once_when_filtered_and_selected(spark):
     assert relevant.where(F.col("classification") != 1).count() == 0
 
 
-@pytest.mark.parametrize("report", [screening.running_hit_stats, screening.fixed_batches], ids=lambda f: f.__name__)
+@pytest.mark.parametrize(
+    "report", [screening.running_hit_stats, screening.fixed_batches, serving.newest_first], ids=lambda f: f.__name__
+)
 def test_running_totals_gather_only_per_chunk_totals_in_one_task(spark, report):
     lines = [line.strip(" :+-*") for line in plan_of(report(spark, data_dir("sf0.01"))).splitlines()]
     single = [i for i, line in enumerate(lines) if line.startswith("Exchange SinglePartition")]
