@@ -55,6 +55,9 @@ class VersionedTable:
     root: str
     schema: T.StructType
     seed: str | None = None
+    # Columns each written partition is sorted by, so that Parquet row-group
+    # statistics let range filters on them skip data.
+    sort_within: tuple[str, ...] = ()
 
     @property
     def _log(self) -> str:
@@ -97,6 +100,8 @@ class VersionedTable:
         # A fresh folder per attempt: a failed attempt's files are never reused or removed.
         path = f"{self.root}/v{version:010d}-{uuid.uuid4().hex[:8]}"
         ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        if self.sort_within:
+            ordered = ordered.sortWithinPartitions(*self.sort_within)
         ordered.write.mode("errorifexists").parquet(path)
         stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame([(version, path, stamp, tag)], _VERSIONS)

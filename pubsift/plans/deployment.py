@@ -33,7 +33,12 @@ from pubsift.sources.tables import (
 
 
 def store_table(spark: SparkSession, run_root: str, base_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{run_root}/article_store", DOCUMENT, seed=table_path(base_dir, ARTICLE_STORE))
+    """The article store of a run.  Rows of one run share ``last_updated``
+    and land in their own files; sorting each file by ``pub_date`` lets the
+    feed's publication-date ranges skip row groups too."""
+    return VersionedTable(
+        spark, f"{run_root}/article_store", DOCUMENT, seed=table_path(base_dir, ARTICLE_STORE), sort_within=("pub_date",)
+    )
 
 
 def ledger_table(spark: SparkSession, run_root: str, base_dir: str) -> VersionedTable:
