@@ -44,14 +44,22 @@ def stale_store_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     store_ids = read_table(spark, base_dir, ARTICLE_STORE).select(F.col("id").alias("pmid"))
     readable = screen.readable(read_table(spark, base_dir, CITATION_RECORDS))
-    wanted = readable.select("source_file", "record_pos", "pmid", "author_list", "journal", "publication_type_list")
+    # Only what the reasons need travels through the revision pick.
+    wanted = readable.select(
+        "source_file",
+        "record_pos",
+        "pmid",
+        F.col("author_list").isNotNull().alias("_has_authors"),
+        F.col("journal.pub_year").alias("_pub_year"),
+        "publication_type_list",
+    )
     current = documents.latest_revisions(wanted.join(store_ids, "pmid", "left_semi"))
     types = F.array_compact(F.col("publication_type_list"))
     reason = (
         F.when(F.coalesce(F.array_contains(types, F.lit(RETRACTED_PUBLICATION)), F.lit(False)), F.lit("retracted"))
-        .when(F.col("author_list").isNull(), F.lit("no_authors"))
+        .when(~F.col("_has_authors"), F.lit("no_authors"))
         .when(~is_plain_journal_article(), F.lit("excluded_type"))
-        .when(~published_since(MIN_YEAR), F.lit("before_min_year"))
+        .when(~published_since(MIN_YEAR, F.col("_pub_year")), F.lit("before_min_year"))
     )
     flagged = current.select(F.col("pmid").alias("id"), "source_file", "record_pos", reason.alias("reason"))
     return flagged.where(F.col("reason").isNotNull())
