@@ -1,0 +1,15 @@
+"""Small helpers that several operators share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a shared folder and read it back.
+
+    Cuts the lineage: a lost executor costs a read of the files, not a new
+    computation.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
