@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubsift.llm import decontaminate, langid, quality, secrets, simhash, toxicity, warc
+from pubsift.llm import decontaminate, langid, ngrams, quality, secrets, simhash, toxicity, warc
 from pubsift.llm.bpe import BPECodec
 from pubsift.llm.tables import staged
 from pubsift.session import new_run_dir
@@ -114,3 +114,12 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return counted.select(
         "*", failed.alias("base_failed"), quality.verdict(rules).alias("rule")
     ).withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log10 probability of every document under a bigram model of nine tenths of them."""
+    documents = read(spark, tables, "documents")
+    held_out = fold("doc_id", 10) == 0
+    model = ngrams.count_ngrams(documents.where(~held_out), new_run_dir(spark, "language-model"))
+    scored = documents.select("doc_id", held_out.alias("held_out"), ngrams.score(F.col("text"), model).alias("s"))
+    return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
