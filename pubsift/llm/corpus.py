@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubsift.llm import decontaminate, langid, ngrams, quality, secrets, simhash, toxicity, warc
+from pubsift.llm import decontaminate, langid, ngrams, quality, repeats, secrets, simhash, toxicity, warc
 from pubsift.llm.bpe import BPECodec
 from pubsift.llm.tables import staged
 from pubsift.session import new_run_dir
@@ -123,3 +123,9 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     model = ngrams.count_ngrams(documents.where(~held_out), new_run_dir(spark, "language-model"))
     scored = documents.select("doc_id", held_out.alias("held_out"), ngrams.score(F.col("text"), model).alias("s"))
     return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere."""
+    left = repeats.remove_repeats(read(spark, tables, "documents"), new_run_dir(spark, "repeats"), length=200)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

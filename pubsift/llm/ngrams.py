@@ -7,12 +7,8 @@ memory and read only the pages that their lookups touch.
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from pubsift.llm.hasharrays import load, lookup, range_of, save, shared_path
 from pubsift.llm.textbatch import TextBatch, mix
 
 # Words travel as 48-bit hashes; 0 stands before a text's first word, 1 after its last.
@@ -33,14 +30,6 @@ FIELDS = ("count", "raw", "total", "ones", "twos", "more")
 STEP_BYTES = 16 << 20
 
 
-def shared_path(folder: str) -> str:
-    """The mounted path of a shared folder; files can only be memory-mapped there."""
-    parts = urlparse(folder)
-    if parts.scheme not in ("", "file"):
-        raise ValueError(f"n-gram arrays need a folder mounted on every machine, not {folder}")
-    return unquote(parts.path) if parts.scheme else folder
-
-
 def tokens(batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts, each followed by an end token, and where each text starts."""
     starts, _, owner = batch.words()
@@ -72,11 +61,6 @@ def key(words: np.ndarray) -> np.ndarray:
     return out
 
 
-def range_of(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Which of ``parts`` equal hash ranges holds each key."""
-    return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-
-
 def add_up(words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct keys, their words, and the sums of their values."""
     keys = key(words)
@@ -112,26 +96,6 @@ def unpacked(rows: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(words), np.concatenate(values).astype(np.int64)
 
 
-def save(path: str, keys: np.ndarray, values: np.ndarray) -> None:
-    """Keys, then each field's column.  A repeated task replaces the file by an equal one."""
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    new = f"{path}.{uuid.uuid4().hex}"
-    with open(new, "wb") as f:
-        f.write(np.array([len(keys), values.shape[1]], np.int64).tobytes())
-        f.write(keys.tobytes())
-        f.write(np.ascontiguousarray(values.T.astype(np.uint32)).tobytes())
-    os.replace(new, path)
-
-
-def load(path: str) -> tuple[np.ndarray, np.ndarray]:
-    """The mapped keys and fields (field x key); empty if no key fell into the range."""
-    if not os.path.exists(path):
-        return np.zeros(0, np.uint64), np.zeros((len(FIELDS), 0), np.uint32)
-    data = np.memmap(path, np.uint8, "r")
-    n, fields = data[:16].view(np.int64).tolist()
-    return data[16 : 16 + 8 * n].view(np.uint64), data[16 + 8 * n :].view(np.uint32).reshape(fields, n)
-
-
 @dataclass(frozen=True)
 class NgramModel:
     """Where the arrays lie, and the sums that the formulas need.
@@ -151,18 +115,8 @@ class NgramModel:
 
     def lookup(self, order: int, keys: np.ndarray) -> np.ndarray:
         """Fields (field x key) of n-grams by hash; zeros for those never seen."""
-        distinct, back = np.unique(keys, return_inverse=True)
-        width = 1 if order == self.order and order > 1 else len(FIELDS)
-        out = np.zeros((width, len(distinct)), np.uint32)
-        cuts = np.searchsorted(range_of(distinct, self.parts), np.arange(self.parts + 1))
-        for part in np.flatnonzero(np.diff(cuts)):
-            held, fields = _mapped(f"{self.folder}/{order}/{part}")
-            if len(held):
-                asked = distinct[cuts[part] : cuts[part + 1]]
-                at = np.minimum(np.searchsorted(held, asked), len(held) - 1)
-                known = held[at] == asked
-                out[:, cuts[part] : cuts[part + 1]][:, known] = fields[:, at[known]]
-        return out[:, back]
+        fields = 1 if order == self.order else len(FIELDS)
+        return lookup(f"{self.folder}/{order}", self.parts, fields, keys)
 
     def probabilities(self, seen: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
         """Probability of each row's last word after the ones before it."""
@@ -186,11 +140,6 @@ class NgramModel:
         return out
 
 
-@lru_cache(maxsize=4096)
-def _mapped(path: str) -> tuple[np.ndarray, np.ndarray]:
-    return load(path)
-
-
 def _discounts(n: list[int]) -> tuple[float, float, float]:
     """Modified Kneser-Ney discounts from how many n-grams have count 1, 2, 3 and 4."""
     if min(n) <= 0:
@@ -252,7 +201,7 @@ def count_ngrams(docs: DataFrame, folder: str, order: int = 2, text: str = "text
         for rows in batches:
             for part in rows["id"].to_pylist():
                 for k in range(1, order + 1):
-                    _, fields = load(f"{home}/{k}/{part}")
+                    _, fields = load(f"{home}/{k}/{part}", 1 if k == order else len(FIELDS))
                     n = np.bincount(np.minimum(fields[0], 5), minlength=6)
                     used = fields[1] if k == 1 else fields[0]
                     yield pa.RecordBatch.from_pydict(
