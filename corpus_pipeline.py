@@ -60,9 +60,9 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its exact text."""
     codec = BPECodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], corpus.VOCABULARY))
-    encoded = docs.select("doc_id", "lang", "source", "text", codec.encode(F.col("text")).alias("ids"))
-    exact = codec.decode(F.col("ids")) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), exact.alias("exact"), "ids")
+    encoded = docs.select("doc_id", "lang", "source", "text", codec.round_trip(F.col("text")).alias("r"))
+    exact = F.col("r.decoded") == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", "lang", "source", F.size("r.ids").alias("n_tokens"), exact.alias("exact"), "r.ids")
 
 
 STAGES = [

@@ -10,7 +10,6 @@ parameter; nothing is trained here.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import chain
@@ -26,9 +25,9 @@ from pyspark.sql.functions import arrow_udf
 # The split into words that the vocabulary was built with.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A worker forgets its encoded words beyond this many, which bounds its memory.
-KNOWN_WORDS = 500_000
-# Words merged together at most; bounds the pair index.
-MERGED_TOGETHER = 50_000
+KNOWN_WORDS = 400_000
+# Characters whose new words are merged together; bounds the pair index.
+ENCODED_TOGETHER = 2_000_000
 
 
 def printable_bytes() -> dict[str, int]:
@@ -63,10 +62,11 @@ class ByteBPE:
         self.rank_of = {a * (self.size + 1) + b: rank for rank, (a, b, _) in enumerate(self.merges)}
         self.splitter = regex.compile(WORDS)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self._forget()
 
-    def merge(self, words: list[str]) -> list[list[int]]:
-        """Token ids of each word."""
+    def merge(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word, as the bytes of 32-bit numbers."""
         if not words:
             return []
         rank_of, width, end = self.rank_of, self.size + 1, self.size
@@ -95,7 +95,9 @@ class ByteBPE:
         while active:
             rank = heappop(active)
             left, right, merged = self.merges[rank]
-            for at in sorted(places.pop(rank)):
+            found = places.pop(rank)
+            found.sort()
+            for at in found:
                 if symbols[at] != left or symbols[nxt := after[at]] != right:
                     continue  # an earlier merge took one of the two
                 symbols[at], symbols[nxt] = merged, -1
@@ -114,41 +116,41 @@ class ByteBPE:
                     else:
                         places[new] = [at]
                         heappush(active, new)
-        left_over = np.cumsum(np.array(symbols) >= 0)[marks] - np.arange(1, len(marks) + 1)
-        ids = [s for s in symbols if 0 <= s < end]
-        return [ids[a:b] for a, b in zip([0, *left_over.tolist()], left_over.tolist())]
+        final = np.array(symbols)
+        token = (final >= 0) & (final < end)
+        ids, cuts = final[token].astype(np.int32).tobytes(), (4 * np.cumsum(token)[marks]).tolist()
+        return [ids[a:b] for a, b in zip([0, *cuts], cuts)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; special tokens written in a text keep their own id."""
-        split: list[list[str]] = []
-        for text in texts:
-            if self.specials and any(s in text for s in self.special):
-                parts = self.specials.split(text)
-                split.append(list(chain.from_iterable([p] if i % 2 else self.splitter.findall(p) for i, p in enumerate(parts))))
-            else:
-                split.append(self.splitter.findall(text))
         out = []
-        known = self.known
-        first = 0
-        while first < len(split):
-            # As many texts as keep the new words within one merge step.
-            new: dict[str, None] = {}
-            last = first
-            while last < len(split) and (last == first or len(new) < MERGED_TOGETHER):
-                new.update(dict.fromkeys(w for w in split[last] if w not in known))
-                last += 1
-            for token, i in self.special.items():
-                if token in new:
-                    known[token] = [i]
-                    del new[token]
-            known.update(zip(new, self.merge(list(new))))
-            for words in split[first:last]:
-                out.append(np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32))
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            first = last
+        first = size = 0
+        for last, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= ENCODED_TOGETHER or last == len(texts):
+                out += self._encode(texts[first:last])
+                first, size = last, 0
         return out
 
+    def _forget(self) -> None:
+        self.known.clear()
+        self.known.update((token, np.int32(i).tobytes()) for token, i in self.special.items())
+
+    def _split(self, text: str) -> list[str]:
+        if self.specials and any(s in text for s in self.special):
+            parts = self.specials.split(text)
+            return list(chain.from_iterable([p] if i % 2 else self.splitter.findall(p) for i, p in enumerate(parts)))
+        return self.splitter.findall(text)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        known = self.known
+        if len(known) > KNOWN_WORDS:
+            self._forget()
+        split = [self._split(text) for text in texts]
+        new = list(set(chain.from_iterable(split)).difference(known))
+        known.update(zip(new, self.merge(new)))
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the tokens stand for."""
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
@@ -160,6 +162,11 @@ def _load(name: str) -> ByteBPE:
         return ByteBPE(json.load(f))
 
 
+def _lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+
+
 class BPECodec:
     """Columns that encode text to token ids and back with one vocabulary file.
 
@@ -176,16 +183,24 @@ class BPECodec:
         name = self._name
 
         @arrow_udf("array<int>")
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            bpe = _load(name)
-            for texts in batches:
-                ids = bpe.encode([t or "" for t in texts.to_pylist()])
-                ends = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
-                flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+        def encode(texts: pa.Array) -> pa.Array:
+            return _lists(_load(name).encode([t or "" for t in texts.to_pylist()]))
 
         return encode.asNondeterministic()(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """Struct of the token ``ids`` of a text and the text ``decoded`` from them, in one pass."""
+        name = self._name
+
+        @arrow_udf("struct<ids:array<int>,decoded:string>")
+        def both(texts: pa.Array) -> pa.Array:
+            bpe = _load(name)
+            ids = bpe.encode([t or "" for t in texts.to_pylist()])
+            decoded = pa.array((bpe.decode(x).decode("utf-8", "replace") for x in ids), pa.string())
+            return pa.StructArray.from_arrays([_lists(ids), decoded], ["ids", "decoded"])
+
+        return both.asNondeterministic()(text)
+
     def decode(self, ids: Column) -> Column:
         """The text of token ids; NULL ids give an empty text.
 
@@ -195,10 +210,9 @@ class BPECodec:
         name = self._name
 
         @arrow_udf("string")
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def decode(lists: pa.Array) -> pa.Array:
             bpe = _load(name)
-            for lists in batches:
-                flat, ends = lists.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
-                yield pa.array((bpe.decode(flat[a:b]).decode("utf-8", "replace") for a, b in zip(ends, ends[1:])), pa.string())
+            flat, ends = lists.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(lists.value_lengths()))
+            return pa.array((bpe.decode(flat[a:b]).decode("utf-8", "replace") for a, b in zip(ends, ends[1:])), pa.string())
 
         return decode(F.coalesce(ids, F.array().cast("array<int>")))

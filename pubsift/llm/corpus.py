@@ -52,8 +52,8 @@ def token_digests(spark: SparkSession, tables: str, vocabulary: str | None = Non
     the environment variable TOKENIZER_DIR names.
     """
     codec = BPECodec(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    encoded = read(spark, tables, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", "ids", codec.decode(F.col("ids")).alias("decoded")).select(
+    encoded = read(spark, tables, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("r"))
+    return encoded.select("doc_id", "r.ids", "r.decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

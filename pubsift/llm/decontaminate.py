@@ -26,7 +26,6 @@ PLAIN_WORDS = 3
 LEAST_SHARE = 0.8
 # Size of the broadcast table of benchmark windows: 8 MB whatever the benchmark's size.
 FILTER_BITS = 1 << 26
-STEP_BYTES = 8 << 20
 
 NUMBER, NAME, UNIT = (np.uint64(n) for n in (1, 2, 3))
 # Units that follow a number.
@@ -110,7 +109,7 @@ def template_windows(texts: DataFrame, wanted=None) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             ids, first = rows["id"], 0
-            for batch in TextBatch.of(rows["text"]).slices(STEP_BYTES):
+            for batch in TextBatch.of(rows["text"]).slices():
                 words = Templates.of(batch)
                 at, hashes = words.windows()
                 if wanted is not None:

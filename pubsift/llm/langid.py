@@ -23,8 +23,6 @@ SLOTS = 1 << 16
 LEARNED_DOCUMENTS = 3000
 # Log10 score that a change of language costs.
 SWITCH = 6.0
-# Text labelled together at most; bounds the score tables.
-STEP_BYTES = 4 << 20
 # A language is a candidate for a script that holds this share of its letters.
 SCRIPT_SHARE = 0.01
 
@@ -168,7 +166,7 @@ def identify(text: Column, model: LanguageModel, switch: float = SWITCH) -> Colu
 
     @arrow_udf(f"struct<lang:string,score:double,spans:{SPANS}>")
     def label(texts: pa.Array) -> pa.Array:
-        parts = [_label(piece, model, names, switch) for piece in TextBatch.of(texts).slices(STEP_BYTES)]
+        parts = [_label(piece, model, names, switch) for piece in TextBatch.of(texts).slices()]
         if not parts:
             parts = [_label(TextBatch.of(texts), model, names, switch)]
         return pa.concat_arrays(parts)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from pubsift.llm.hasharrays import load, lookup, range_of, save, shared_path
-from pubsift.llm.textbatch import TextBatch, mix
+from pubsift.llm.textbatch import STEP_BYTES, TextBatch, mix
 
 # Words travel as 48-bit hashes; 0 stands before a text's first word, 1 after its last.
 WORD_BYTES = 6
@@ -27,11 +27,16 @@ BEGIN, END = np.uint64(0), np.uint64(1)
 # as a context the sum of what follows it and how many followers have count
 # one, two, and three or more.
 FIELDS = ("count", "raw", "total", "ones", "twos", "more")
-STEP_BYTES = 16 << 20
+# Text counted together before the shuffle; its words are hashed in smaller steps.
+COUNTED_BYTES = 16 << 20
 
 
 def tokens(batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts, each followed by an end token, and where each text starts."""
+    if len(batch.data) > STEP_BYTES and len(batch) > 1:
+        parts = [tokens(part) for part in batch.slices()]
+        ends = np.cumsum([0, *(offsets[-1] for _, offsets in parts)])
+        return np.concatenate([w for w, _ in parts]), np.concatenate([[0], *(o[1:] + e for (_, o), e in zip(parts, ends))])
     starts, _, owner = batch.words()
     words = batch.word_hashes(starts) >> np.uint64(64 - 8 * WORD_BYTES)
     words = np.maximum(words, np.uint64(2))
@@ -165,7 +170,7 @@ def count_ngrams(docs: DataFrame, folder: str, order: int = 2, text: str = "text
 
     def first_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for batch in TextBatch.of(rows["text"]).slices(STEP_BYTES):
+            for batch in TextBatch.of(rows["text"]).slices(COUNTED_BYTES):
                 seen = grams(*tokens(batch), order)
                 yield packed(*add_up(seen, np.ones((len(seen), 1), np.int64)), parts)
 
@@ -240,7 +245,7 @@ def score(text: Column, model: NgramModel) -> Column:
     @arrow_udf("struct<n_tokens:long,n_known:long,base_score:double,score:double>")
     def scored(texts: pa.Array) -> pa.Array:
         columns = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]]
-        for batch in TextBatch.of(texts).slices(STEP_BYTES // 2):
+        for batch in TextBatch.of(texts).slices():
             words, offsets = tokens(batch)
             seen = grams(words, offsets, model.order)
             unigrams = model.lookup(1, key(seen[:, -1:]))

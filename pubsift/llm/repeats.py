@@ -21,11 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from pubsift.llm.hasharrays import lookup, range_of, save, shared_path
-from pubsift.llm.textbatch import BYTE_CODES, TextBatch, mix, powers
+from pubsift.llm.textbatch import BYTE_CODES, STEP_BYTES, TextBatch, mix, powers
 
 TRIGGER = 64
-# Bytes parsed together; longer texts are parsed in pieces that overlap by a window.
-STEP_BYTES = 2 << 20
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
 
@@ -103,18 +101,14 @@ class Parse:
         return starts, self.hashes(starts, starts + self.length)
 
 
-def pieces(batch: TextBatch, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Place in the batch, bytes, and offsets of each piece to parse."""
-    base = 0
-    for part in batch.slices(STEP_BYTES):
-        size = len(part.data)
-        if size <= STEP_BYTES:
-            yield base, part.data, part.offsets
-        else:
-            for at in range(0, size - length + 1, STEP_BYTES):
-                data = part.data[at : at + STEP_BYTES + length - 1]
-                yield base + at, data, np.array([0, len(data)])
-        base += size
+def pieces(part: TextBatch, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Place, bytes, and offsets of what to parse of a slice: all of it, or overlapping pieces of a longer text."""
+    if len(part.data) <= STEP_BYTES:
+        yield 0, part.data, part.offsets
+    else:
+        for at in range(0, len(part.data) - length + 1, STEP_BYTES):
+            data = part.data[at : at + STEP_BYTES + length - 1]
+            yield at, data, np.array([0, len(data)])
 
 
 def _packed(kind: str, hashes: np.ndarray, parts: int) -> pa.RecordBatch:
@@ -176,24 +170,25 @@ def remove_repeats(docs: DataFrame, folder: str, length: int = 200, doc_id: str
     def counts(kind: str, hashes: np.ndarray) -> np.ndarray:
         return lookup(f"{home}/{kind}", parts, 1, hashes)[0]
 
+    def parsed(values: pa.Array) -> Iterator[Parse]:
+        for part in TextBatch.of(values).slices():
+            for _, data, offsets in pieces(part, length):
+                yield Parse.of(data, offsets, length)
+
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for _, data, offsets in pieces(TextBatch.of(rows["text"]), length):
-                parse = Parse.of(data, offsets, length)
+            for parse in parsed(rows["text"]):
                 yield _packed("trigger", parse.trigger, parts)
                 yield _packed("phrase", parse.phrase, parts)
 
     def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for _, data, offsets in pieces(TextBatch.of(rows["text"]), length):
-                parse = Parse.of(data, offsets, length)
+            for parse in parsed(rows["text"]):
                 triggers, whole = counts("trigger", parse.trigger), counts("phrase", parse.phrase)
                 # Phrases alike wherever their trigger occurs need no closer look.
                 yield _packed("window", parse.windows((triggers > 1) & (triggers != whole))[1], parts)
 
-    @arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
-    def cut(values: pa.Array) -> pa.Array:
-        batch = TextBatch.of(values)
+    def without_repeats(batch: TextBatch) -> pa.Array:
         change = np.zeros(len(batch.data) + 1, np.int32)
         for base, data, offsets in pieces(batch, length):
             parse = Parse.of(data, offsets, length)
@@ -214,6 +209,11 @@ def remove_repeats(docs: DataFrame, folder: str, length: int = 200, doc_id: str
         kept = pa.array([left[a:b] for a, b in zip(ends, ends[1:])], pa.binary())
         return pa.StructArray.from_arrays([pa.array(sizes), pa.array(removed), pa.array(spans), kept], ["n_bytes", "n_removed", "n_spans", "kept"])
 
+    @arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
+    def cut(values: pa.Array) -> pa.Array:
+        batch = TextBatch.of(values)
+        return pa.concat_arrays([without_repeats(part) for part in batch.slices() or [batch]])
+
     _keep_repeated(texts.select("text").mapInArrow(phrases, PACKED), home, parts)
     _keep_repeated(texts.select("text").mapInArrow(single_windows, PACKED), home, parts)
     return texts.select("id", cut.asNondeterministic()("text").alias("r")).select(F.col("id").alias(doc_id), "r.*")

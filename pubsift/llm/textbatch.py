@@ -15,6 +15,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 _RANDOM = np.random.default_rng(20240229)
 BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
+# Text worked on together.  The arrays of a step take some 50 bytes per byte of text.
+STEP_BYTES = 2 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,7 +57,7 @@ class TextBatch:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def slices(self, max_bytes: int) -> list["TextBatch"]:
+    def slices(self, max_bytes: int = STEP_BYTES) -> list["TextBatch"]:
         """Whole texts in runs of about ``max_bytes``, to bound the memory of a step."""
         out, first = [], 0
         while first < len(self):

@@ -29,7 +29,6 @@ LEAST_DOCUMENTS = 2
 STEPS = 150
 RATE = 0.15
 SPARSITY = 2e-4
-STEP_BYTES = 8 << 20
 
 
 def features(batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -140,6 +139,6 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
     @arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0), *(model.scores(part) for part in TextBatch.of(texts).slices(STEP_BYTES))]))
+        return pa.array(np.concatenate([np.zeros(0), *(model.scores(part) for part in TextBatch.of(texts).slices())]))
 
     return score.asNondeterministic()(F.coalesce(text, F.lit("")))
