@@ -124,7 +124,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
         ends = np.searchsorted(owner[order], np.arange(len(values) + 1))
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found[order]))
 
-    known = texts.where(some(counts["toxic"])).join(marks.where("toxic = 1").select("id"), "id", "left_semi")
+    # About LEARNED_DOCUMENTS ids whatever the input, so they can go to every task.
+    examples = marks.where("toxic = 1").where(some(counts["toxic"])).select("id")
+    known = texts.join(F.broadcast(examples), "id", "left_semi")
     rows = known.select(F.lit(True).alias("toxic"), "text").union(texts.where(some(counts["n"])).select(F.lit(False), "text"))
     # Distinct slots keep the driver's share small: a long text repeats its words.
     table = rows.select("toxic", F.array_distinct(slots("text")).alias("slots")).toArrow()
