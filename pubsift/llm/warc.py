@@ -31,6 +31,8 @@ HEADER_START = len(VERSION)
 # Bytes read at a time past a record's start.
 READ_BYTES = 1 << 20
 RANGE_BYTES = 8 << 20
+# Beyond this many ranges a task reads several.
+MOST_TASKS = 50_000
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -231,5 +233,7 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
                             held, size = [], 0
                 yield pa.RecordBatch.from_pylist(held, RECORD)
 
-    # Ranges are few rows; each should be a task's work of its own.
-    return ranges.repartition("name", "start").mapInArrow(read, COLUMNS)
+    # Ranges are tiny rows with much work behind them: a stated number of
+    # partitions keeps adaptive execution from merging them into one task.
+    tasks = min(max(ranges.count(), 1), MOST_TASKS)
+    return ranges.repartition(tasks, "name", "start").mapInArrow(read, COLUMNS)
