@@ -54,9 +54,10 @@ class ToxicityModel:
     def scores(self, batch: TextBatch) -> np.ndarray:
         """Probability that each text is toxic."""
         owner, slots = features(batch)
-        weight = self.weights[slots]
-        told = np.flatnonzero(weight)
-        total = np.bincount(owner[told], weight[told], minlength=len(batch))
+        told = self.weights[slots] != 0
+        # Once per text, however often it repeats a word, as in training.
+        owner, slots = np.divmod(np.unique(owner[told] * SLOTS + slots[told]), SLOTS)
+        total = np.bincount(owner, self.weights[slots], minlength=len(batch))
         return 1 / (1 + np.exp(-np.clip(total + self.bias, -30, 30)))
 
 
