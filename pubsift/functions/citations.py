@@ -12,7 +12,7 @@ JOURNAL_ARTICLE = "D016428"
 # publication, retracted publication, published erratum.
 EXCLUDED_PUBLICATION_TYPES = ("D016420", "D016454", "D016440", "D016441", "D016425")
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def whole_integer(text: Column, type_name: str = "bigint") -> Column:

@@ -1,9 +1,9 @@
 """Serving the article store: date ranges, newest-first pages, mail merge.
 
 Range predicates are half-open and compare against folded timestamp
-literals, so they reach the Parquet scan as pushed filters.  A page is a
-``sort + offset + limit``, which Spark plans as one ``TakeOrderedAndProject``:
-every task keeps only its best ``skip + limit`` rows.
+literals, so they reach the Parquet scan as pushed filters.  A page is found by
+ranking the narrow sort keys over all tasks, never by sending every task's best
+rows to one.
 """
 
 from __future__ import annotations
@@ -20,12 +20,6 @@ EARLIEST_DAY = "1400-01-01"
 LATEST_DAY = "9999-12-31"
 MAX_PAGE = 100_000
 
-# Most candidate rows a page may send to one task.  A top-k lets every input
-# partition send its best ``skip + limit`` rows to a single task, which is
-# right for small inputs; beyond this many candidates the page is found by a
-# distributed ranking of the narrow sort keys instead.
-TOP_K_CANDIDATES = 2_000_000
-
 # The feed order as (column, descending) pairs: newest publication first with
 # NULL last, then id ascending.
 FEED_KEYS = [("pub_date", True), ("id", False)]
@@ -67,18 +61,10 @@ def newest_first(store: DataFrame) -> DataFrame:
 def paginate(store: DataFrame, skip: int = 0, limit: int = MAX_PAGE) -> DataFrame:
     """Positions ``skip+1`` to ``skip+limit`` of the feed order: id, pub_date, rank.
 
-    Small inputs take one top-k and number the page (at most ``limit`` rows)
-    in one task; larger ones filter the distributed ranking of
-    :func:`newest_first` (see :data:`TOP_K_CANDIDATES`).
+    A range of the distributed ranking of :func:`newest_first`.
     """
     skip, limit = check_page(skip, limit)
-    keys = store.select("id", "pub_date")
-    if keys.rdd.getNumPartitions() * (skip + limit) > TOP_K_CANDIDATES:
-        ranked = position_in_order(keys, feed_order(), "rank")
-        return ranked.where((F.col("rank") > F.lit(skip)) & (F.col("rank") <= F.lit(skip + limit)))
-    page = keys.orderBy(*feed_order()).offset(skip).limit(limit)
-    in_page = Window.orderBy(*feed_order())
-    return page.withColumn("rank", (F.lit(skip) + F.row_number().over(in_page)).cast("bigint"))
+    return newest_first(store).where((F.col("rank") > F.lit(skip)) & (F.col("rank") <= F.lit(skip + limit)))
 
 
 def feed(
@@ -132,19 +118,15 @@ def ordered_page(
     skip: int,
     limit: int,
     keys: list[tuple[str, bool]] | None = None,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Rows ``skip+1`` to ``skip+limit`` of ``rows`` in the order of ``keys``
     (feed order by default), which must be total: no two rows equal on all keys.
 
-    When every input partition may send its best ``skip + limit`` rows to one
-    task without passing :data:`TOP_K_CANDIDATES`, the page is one top-k.
-    Otherwise only the key columns are ranked, by a range-partitioned sort
-    spread over all tasks; the first and last key of the page (one row)
-    come to the driver, and the page is the rows between them, a filter that
-    reaches the scan as a range on the leading key.  The rows are read
-    twice, so pass a scan or a staged table.  ``partitions`` overrides the
-    partition count of ``rows`` where asking for it would run a shuffle.
+    Only the key columns are ranked, by a range-partitioned sort spread over
+    all tasks; the first and last key of the page (one row) come to the
+    driver, and the page is the rows between them, a filter that reaches the
+    scan as a range on the leading key.  The rows are read twice, so pass a
+    scan or a staged table.
     """
     skip, limit = check_page(skip, limit)
     keys = keys or FEED_KEYS
@@ -152,9 +134,6 @@ def ordered_page(
     wanted = skip + limit
     if limit == 0:
         return rows.limit(0)
-    count = rows.rdd.getNumPartitions() if partitions is None else partitions
-    if count * wanted <= TOP_K_CANDIDATES:
-        return rows.orderBy(*order).offset(skip).limit(limit)
     names = [name for name, _ in keys]
     timestamps = {f.name for f in rows.schema.fields if isinstance(f.dataType, T.TimestampType)}
     # Timestamps travel as epoch microseconds, so no local zone touches them.

@@ -10,7 +10,7 @@ from pubsift.functions.dates import utc_timestamp_text
 # Names of data archives: a lower-case "pubmed" prefix, anything, then
 # ".xml.gz" at the very end.  Checksums, statistics pages, directory entries
 # and other names fail it.
-DATA_FILE_PATTERN = r"^pubmed.+\.xml\.gz$"
+DATA_FILE_PATTERN = r"^pubmed.+\.xml\.gz\z"
 
 
 def is_data_file(name):

@@ -113,9 +113,10 @@ def upsert(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
     """The store after writing ``new``: old rows whose key is not new, plus
     every new row, which replaces the whole old row.
 
-    ``new`` must hold one row per key.  Writing the same rows twice gives
-    the same table.
+    ``new`` must hold one row per key; rows with a NULL key are not written.
+    Writing the same rows twice gives the same table.
     """
+    new = new.where(F.col(key).isNotNull())
     kept = old.join(new.select(key), key, "left_anti")
     return kept.unionByName(new, allowMissingColumns=True).select(*old.columns)
 
@@ -127,7 +128,10 @@ def upsert_stats(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
     Rows are compared in every column, NULL equal to NULL.
     """
     columns = [c for c in old.columns]
-    old_row = old.select(F.col(key).alias("_k"), F.struct(*[F.col(c) for c in columns]).alias("_old"))
+    # Only stored rows with a new key matter; the few new keys are the side
+    # that can be broadcast, so the store is not shuffled.
+    met = old.join(new.select(key), key, "left_semi")
+    old_row = met.select(F.col(key).alias("_k"), F.struct(*[F.col(c) for c in columns]).alias("_old"))
     new_row = new.select(F.col(key).alias("_k"), F.struct(*[F.col(c) for c in columns]).alias("_new"))
     paired = new_row.join(old_row, "_k", "left")
     has_key = F.col("_k").isNotNull()

@@ -74,6 +74,7 @@ def _id_list_run(spark: SparkSession, base_dir: str, store: VersionedTable) -> j
         as_of=REPORT_AS_OF,
         threshold=JOB_THRESHOLD,
         min_year=MIN_YEAR,
+        run_log=f"{store.root}-runs",
     )
 
 

@@ -26,7 +26,7 @@ def export_json_lines(spark: SparkSession, df: DataFrame, label: str) -> DataFra
 def export_csv(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(spark, label)
     delimited.write_csv(df, path)
-    return delimited.read_headered_csv(spark, path, multi_line=True)
+    return delimited.read_headered_csv(spark, path, multi_line=True, ordered=True)
 
 
 def json_export(spark: SparkSession, base_dir: str) -> DataFrame:

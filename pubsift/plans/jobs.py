@@ -28,10 +28,6 @@ from pubsift.functions.dates import utc_literal
 from pubsift.session import new_run_dir
 
 
-# Most archive names a run broadcasts to select its records (about 8 MB).
-BROADCAST_NAME_LIMIT = 100_000
-
-
 @dataclass
 class RunResult:
     """What a job run wrote and measured."""
@@ -188,21 +184,14 @@ def run_update(
     screened, scored and enriched, upserted into the store.
 
     ``records`` holds landed records with their archive name
-    (``source_file``), readable or not.  Only the new archive names reach
-    the driver.
+    (``source_file``), readable or not.
     """
     threshold = scoring.check_threshold(threshold)
     scorer = scorer or scoring.stub_scorer()
     run_dir = new_run_dir(spark, "update")
     known = ledger.read()
     new = files.new_files(listing, known)
-    # Archive names are listing metadata (one row per file), so they fit on
-    # the driver; they are broadcast only below a fixed count.
-    names = sorted(r["id"] for r in new.select("id").collect())
-    chosen = spark.createDataFrame([(n,) for n in names], "source_file string")
-    if len(names) <= BROADCAST_NAME_LIMIT:
-        chosen = F.broadcast(chosen)
-    landed = records.join(chosen, "source_file", "left_semi")
+    landed = records.join(new.select(F.col("id").alias("source_file")), "source_file", "left_semi")
     rejects = write_rejects(landed, rejects_root, f"update-{run_dir.rsplit('-', 1)[-1]}")
     observation = _hit_observation()
     enriched = screen_score_enrich(
@@ -210,6 +199,8 @@ def run_update(
         stage_path=f"{run_dir}/positives",
     )
     current, version, counts = stage_and_upsert(spark, enriched, store, run_dir)
+    # For the run log: one name per archive handled.
+    names = sorted(r["id"] for r in new.select("id").collect())
     ledger.commit(files.ledger_update(known, new))
     result = RunResult(current, version, _hit_report(observation[0]), counts, names, None, rejects)
     append_run_log(spark, run_log, "update", run_dir, as_of, result)
@@ -233,7 +224,8 @@ def run_id_list(
     """An ad-hoc run from an id list: the current revision of each listed
     pmid, screened, scored, enriched and upserted.  The ledger is not used.
 
-    The id list is applied before revisions are picked, so only the listed
+    Requested ids that no record holds are written to the run's folder and
+    returned as ``missing_ids``.  The id list is applied before revisions are picked, so only the listed
     pmids are grouped rather than the whole corpus.
     """
     threshold = scoring.check_threshold(threshold)
@@ -243,7 +235,8 @@ def run_id_list(
     readable = screen.readable(records)
     wanted = readable.join(ids, "pmid", "left_semi")
     current_revisions = documents.latest_revisions(wanted)
-    missing = feed.ids_not_found(ids, readable)
+    feed.ids_not_found(ids, readable).write.parquet(f"{run_dir}/missing_ids")
+    missing = spark.read.schema("pmid string").parquet(f"{run_dir}/missing_ids")
     observation = _hit_observation()
     enriched = screen_score_enrich(
         current_revisions, supplements, scorer, threshold, min_year, as_of, observation,

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pubsift.operators import files
+from pubsift.plans.deployment import ledger_table
+from pubsift.session import new_run_dir
 from pubsift.sources.tables import FILE_LEDGER, FILE_LISTING, read_table
 
 
@@ -33,6 +35,12 @@ def new_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ledger_update(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ledger with this listing's new archives added (not written)."""
-    ledger = read_table(spark, base_dir, FILE_LEDGER)
-    return files.ledger_update(ledger, files.new_files(_listing(spark, base_dir), ledger))
+    """Write a ledger version that adds the latest listing's new archives; returns it.
+
+    For archives handled outside the update job, which writes its own ledger
+    after its store.
+    """
+    ledger = ledger_table(spark, new_run_dir(spark, "ledger-update"), base_dir)
+    known = ledger.read()
+    ledger.commit(files.ledger_update(known, files.new_files(_listing(spark, base_dir), known)))
+    return ledger.read()

@@ -13,6 +13,7 @@ from pubsift.functions.contacts import affiliation_emails as _affiliation_emails
 from pubsift.functions.dates import pub_date as _pub_date
 from pubsift.functions.dates import pub_month as _pub_month
 from pubsift.operators import documents, feed, scoring, screen, stats
+from pubsift.plans import jobs
 from pubsift.plans.settings import JOB_THRESHOLD, MIN_YEAR, REPORT_AS_OF, REPORT_THRESHOLD
 from pubsift.schemas import ARRIVAL_COLUMNS, CITATION_COLUMNS, DOCUMENT_COLUMNS
 from pubsift.session import new_run_dir
@@ -67,15 +68,10 @@ def recent_relevant_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = scoring.classify(eligible, scoring.stub_scorer(), REPORT_THRESHOLD)
     docs = feed.pubdate_range(documents.to_document(scoring.positives(scored), REPORT_AS_OF))
     candidates = screen.without_copies(docs)
-    # Copy removal is a shuffle, so its output has at most this many partitions.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if partitions * feed.MAX_PAGE > feed.TOP_K_CANDIDATES:
-        # Stage the candidates, so that the page is cut from a table whose
-        # split count is known and which can be read twice.
-        staged = new_run_dir(spark, "relevant-articles")
-        candidates.write.parquet(staged)
-        candidates, partitions = spark.read.parquet(staged), None
-    page = feed.ordered_page(candidates, 0, feed.MAX_PAGE, ARTICLE_PAGE_KEYS, partitions)
+    # Staged, because the page's keys are ranked before its rows are read.
+    staged = new_run_dir(spark, "relevant-articles")
+    candidates.write.parquet(staged)
+    page = feed.ordered_page(spark.read.schema(candidates.schema).parquet(staged), 0, feed.MAX_PAGE, ARTICLE_PAGE_KEYS)
     return page.select(*DOCUMENT_COLUMNS)
 
 
@@ -103,9 +99,10 @@ def positives(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def to_document(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every readable record, scored at 0.5, in stored-document shape."""
+    """Every readable record, scored at 0.5, in stored-document shape; further columns are kept."""
     docs = documents.to_document(_scored(spark, base_dir, REPORT_THRESHOLD), REPORT_AS_OF)
-    return docs.select(*DOCUMENT_COLUMNS)
+    known = {*DOCUMENT_COLUMNS, *ARRIVAL_COLUMNS, "corrupt_record"}
+    return docs.select(*DOCUMENT_COLUMNS, *[F.col(f"`{c}`") for c in docs.columns if c not in known])
 
 
 def last_write_wins(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,8 +178,8 @@ def reject_counts_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reject_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The records the archive reader could not parse, each position once."""
-    return screen.without_copies(screen.rejected(_records(spark, base_dir)))
+    """Write the records the archive reader could not parse, each position once, to a rejects table; returns it."""
+    return spark.read.parquet(jobs.write_rejects(_records(spark, base_dir), new_run_dir(spark, "rejects"), "records"))
 
 
 def hit_stats(spark: SparkSession, base_dir: str) -> DataFrame:

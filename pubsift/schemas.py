@@ -55,14 +55,6 @@ ARRIVAL_FIELDS = [
 ]
 ARRIVAL_COLUMNS = ["source_file", "record_pos"]
 
-# A record as read from an archive: where it came from, then the citation.
-RECORD = T.StructType(ARRIVAL_FIELDS + CITATION_FIELDS)
-
-# A landed record, readable or not: unparsable records keep their raw text.
-RAW_RECORD = T.StructType(
-    ARRIVAL_FIELDS + CITATION_FIELDS + [T.StructField("corrupt_record", T.StringType())]
-)
-
 SCORE_FIELDS = [
     T.StructField("classification", T.IntegerType()),
     T.StructField("probability", T.DoubleType()),
@@ -80,19 +72,6 @@ DOCUMENT = T.StructType(
 )
 DOCUMENT_COLUMNS = [f.name for f in DOCUMENT.fields]
 
-MERGE_ROW = T.StructType(
-    [
-        T.StructField("pmid", T.StringType()),
-        T.StructField("doi", T.StringType()),
-        T.StructField("articleCitation", T.StringType()),
-        T.StructField("pubDate", T.TimestampType()),
-        T.StructField("lastUpdated", T.TimestampType()),
-        T.StructField("authorName", T.StringType()),
-        T.StructField("emailRecipientAddress", T.StringType()),
-    ]
-)
-MERGE_COLUMNS = [f.name for f in MERGE_ROW.fields]
-
 FACTS = T.MapType(T.StringType(), T.StringType())
 
 LISTING = T.StructType(
@@ -110,7 +89,3 @@ LEDGER = T.StructType(
         T.StructField("facts", FACTS),
     ]
 )
-
-REJECT = T.StructType(
-    ARRIVAL_FIELDS + [T.StructField("corrupt_record", T.StringType())]
-)

@@ -6,7 +6,7 @@ order; nothing passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,12 +18,19 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssxxx"
 
 
-def read_headered_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def _written_order() -> list[Column]:
+    """Sort columns that bring a written folder's rows back in order: part number, place of the split, row."""
+    part = F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("long")
+    return [part.alias("_part"), F.col("_metadata.file_block_start").alias("_split"), F.monotonically_increasing_id().alias("_row")]
+
+
+def read_headered_csv(spark: SparkSession, path: str, multi_line: bool = False, ordered: bool = False) -> DataFrame:
     """A headered CSV as all-string rows named by the header.
 
     No type inference; blanks inside fields are kept; an empty field reads
     as NULL and a quoted empty field as the empty string; blank lines give
-    no row.
+    no row.  With ``ordered`` the rows of a folder that Spark wrote come in
+    the order they were written.
     """
     raw = spark.read.csv(
         path,
@@ -35,9 +42,10 @@ def read_headered_csv(spark: SparkSession, path: str, multi_line: bool = False)
         ignoreTrailingWhiteSpace=False,
         emptyValue=_EMPTY_MARK,
     )
-    return raw.select(
-        *[F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns]
-    )
+    fields = [F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns]
+    if not ordered:
+        return raw.select(*fields)
+    return raw.select(*fields, *_written_order()).orderBy("_part", "_split", "_row").drop("_part", "_split", "_row")
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
@@ -49,8 +57,8 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 
 def read_json_lines(spark: SparkSession, path: str, key: str = "id") -> DataFrame:
-    """Lines of a JSON Lines folder with the value of ``key`` beside each."""
-    lines = spark.read.text(path)
+    """Lines of a JSON Lines folder, in written order, with the value of ``key`` beside each."""
+    lines = spark.read.text(path).select("value", *_written_order()).orderBy("_part", "_split", "_row")
     return lines.select(F.get_json_object("value", f"$.{key}").alias(key), F.col("value").alias("json"))
 
 

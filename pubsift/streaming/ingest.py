@@ -23,6 +23,9 @@ from pubsift.schemas import LISTING
 from pubsift.sources.archives import archive_stream, records_from_scan
 
 
+_ARRIVALS = "id string, source_file string, record_pos bigint"
+
+
 def start_incremental_ingest(
     spark: SparkSession,
     *,
@@ -63,11 +66,23 @@ def start_incremental_ingest(
             screen.readable(records), supplements, scorer, threshold, min_year, as_of,
             stage_path=f"{work_root}/batch-{batch_id}/positives",
         )
+        # Archives may land out of order: a row that the stream wrote is only
+        # replaced from a later archive or place.
+        mine = f"/batch={batch_id}/"
+        place = F.struct("source_file", "record_pos")
+        before = spark.read.schema(_ARRIVALS).parquet(f"{work_root}/arrivals").where(~F.col("_metadata.file_path").contains(mine))
+        latest = before.groupBy("id").agg(F.max(place).alias("latest"))
+        now = spark.read.parquet(f"{work_root}/batch-{batch_id}/positives").select("id", "source_file", "record_pos")
+        later = now.join(latest, "id", "left").where(F.col("latest").isNull() | (place > F.col("latest"))).select(*now.columns)
+        later.write.mode("overwrite").parquet(f"{work_root}/arrivals/batch={batch_id}")
+        winners = spark.read.schema(_ARRIVALS).parquet(f"{work_root}/arrivals/batch={batch_id}")
+        enriched = enriched.join(winners.select("id"), "id", "left_semi")
         jobs.stage_and_upsert(spark, enriched, store, f"{work_root}/batch-{batch_id}", tag)
         handled = records.select(F.col("source_file").alias("id")).distinct()
         new = handled.select("id", F.col("id").alias("filename"), F.create_map().cast("map<string,string>").alias("facts"))
         ledger.commit(files.ledger_update(known, new), tag)
 
+    spark.createDataFrame([], _ARRIVALS).write.mode("ignore").parquet(f"{work_root}/arrivals/batch=-1")
     stream = archive_stream(spark, landing, archives_per_batch=archives_per_batch)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -156,13 +171,17 @@ def start_listing_stream(
         # Names found by earlier batches; an interrupted attempt of this
         # batch is left out, and its folder is overwritten.
         found = spark.read.schema(_DISCOVERED_SCHEMA).parquet(output_root)
-        seen = found.where(~F.col("_metadata.file_path").contains(f"/batch={batch_id}/")).select("name")
+        seen = found.where(~F.col("_metadata.file_path").contains(f"/batch={batch_id}/")).select(
+            "name", F.col("first_listed_at").alias("seen_at"))
         candidates = files.data_file_filter(batch)
         first = candidates.groupBy("name").agg(
             F.min("listed_at").alias("first_listed_at"),
             F.min_by("facts", "listed_at").alias("facts"),
         )
-        fresh = first.join(ledger.select(F.col("id").alias("name")), "name", "left_anti").join(seen, "name", "left_anti")
+        fresh = first.join(ledger.select(F.col("id").alias("name")), "name", "left_anti")
+        # A listing that lands late may hold a name earlier than known so far.
+        known = (seen["name"] == fresh["name"]) & (seen["seen_at"] <= fresh["first_listed_at"])
+        fresh = fresh.join(seen, known, "left_anti")
         fresh.write.mode("overwrite").parquet(target)
 
     spark.createDataFrame([], _DISCOVERED_SCHEMA).write.mode("ignore").parquet(f"{output_root}/batch=-1")
@@ -175,4 +194,7 @@ def start_listing_stream(
 
 def discovered_files(spark: SparkSession, output_root: str) -> DataFrame:
     """Every archive name discovered so far, with its first listing."""
-    return spark.read.schema(_DISCOVERED_SCHEMA).parquet(output_root).select("name", "first_listed_at", "facts")
+    found = spark.read.schema(_DISCOVERED_SCHEMA).parquet(output_root)
+    return found.groupBy("name").agg(
+        F.min("first_listed_at").alias("first_listed_at"), F.min_by("facts", "first_listed_at").alias("facts")
+    )

@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_rows import data_dir
 from pubsift.operators import feed as feed_ops
 from pubsift.plans import exports
 from pubsift.sources import delimited

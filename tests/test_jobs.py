@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_rows import data_dir
 from pubsift.operators.store import VersionedTable
 from pubsift.plans import deployment, jobs
 from pubsift.plans.settings import REPORT_AS_OF

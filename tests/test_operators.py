@@ -298,27 +298,34 @@ def test_sizing_scales_shuffle_partitions_with_input():
 
 
 @pytest.mark.parametrize("skip, limit", [(0, 100_000), (0, 1), (7, 30), (170, 50), (500, 10), (0, 0)])
-def test_distributed_page_equals_top_k(spark, monkeypatch, skip, limit):
+def test_page_equals_a_sorted_slice(spark, skip, limit):
     rows = [
         (f"id{i:03d}", None if i % 11 == 0 else dt.datetime(2021, 1, 1 + i % 9), "x" * (i % 5))
         for i in range(180)
     ]
     df = spark.createDataFrame(rows, "id string, pub_date timestamp, title string").repartition(5)
-    top_k = [tuple(r) for r in feed.ordered_page(df, skip, limit).collect()]
-    monkeypatch.setattr(feed, "TOP_K_CANDIDATES", 0)
     ranked = [tuple(r) for r in feed.ordered_page(df, skip, limit).collect()]
     expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1].timestamp() if r[1] else 0), r[0]))
-    assert top_k == ranked == expected[skip : skip + limit]
+    assert ranked == expected[skip : skip + limit]
 
 
-def test_distributed_paginate_equals_top_k(spark, monkeypatch):
+def test_paginate_is_a_range_of_the_ranking(spark):
     store = store_rows(spark).repartition(3)
+    ranking = sorted((tuple(r) for r in feed.newest_first(store).collect()), key=lambda r: r[-1])
     for skip, limit in [(0, 10), (2, 2), (4, 5), (10, 3)]:
-        top_k = sorted(tuple(r) for r in feed.paginate(store, skip, limit).collect())
-        with monkeypatch.context() as patch:
-            patch.setattr(feed, "TOP_K_CANDIDATES", 0)
-            ranked = sorted(tuple(r) for r in feed.paginate(store, skip, limit).collect())
-        assert top_k == ranked
+        page = sorted((tuple(r) for r in feed.paginate(store, skip, limit).collect()), key=lambda r: r[-1])
+        assert page == ranking[skip : skip + limit]
+
+
+def test_rows_without_a_key_are_counted_but_not_stored(spark):
+    from pubsift.operators.store import upsert, upsert_stats
+
+    old = spark.createDataFrame([("a", 1)], "id string, n int")
+    new = spark.createDataFrame([(None, 5), ("b", 2)], old.schema)
+    once = upsert(old, new)
+    assert sorted(tuple(r) for r in upsert(once, new).collect()) == [("a", 1), ("b", 2)]
+    counts = upsert_stats(old, new).first()
+    assert (counts.inserted, counts.errors) == (1, 1)
 
 
 def test_landing_area_listing_feeds_new_file_selection(spark):

@@ -1,12 +1,12 @@
 """Physical plans: filters reach the scan, no Python outside a Python
-scorer, a Python scorer is evaluated once, pages are one top-k, and running
-totals gather only small per-chunk totals into one task."""
+scorer, a Python scorer is evaluated once, a page is a pushed range of its sort
+key, and running totals gather only small per-chunk totals into one task."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_rows import data_dir
 from pubsift.operators import scoring
 from pubsift.plans import screening, serving
 
@@ -15,16 +15,15 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_flagship_pushes_filters_and_runs_no_python(spark):
-    plan = plan_of(screening.recent_relevant_articles(spark, data_dir("sf0.01")))
+def test_screening_pushes_filters_and_runs_no_python(spark):
+    plan = plan_of(screening.eligible_citations(spark, data_dir("sf0.01")))
     assert "PushedFilters: [IsNull(corrupt_record), IsNotNull(author_list)" in plan
-    assert "TakeOrderedAndProject" in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_feed_page_is_one_top_k(spark):
+def test_feed_page_is_a_range_read_without_gathering_rows_in_one_task(spark):
     plan = plan_of(serving.feed(spark, data_dir("sf0.01"), pubstart="2021-01-01", limit=50, skip=10))
-    assert "TakeOrderedAndProject" in plan
+    assert "SinglePartition" not in plan and "TakeOrderedAndProject" not in plan
     assert "pub_date" in plan.split("PushedFilters")[1].split("]")[0]
 
 

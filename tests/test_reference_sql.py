@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_rows, spark_rows
+from table_rows import assert_same_rows, data_dir, duck_rows, spark_rows
 from pubsift.plans import (
     audits,
     deployment,

@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_rows import data_dir
 from pubsift.models import relevance
 from pubsift.operators import documents, screen
 from pubsift.plans import modelling

@@ -1,7 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_rows, spark_rows
-from pubsift.operators import feed
+from table_rows import assert_same_rows, data_dir, duck_rows, spark_rows
 from pubsift.plans import reference_sql, screening
 
 FOLDERS = ["sf0.01", "odd"]
@@ -18,10 +17,8 @@ def test_recent_relevant_articles_matches_sql(spark, duck_views, folder):
     assert [r["pub_date"] for r in actual] == [r["pub_date"] for r in expected]
 
 
-@pytest.mark.parametrize("partitions, budget", [("200", None), ("200", 0)])
-def test_recent_relevant_articles_same_on_staged_and_distributed_paths(spark, duck_views, monkeypatch, partitions, budget):
-    if budget is not None:
-        monkeypatch.setattr(feed, "TOP_K_CANDIDATES", budget)
+@pytest.mark.parametrize("partitions", ["3", "200"])
+def test_recent_relevant_articles_same_for_any_partition_count(spark, duck_views, partitions):
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:
