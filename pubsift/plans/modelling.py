@@ -11,7 +11,15 @@ from pubsift.operators import documents, scoring, screen
 from pubsift.plans.settings import MIN_YEAR
 from pubsift.schemas import ARRIVAL_COLUMNS
 from pubsift.session import new_run_dir
-from pubsift.sources.tables import CITATION_RECORDS, RELEVANCE_LABELS, read_table
+from pubsift.sources.tables import CITATION_RECORDS, RELEVANCE_LABELS, read_table, staged
+
+
+def _examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labelled records as a small table: fitting reads them many times."""
+    found = relevance.labelled_examples(
+        read_table(spark, base_dir, RELEVANCE_LABELS), read_table(spark, base_dir, CITATION_RECORDS)
+    )
+    return staged(found, new_run_dir(spark, "examples"))
 
 
 def train_relevance_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,9 +29,7 @@ def train_relevance_model(spark: SparkSession, base_dir: str) -> DataFrame:
     classification at 0.5.  The fitted model is saved below the checkpoint
     root.
     """
-    examples = relevance.labelled_examples(
-        read_table(spark, base_dir, RELEVANCE_LABELS), read_table(spark, base_dir, CITATION_RECORDS)
-    )
+    examples = _examples(spark, base_dir)
     model = relevance.fit_relevance_model(
         examples.where(~relevance.is_held_out()), new_run_dir(spark, "relevance-model")
     )
@@ -35,7 +41,7 @@ def train_relevance_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_scored_citations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every eligible current record scored by a model fitted on all usable labels."""
     records = read_table(spark, base_dir, CITATION_RECORDS)
-    examples = relevance.labelled_examples(read_table(spark, base_dir, RELEVANCE_LABELS), records)
+    examples = _examples(spark, base_dir)
     model = relevance.fit_relevance_model(examples, new_run_dir(spark, "relevance-model"))
     # Eligibility is a function of the row, so it is computed before the
     # revision pick and only a flag travels with the text: the current

@@ -17,7 +17,7 @@ from pubsift.plans import jobs
 from pubsift.plans.settings import JOB_THRESHOLD, MIN_YEAR, REPORT_AS_OF, REPORT_THRESHOLD
 from pubsift.schemas import ARRIVAL_COLUMNS, CITATION_COLUMNS, DOCUMENT_COLUMNS
 from pubsift.session import new_run_dir
-from pubsift.sources.tables import CITATION_RECORDS, read_table
+from pubsift.sources.tables import CITATION_RECORDS, read_table, staged
 
 
 # Feed order, then arrival: revisions of one pmid share an id, and the
@@ -69,9 +69,8 @@ def recent_relevant_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = feed.pubdate_range(documents.to_document(scoring.positives(scored), REPORT_AS_OF))
     candidates = screen.without_copies(docs)
     # Staged, because the page's keys are ranked before its rows are read.
-    staged = new_run_dir(spark, "relevant-articles")
-    candidates.write.parquet(staged)
-    page = feed.ordered_page(spark.read.schema(candidates.schema).parquet(staged), 0, feed.MAX_PAGE, ARTICLE_PAGE_KEYS)
+    candidates = staged(candidates, new_run_dir(spark, "relevant-articles"))
+    page = feed.ordered_page(candidates, 0, feed.MAX_PAGE, ARTICLE_PAGE_KEYS)
     return page.select(*DOCUMENT_COLUMNS)
 
 
@@ -194,11 +193,13 @@ def hit_stats_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def running_hit_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running hit statistics at each hit, in arrival order, threshold 0.99."""
-    return stats.running_hit_stats(scored_eligible(spark, base_dir, JOB_THRESHOLD))
+    # Chunk totals and running sums both read the narrow scored rows.
+    scored = scored_eligible(spark, base_dir, JOB_THRESHOLD)
+    return stats.running_hit_stats(staged(scored, new_run_dir(spark, "scored")))
 
 
 def fixed_batches(spark: SparkSession, base_dir: str, size: int = 1000) -> DataFrame:
     """Readable records cut into work lists of ``size`` pmids in arrival order."""
     stats.check_batch_size(size)
     records = screen.without_copies(_readable(spark, base_dir).select(*ARRIVAL_COLUMNS, "pmid"))
-    return stats.fixed_batches(records, size)
+    return stats.fixed_batches(staged(records, new_run_dir(spark, "arrivals")), size)

@@ -20,3 +20,13 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a shared folder and read it back.
+
+    What is used several times is computed once, and a lost executor costs a
+    read of the files, not a new computation.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
