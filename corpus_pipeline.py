@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pubsift.llm import corpus, decontaminate, langid, secrets, simhash
 from pubsift.llm.bpe import BPECodec
-from pubsift.llm.tables import staged
 from pubsift.session import new_run_dir
+from pubsift.sources.tables import staged
 
 
 def row_key() -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pubsift.llm.tables import staged
+from pubsift.sources.tables import staged
+
 
 
 def connected_components(links: DataFrame, folder: str) -> DataFrame:

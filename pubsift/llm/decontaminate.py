@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pubsift.llm.tables import staged
 from pubsift.llm.textbatch import TextBatch, mix
+from pubsift.sources.tables import staged
 
 WINDOW = 5
 # A window must keep this many plain words, else it would fit nearly any text.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from pubsift.llm.components import connected_components
-from pubsift.llm.tables import staged
+from pubsift.sources.tables import staged
 
 BITS = 64
 # Fingerprints in one tree at most; larger shards are cut into blocks that
