@@ -199,7 +199,7 @@ def count_ngrams(docs: DataFrame, folder: str, order: int = 2, text: str = "text
 
     counted = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).mapInArrow(first_counts, PACKED)
     for k in range(order, 0, -1):
-        counted = counted.repartition(parts, "part").mapInArrow(level(k), PACKED)
+        counted = counted.repartitionById(parts, F.col("part")).mapInArrow(level(k), PACKED)
     counted.agg(F.count("*")).collect()
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

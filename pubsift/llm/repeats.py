@@ -148,7 +148,7 @@ def _keep_repeated(packed: DataFrame, home: str, parts: int) -> None:
             save(f"{home}/{kind}/{part}", hashes[first][total > 1], total[total > 1][:, None])
             yield pa.RecordBatch.from_pydict({"n": [int((total > 1).sum())]})
 
-    packed.repartition(parts, "part", "kind").mapInArrow(merge, "n long").agg(F.sum("n")).collect()
+    packed.repartitionById(parts, F.col("part")).mapInArrow(merge, "n long").agg(F.sum("n")).collect()
 
 
 def remove_repeats(docs: DataFrame, folder: str, length: int = 200, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
