@@ -69,7 +69,8 @@ class Parse:
         new = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
         self.first = windows[new]
         self.last = windows[np.append(new[1:], len(windows)) - 1]
-        self.trigger = hashes[chosen[new]]
+        # Triggers are the lowest hashes around, so they are spread over the ranges again.
+        self.trigger = mix(hashes[chosen[new]] + np.uint64(TRIGGER))
         self.phrase = self.hashes(self.first, self.last + length)
         return self
 
