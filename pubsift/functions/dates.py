@@ -52,6 +52,17 @@ def utc_year(ts: Column) -> Column:
     return F.year(F.date_from_unix_date(days))
 
 
+# 1970-01-04, the first Sunday after the epoch.
+_FIRST_SUNDAY = 3 * _MICROS_PER_DAY
+
+
+def week_start(ts: Column) -> Column:
+    """Sunday 00:00 UTC of the week that holds ``ts``, whatever the session zone."""
+    micros = F.unix_micros(ts)
+    into_week = F.pmod(micros - F.lit(_FIRST_SUNDAY), F.lit(7 * _MICROS_PER_DAY))
+    return F.timestamp_micros(micros - into_week)
+
+
 def utc_timestamp_text(text: Column, pattern: str) -> Column:
     """Parse zone-less timestamp text as UTC, whatever the session zone; NULL if unreadable."""
     return F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit(pattern + "Z"))

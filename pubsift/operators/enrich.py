@@ -8,10 +8,13 @@ and have author emails merged by exact name; nothing else changes.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pubsift.functions.contacts import merge_author_emails
+from pubsift.functions.contacts import contact_address, merge_author_emails
+from pubsift.functions.dates import utc_literal
 from pubsift.operators.documents import latest_by
 
 _EMPTY_CORRESPONDENCE = "array<struct<emails:array<string>,notes:string>>"
@@ -61,3 +64,17 @@ def author_email_merge(documents: DataFrame, supplements: DataFrame) -> DataFram
     asking = documents.where(F.col("pmc").isNotNull())
     joined = asking.join(_contacts(supplements), F.col("pmid") == F.col("_s_pmid"), "inner")
     return joined.select("id", merge_author_emails(F.col("author_list"), F.col("_s_authors")).alias("author_list"))
+
+
+def newly_reachable(store: DataFrame, supplements: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """Stored articles without a recipient address that the contact records now
+    give one: the enriched rows, stamped ``as_of``.
+
+    The contact records are first cut to the pmids that ask, so the latest
+    one is not picked for the whole contact table.
+    """
+    address = F.coalesce(contact_address(F.col("author_list"), F.col("correspondence")), F.lit(""))
+    asking = store.where((address == "") & F.col("pmc").isNotNull())
+    contacts = supplement_latest(supplements.join(asking.select("pmid"), "pmid", "left_semi"))
+    reached = supplement_join(asking, contacts).where(address != "")
+    return reached.withColumn("last_updated", utc_literal(as_of))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pubsift.functions.contacts import article_citation, contact_address, contact_name
-from pubsift.functions.dates import day_bound, utc_literal
+from pubsift.functions.dates import day_bound, utc_literal, week_start
 from pubsift.operators.ordering import position_in_order
 
 EARLIEST_DAY = "1400-01-01"
@@ -190,13 +190,13 @@ def _merge_columns() -> list[Column]:
     ]
 
 
-def _first_in_feed_order(addressed: DataFrame) -> DataFrame:
-    """Per address, the row that comes first in feed order.
+def _first_per_address(addressed: DataFrame, *before: Column) -> DataFrame:
+    """Per address, the row with the smallest ``before``, ties in feed order.
 
-    ``min_by`` on ``(-pub_date, id)`` is a partial aggregate, so one address
-    shared by many articles is reduced before the shuffle.
+    ``min_by`` on ``(before, -pub_date, id)`` is a partial aggregate, so one
+    address shared by many articles is reduced before the shuffle.
     """
-    key = F.struct(F.lit(0) - F.unix_micros(F.col("pub_date")), F.col("id"))
+    key = F.struct(*before, F.lit(0) - F.unix_micros(F.col("pub_date")), F.col("id"))
     others = [c for c in addressed.columns if c != "emailRecipientAddress"]
     best = addressed.groupBy("emailRecipientAddress").agg(F.min_by(F.struct(*others), key).alias("_row"))
     return best.select(*[F.col(f"_row.{c}").alias(c) for c in others], "emailRecipientAddress")
@@ -206,18 +206,33 @@ def first_per_recipient(store: DataFrame) -> DataFrame:
     """For each recipient address, the id of its first article in feed order."""
     dated = store.where(F.col("pub_date").isNotNull())
     addressed = with_contact(dated).where(F.col("emailRecipientAddress").isNotNull())
-    best = _first_in_feed_order(addressed.select("id", "pub_date", "emailRecipientAddress"))
+    best = _first_per_address(addressed.select("id", "pub_date", "emailRecipientAddress"))
     return best.select("emailRecipientAddress", "id")
 
 
+def _merge_candidates(store: DataFrame) -> DataFrame:
+    """Dated articles with a recipient address, cut to what a merge row needs."""
+    dated = store.where(F.col("pub_date").isNotNull())
+    cols = ["id", "pmid", "doi", "journal", "pub_date", "last_updated", "authorName", "emailRecipientAddress"]
+    return with_contact(dated).where(F.col("emailRecipientAddress").isNotNull()).select(*cols)
+
+
 def mail_merge(store: DataFrame) -> DataFrame:
     """Mail-merge rows over the whole store: one per recipient address, its
     newest article, in feed order."""
-    dated = store.where(F.col("pub_date").isNotNull())
-    addressed = with_contact(dated).where(F.col("emailRecipientAddress").isNotNull())
-    cols = ["id", "pmid", "doi", "journal", "pub_date", "last_updated", "authorName", "emailRecipientAddress"]
-    best = _first_in_feed_order(addressed.select(*cols))
-    return best.orderBy(*feed_order()).select(*_merge_columns())
+    return _first_per_address(_merge_candidates(store)).orderBy(*feed_order()).select(*_merge_columns())
+
+
+def outreach_rounds(store: DataFrame) -> DataFrame:
+    """The weekly mail merges of the store, in which each address is written to once.
+
+    An article belongs to the week of its ``last_updated``.  An address is
+    mailed in its earliest week, about the article of that week that comes
+    first in feed order.  Articles updated in later weeks therefore never
+    change a round that was already sent.
+    """
+    weekly = _merge_candidates(store).withColumn("round_start", week_start(F.col("last_updated")))
+    return _first_per_address(weekly, F.col("round_start")).select("round_start", *_merge_columns())
 
 
 def merge_page(page: DataFrame) -> DataFrame:

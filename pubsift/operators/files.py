@@ -68,3 +68,36 @@ def ledger_update(ledger: DataFrame, new: DataFrame) -> DataFrame:
     """The ledger after a run: every old row, plus the new archives."""
     known = ledger.select("id", "filename", "facts")
     return known.unionByName(new.join(known.select("id"), "id", "left_anti").select("id", "filename", "facts"))
+
+
+def archive_audit(listing: DataFrame, ledger: DataFrame, records: DataFrame) -> DataFrame:
+    """Every data archive that a listing, the ledger or the corpus names, reconciled.
+
+    ``listed`` (in the latest listing), ``handled`` (in the ledger), how many
+    of its records are ``readable`` and ``unreadable``, and ``size_changed``:
+    whether any listing gives another size than the ledger, NULL if one of
+    the two gives none.  Only archive positions are shuffled, no record text.
+    """
+    newest = listing.agg(F.max("listed_at").alias("listed_at")).withColumn("_latest", F.lit(True))
+    size = F.col("facts")["size"]
+    listed = (
+        data_file_filter(listing).join(F.broadcast(newest), "listed_at", "left").groupBy("name")
+        .agg(F.bool_or("_latest").alias("_latest"), F.min(size).alias("_least"), F.max(size).alias("_most"))
+    )
+    handled = ledger.select(F.col("id").alias("name"), size.alias("_known"), F.lit(True).alias("_handled"))
+    # A record landed twice has one position and counts once.
+    positions = records.select(
+        F.col("source_file").alias("name"), "record_pos", F.col("corrupt_record").isNull().alias("_readable")
+    )
+    read = positions.where(is_data_file(F.col("name"))).distinct().groupBy("name").agg(
+        F.count_if("_readable").alias("readable"), F.count_if(~F.col("_readable")).alias("unreadable")
+    )
+    every = listed.join(handled.where(is_data_file(F.col("name"))), "name", "full").join(read, "name", "full")
+    return every.select(
+        "name",
+        F.coalesce("_latest", F.lit(False)).alias("listed"),
+        F.coalesce("_handled", F.lit(False)).alias("handled"),
+        F.coalesce("readable", F.lit(0)).alias("readable"),
+        F.coalesce("unreadable", F.lit(0)).alias("unreadable"),
+        ((F.col("_least") != F.col("_known")) | (F.col("_most") != F.col("_known"))).alias("size_changed"),
+    )

@@ -50,6 +50,29 @@ def running_totals_in_arrival_order(
     return running.drop(*helper)
 
 
+def running_totals_in_order(df: DataFrame, order: list[Column], measures: list[str]) -> DataFrame:
+    """Turn each measure into its running sum in the given total order, and add
+    its sum over all rows as ``total_<measure>``.
+
+    The sort is range partitioned, so each sorted partition is summed by
+    itself; what comes before it is read from a table with one row per
+    partition.
+    """
+    checkpoint_root(df.sparkSession)
+    sorted_rows = df.sort(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    sums = sorted_rows.groupBy("_part").agg(*[F.sum(m).alias(f"_s_{m}") for m in measures])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = sums.select(
+        "_part",
+        *[F.coalesce(F.sum(f"_s_{m}").over(before), F.lit(0)).alias(f"_o_{m}") for m in measures],
+        *[F.sum(f"_s_{m}").over(everything).alias(f"total_{m}") for m in measures],
+    )
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {m: F.col(f"_o_{m}") + F.sum(m).over(inside) for m in measures}
+    return sorted_rows.join(F.broadcast(offsets), "_part").withColumns(running).drop("_part", *[f"_o_{m}" for m in measures])
+
+
 def position_in_order(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based position of each row in the given total order.
 

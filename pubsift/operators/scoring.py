@@ -21,6 +21,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pubsift.operators.ordering import running_totals_in_order
+
 
 class Scorer(Protocol):
     """Adds a ``probability`` double column to a DataFrame of records."""
@@ -119,3 +121,27 @@ def classify(records: DataFrame, scorer: Scorer, threshold: float) -> DataFrame:
 def positives(scored: DataFrame) -> DataFrame:
     """Scored rows classified as relevant."""
     return scored.where(F.col("classification") == F.lit(1))
+
+
+def threshold_choice(scored: DataFrame, labels: DataFrame) -> DataFrame:
+    """What each possible threshold selects, and how well that agrees with curators.
+
+    ``scored`` holds one row per ``pmid`` with its ``probability``; every
+    distinct probability is a threshold.  ``labels`` holds ``pmid`` and
+    ``relevant`` (1 or 0); a pmid with conflicting labels counts as unlabelled.
+    """
+    agreed = labels.groupBy("pmid").agg(F.min("relevant").alias("_label"), F.max("relevant").alias("_other"))
+    agreed = agreed.where(F.col("_label") == F.col("_other"))
+    judged = scored.select("pmid", F.col("probability").alias("threshold")).join(agreed, "pmid", "left")
+    steps = judged.groupBy("threshold").agg(
+        F.count("*").alias("selected"), F.count("_label").alias("labelled"), F.count_if(F.col("_label") == 1).alias("relevant")
+    )
+    sums = running_totals_in_order(steps, [F.col("threshold").desc()], ["selected", "labelled", "relevant"])
+    return sums.select(
+        "threshold",
+        "selected",
+        "labelled",
+        "relevant",
+        F.try_divide("relevant", "labelled").alias("precision"),
+        F.try_divide("relevant", "total_relevant").alias("recall"),
+    )

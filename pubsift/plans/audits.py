@@ -2,7 +2,8 @@
 
 They answer questions a curator asks between runs: which journals the hits
 come from, which stored articles a later revision has put in doubt, and
-which recipient addresses a mail merge would load most.
+which recipient addresses a mail merge would load most, what each threshold
+would select, and which addresses are one person's.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubsift.functions.citations import is_plain_journal_article, published_since
-from pubsift.operators import documents, screen, stats
+from pubsift.functions.citations import is_eligible, is_plain_journal_article, published_since
+from pubsift.operators import documents, people, scoring, screen, stats
 from pubsift.operators.feed import with_contact
 from pubsift.plans import screening
 from pubsift.plans.settings import JOB_THRESHOLD, MIN_YEAR
-from pubsift.sources.tables import ARTICLE_STORE, CITATION_RECORDS, read_table
+from pubsift.session import new_run_dir
+from pubsift.sources.tables import ARTICLE_STORE, CITATION_RECORDS, PMC_SUPPLEMENTS, RELEVANCE_LABELS, read_table
 
 # The publication type of a retracted publication.
 RETRACTED_PUBLICATION = "D016441"
@@ -79,3 +81,26 @@ def recipient_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return addressed.groupBy("emailRecipientAddress").agg(
         F.count(F.lit(1)).alias("articles"), F.max("pub_date").alias("newest_pub_date")
     )
+
+
+def threshold_choice(spark: SparkSession, base_dir: str, scorer: scoring.Scorer | None = None) -> DataFrame:
+    """What each possible threshold would select among the eligible current
+    records, with precision and recall against the curators' labels.
+
+    Only eligible records are scored, and before the revision pick, so that
+    numbers are shuffled and no abstracts; an ineligible current revision
+    still hides its eligible predecessors.
+    """
+    readable = screen.readable(read_table(spark, base_dir, CITATION_RECORDS)).where(F.col("pmid").isNotNull())
+    fit = F.coalesce(is_eligible(MIN_YEAR), F.lit(False))
+    narrow = ["source_file", "record_pos", "pmid", "probability"]
+    scored = (scorer or scoring.stub_scorer()).score(readable.where(fit)).select(*narrow, F.lit(True).alias("_eligible"))
+    others = readable.where(~fit).withColumn("probability", F.lit(None).cast("double"))
+    current = documents.latest_revisions(scored.union(others.select(*narrow, F.lit(False))))
+    return scoring.threshold_choice(current.where("_eligible"), read_table(spark, base_dir, RELEVANCE_LABELS))
+
+
+def same_person_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every author address in the corpus, the contact records and the store, with the person it belongs to."""
+    tables = [read_table(spark, base_dir, t).select("author_list") for t in (CITATION_RECORDS, PMC_SUPPLEMENTS, ARTICLE_STORE)]
+    return people.same_person_addresses(tables[0].union(tables[1]).union(tables[2]), new_run_dir(spark, "people"))

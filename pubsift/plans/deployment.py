@@ -17,7 +17,7 @@ from pubsift.operators.store import upsert as _upsert
 from pubsift.operators.store import upsert_stats as _upsert_stats
 from pubsift.operators import documents
 from pubsift.plans import jobs
-from pubsift.plans.settings import JOB_THRESHOLD, MIN_YEAR, REPORT_AS_OF, REPORT_THRESHOLD
+from pubsift.plans.settings import JOB_THRESHOLD, MIN_YEAR, REPORT_AS_OF, REPORT_THRESHOLD, WEEKLY_AS_OF
 from pubsift.schemas import DOCUMENT, DOCUMENT_COLUMNS, LEDGER
 from pubsift.session import new_run_dir
 from pubsift.sources.tables import (
@@ -104,6 +104,13 @@ def id_list_download_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.store
 
 
+def contact_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add late contact details to stored articles without a recipient address; returns the store."""
+    store = store_table(spark, new_run_dir(spark, "contact-backfill"), base_dir)
+    supplements = read_table(spark, base_dir, PMC_SUPPLEMENTS)
+    return jobs.run_contact_backfill(spark, supplements=supplements, store=store, as_of=WEEKLY_AS_OF)[0]
+
+
 def _relevant_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     records = screen.readable(read_table(spark, base_dir, CITATION_RECORDS))
     scored = scoring.classify(records, scoring.stub_scorer(), REPORT_THRESHOLD)

@@ -280,3 +280,18 @@ def run_download(
     result = RunResult(current, version, _hit_report(observation[0]), counts, [], None, rejects)
     append_run_log(spark, run_log, "download", run_dir, as_of, result)
     return result
+
+
+def run_contact_backfill(
+    spark: SparkSession, *, supplements: DataFrame, store: VersionedTable, as_of: _dt.datetime
+) -> tuple[DataFrame, dict]:
+    """Give stored articles that no mail merge can reach the contact details
+    that arrived since.
+
+    Returns the store after the run and the write counts.  Changed rows get
+    ``as_of`` as their last update, so the feed serves them again; all others
+    stay as they are, and a second run changes nothing.
+    """
+    reached = enrich.newly_reachable(store.read(), supplements, as_of)
+    current, _, counts = stage_and_upsert(spark, reached, store, new_run_dir(spark, "backfill"))
+    return current, counts

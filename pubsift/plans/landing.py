@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pubsift.operators import files
 from pubsift.plans.deployment import ledger_table
 from pubsift.session import new_run_dir
-from pubsift.sources.tables import FILE_LEDGER, FILE_LISTING, read_table
+from pubsift.sources.tables import CITATION_RECORDS, FILE_LEDGER, FILE_LISTING, read_table
 
 
 def _listing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,3 +44,9 @@ def ledger_update(spark: SparkSession, base_dir: str) -> DataFrame:
     known = ledger.read()
     ledger.commit(files.ledger_update(known, files.new_files(_listing(spark, base_dir), known)))
     return ledger.read()
+
+
+def archive_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archives in the listings, the ledger and the corpus, reconciled by name."""
+    ledger, records = read_table(spark, base_dir, FILE_LEDGER), read_table(spark, base_dir, CITATION_RECORDS)
+    return files.archive_audit(_listing(spark, base_dir), ledger, records)

@@ -71,6 +71,11 @@ def mail_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_ops.mail_merge(_store(spark, base_dir))
 
 
+def outreach_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who is mailed in which week, and about which article; one row per address."""
+    return feed_ops.outreach_rounds(_store(spark, base_dir))
+
+
 def first_per_recipient(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per recipient address, the first stored article in feed order."""
     return feed_ops.first_per_recipient(_store(spark, base_dir))

@@ -7,6 +7,9 @@ import datetime as _dt
 # Run time stamped on documents by the ready-made reports; jobs take their own.
 REPORT_AS_OF = _dt.datetime(2027, 1, 1, 0, 0, 0)
 
+# Run time of the weekly jobs: a Sunday.
+WEEKLY_AS_OF = _dt.datetime(2027, 1, 3, 0, 0, 0)
+
 # Minimum publication year of the screening chain.
 MIN_YEAR = 2021
 
