@@ -25,6 +25,23 @@ def supplement_latest(supplements: DataFrame) -> DataFrame:
     return latest_by(supplements, "pmid")
 
 
+def contact_addresses(supplements: DataFrame) -> DataFrame:
+    """Who can be written to per contact record: its authors' names and
+    addresses, and one address list per correspondence note."""
+    authors = F.transform("author_list", lambda a: F.struct(a["fore_name"], a["last_name"], a["emails"]))
+    notes = F.transform(
+        F.coalesce("correspondence", F.array()), lambda c: F.coalesce(c["emails"], F.array().cast("array<string>"))
+    )
+    return supplements.select(
+        "source_file",
+        "record_pos",
+        "pmid",
+        F.regexp_replace("pmc", "^PMC", "").alias("pmc"),
+        authors.cast("array<struct<fore_name:string,last_name:string,emails:array<string>>>").alias("authors"),
+        notes.alias("correspondence_emails"),
+    )
+
+
 def _contacts(supplements: DataFrame) -> DataFrame:
     return supplements.select(
         F.col("pmid").alias("_s_pmid"),

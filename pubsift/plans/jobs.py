@@ -26,6 +26,9 @@ from pubsift.operators.store import VersionedTable, upsert, upsert_stats
 from pubsift.schemas import ARRIVAL_COLUMNS, CITATION_COLUMNS, DOCUMENT_COLUMNS
 from pubsift.functions.dates import utc_literal
 from pubsift.session import new_run_dir
+from pubsift.sources.archives import read_citation_archives, whole_archives
+from pubsift.sources.listing import list_landing_area
+from pubsift.sources.tables import staged
 
 
 @dataclass
@@ -39,6 +42,7 @@ class RunResult:
     handled_files: list[str] = field(default_factory=list)
     missing_ids: DataFrame | None = None
     rejects_path: str | None = None
+    damaged_files: list[str] = field(default_factory=list)
 
 
 def _hit_observation() -> tuple[Observation, list]:
@@ -158,10 +162,10 @@ def stage_and_upsert(
     # Overwrite, not ignore: a replayed attempt must not read a folder a
     # failed attempt left half written.
     enriched.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.schema(store.schema).parquet(staged_path)
+    new = spark.read.schema(store.schema).parquet(staged_path)
     old = store.read()
-    counts = upsert_stats(old, staged).collect()[0].asDict()
-    written = store.commit(upsert(old, staged), tag)
+    counts = upsert_stats(old, new).collect()[0].asDict()
+    written = store.commit(upsert(old, new), tag)
     return store.read(), written, counts
 
 
@@ -187,11 +191,71 @@ def run_update(
     (``source_file``), readable or not.
     """
     threshold = scoring.check_threshold(threshold)
-    scorer = scorer or scoring.stub_scorer()
     run_dir = new_run_dir(spark, "update")
-    known = ledger.read()
-    new = files.new_files(listing, known)
+    new = files.new_files(listing, ledger.read())
     landed = records.join(new.select(F.col("id").alias("source_file")), "source_file", "left_semi")
+    return _update(
+        spark, run_dir, new, landed, supplements, store, ledger, as_of, scorer, threshold, min_year, rejects_root, run_log
+    )
+
+
+def run_landed_update(
+    spark: SparkSession,
+    *,
+    landing: str,
+    supplements: DataFrame,
+    store: VersionedTable,
+    ledger: VersionedTable,
+    as_of: _dt.datetime,
+    scorer: scoring.Scorer | None = None,
+    threshold: float = 0.99,
+    min_year: int | None = 2021,
+    rejects_root: str | None = None,
+    run_log: str | None = None,
+) -> RunResult:
+    """The scheduled update straight from the folder ``landing``: only data
+    archives that the ledger lacks are read.
+
+    An archive that does not decompress to its end is left out, named in
+    ``damaged_files`` and not entered in the ledger, so a later run reads it.
+    """
+    threshold = scoring.check_threshold(threshold)
+    run_dir = new_run_dir(spark, "update")
+    new = staged(files.new_files(list_landing_area(spark, landing), ledger.read()), f"{run_dir}/new_files")
+    # One name per new archive: Spark lists the files of a scan on the driver anyway.
+    paths = [f"{landing.rstrip('/')}/{r['id']}" for r in new.select("id").collect()]
+    damaged = []
+    if paths:
+        checked = staged(whole_archives(spark, paths), f"{run_dir}/checked")
+        damaged = sorted(r["name"] for r in checked.where(~F.col("whole")).collect())
+        new = new.join(checked.where("whole"), new["id"] == checked["name"], "left_semi")
+        paths = [path for path in paths if path.rsplit("/", 1)[-1] not in set(damaged)]
+    landed = read_citation_archives(spark, paths, published=True)
+    result = _update(
+        spark, run_dir, new, landed, supplements, store, ledger, as_of, scorer, threshold, min_year, rejects_root, run_log
+    )
+    result.damaged_files = damaged
+    return result
+
+
+def _update(
+    spark: SparkSession,
+    run_dir: str,
+    new: DataFrame,
+    landed: DataFrame,
+    supplements: DataFrame,
+    store: VersionedTable,
+    ledger: VersionedTable,
+    as_of: _dt.datetime,
+    scorer: scoring.Scorer | None,
+    threshold: float,
+    min_year: int | None,
+    rejects_root: str | None,
+    run_log: str | None,
+) -> RunResult:
+    """Take the records ``landed`` by the ``new`` archives through the chain,
+    then enter the archives in the ledger."""
+    scorer = scorer or scoring.stub_scorer()
     rejects = write_rejects(landed, rejects_root, f"update-{run_dir.rsplit('-', 1)[-1]}")
     observation = _hit_observation()
     enriched = screen_score_enrich(
@@ -201,7 +265,7 @@ def run_update(
     current, version, counts = stage_and_upsert(spark, enriched, store, run_dir)
     # For the run log: one name per archive handled.
     names = sorted(r["id"] for r in new.select("id").collect())
-    ledger.commit(files.ledger_update(known, new))
+    ledger.commit(files.ledger_update(ledger.read(), new))
     result = RunResult(current, version, _hit_report(observation[0]), counts, names, None, rejects)
     append_run_log(spark, run_log, "update", run_dir, as_of, result)
     return result

@@ -36,7 +36,7 @@ def test_usual_article_layout(spark, tmp_path):
         "<AffiliationInfo><Affiliation>Dept of Tests. Electronic address: a.nowhere@example.org.</Affiliation></AffiliationInfo></Author></AuthorList>"
     )
     land(tmp_path, "pubmed27n0001.xml.gz", "PubmedArticleSet", [article(1, body)])
-    row = read_citation_archives(spark, str(tmp_path), emails_from_affiliations=True).first()
+    row = read_citation_archives(spark, str(tmp_path), published=True).first()
     assert row.journal.issn == ["1234-5678"] and row.author_list[0].emails == ["a.nowhere@example.org"]
     assert read_citation_archives(spark, str(tmp_path)).first().author_list[0].emails is None
 
