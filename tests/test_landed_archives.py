@@ -6,6 +6,7 @@ import gzip
 from pyspark.sql import types as T
 
 from pubsift.operators.store import VersionedTable
+from pubsift.plans.jobs import run_landed_update
 from pubsift.schemas import ARRIVAL_FIELDS, CITATION_FIELDS, DOCUMENT, LEDGER
 from pubsift.sources import delimited
 from pubsift.sources.archives import read_citation_archives, read_supplement_archives
@@ -44,12 +45,15 @@ def test_usual_article_layout(spark, tmp_path):
 def test_usual_full_text_layout(spark, tmp_path):
     record = (
         "<article><front><journal-meta><issn>8765-4321</issn></journal-meta><article-meta>"
-        '<article-id pub-id-type="pmid">5</article-id><author-notes><corresp>Write to <email>desk@example.org</email></corresp></author-notes>'
+        '<article-id pub-id-type="pmid">5</article-id><contrib-group><contrib contrib-type="author"><name><surname>Nowhere</surname></name>'
+        '<email>a@example.org</email></contrib></contrib-group><contrib-group><contrib contrib-type="editor"><name><surname>Editor'
+        '</surname></name></contrib></contrib-group><author-notes><corresp>Write to <email>desk@example.org</email></corresp></author-notes>'
         "</article-meta></front></article>"
     )
     land(tmp_path, "full.xml.gz", "articles", [record])
     row = read_supplement_archives(spark, str(tmp_path)).first()
     assert row.pmid == "5" and row.journal.issn == ["8765-4321"] and row.correspondence[0].emails == ["desk@example.org"]
+    assert [(a.last_name, a.emails) for a in row.author_list] == [("Nowhere", ["a@example.org"])]
 
 
 def test_exports_of_several_files_keep_their_order(spark, tmp_path):
@@ -66,11 +70,45 @@ def test_exports_of_several_files_keep_their_order(spark, tmp_path):
     assert [r.id for r in delimited.read_json_lines(spark, f"{tmp_path}/json").collect()] == want
 
 
+ELIGIBLE = (
+    "<Journal><JournalIssue><PubDate><Year>2024</Year></PubDate></JournalIssue><Title>{}</Title></Journal><AuthorList/>"
+    '<PublicationTypeList><PublicationType UI="D016428">x</PublicationType></PublicationTypeList>'
+)
+
+
+def test_a_broken_upload_waits_for_a_later_run(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for pmid in (1, 2, 3):
+        land(landing, f"pubmed27n000{pmid}.xml.gz", "PubmedArticleSet", [article(pmid, ELIGIBLE.format("J"))])
+    # Cut short and emptied for this test.
+    complete = (landing / "pubmed27n0002.xml.gz").read_bytes()
+    (landing / "pubmed27n0002.xml.gz").write_bytes(complete[:-12])
+    (landing / "pubmed27n0003.xml.gz").write_bytes(b"")
+    (landing / "pubmed27n0001.xml.gz.md5").write_text("0")
+    store = VersionedTable(spark, f"{tmp_path}/store", DOCUMENT)
+    ledger = VersionedTable(spark, f"{tmp_path}/ledger", LEDGER)
+    nobody = spark.createDataFrame([], T.StructType(ARRIVAL_FIELDS + CITATION_FIELDS))
+
+    def update():
+        return run_landed_update(
+            spark, landing=str(landing), supplements=nobody, store=store, ledger=ledger, as_of=dt.datetime(2026, 1, 1), threshold=0.0
+        )
+
+    first = update()
+    assert first.handled_files == ["pubmed27n0001.xml.gz"]
+    assert first.damaged_files == ["pubmed27n0002.xml.gz"]
+    assert {r.id for r in ledger.read().collect()} == {"pubmed27n0001.xml.gz"}
+    (landing / "pubmed27n0002.xml.gz").write_bytes(complete)
+    assert update().handled_files == ["pubmed27n0002.xml.gz"]
+    assert {r.id for r in store.read().collect()} == {"1", "2"}
+    (landing / "pubmed27n0003.xml.gz").unlink()
+    last = update()
+    assert last.handled_files == [] and last.upsert_stats["replaced"] == 0
+
+
 def test_an_older_archive_that_lands_late_replaces_nothing(spark, tmp_path):
-    body = (
-        "<Journal><JournalIssue><PubDate><Year>2024</Year></PubDate></JournalIssue><Title>{}</Title></Journal><AuthorList/>"
-        '<PublicationTypeList><PublicationType UI="D016428">x</PublicationType></PublicationTypeList>'
-    )
+    body = ELIGIBLE
     landing = tmp_path / "landing"
     landing.mkdir()
     store = VersionedTable(spark, f"{tmp_path}/store", DOCUMENT)
