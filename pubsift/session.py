@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC timestamps and adaptive execution, which
 # re-plans joins by measured sizes and splits skewed shuffle partitions.
+# Checkpoints are removed once nothing refers to them.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

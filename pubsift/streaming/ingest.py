@@ -20,7 +20,7 @@ from pubsift.operators import files, scoring, screen
 from pubsift.operators.store import VersionedTable
 from pubsift.plans import jobs
 from pubsift.schemas import LISTING
-from pubsift.sources.archives import archive_stream, records_from_scan
+from pubsift.sources.archives import BATCH_BYTES, archive_stream, records_from_scan
 
 
 _ARRIVALS = "id string, source_file string, record_pos bigint"
@@ -40,12 +40,14 @@ def start_incremental_ingest(
     threshold: float = 0.99,
     min_year: int | None = 2021,
     available_now: bool = True,
-    archives_per_batch: int = 16,
+    bytes_per_batch: int = BATCH_BYTES,
+    published: bool = False,
 ) -> StreamingQuery:
     """Handle every data archive that lands in ``landing`` exactly once.
 
-    Each micro-batch takes the next archive in landing order, skips it if
-    the ledger already knows it, sets unreadable records aside, runs the
+    ``published`` names the archives' layout, as in ``read_citation_archives``.
+    Each micro-batch takes the next archives in landing order, skips those
+    the ledger already knows, sets unreadable records aside, runs the
     shared screening chain and upserts the positives.  For one id a later
     archive wins.  The ledger records the batch's archives after the store
     write.
@@ -58,8 +60,9 @@ def start_incremental_ingest(
         if store.tagged_version(tag) is not None and ledger.tagged_version(tag) is not None:
             return
         known = ledger.read()
-        records = records_from_scan(batch).join(known.select(F.col("id").alias("source_file")), "source_file",
-                                                "left_anti")
+        records = records_from_scan(batch, published=published).join(
+            known.select(F.col("id").alias("source_file")), "source_file", "left_anti"
+        )
         records = records.where(files.is_data_file(F.col("source_file")))
         jobs.write_rejects(records, f"{work_root}/rejects", f"batch-{batch_id}")
         enriched = jobs.screen_score_enrich(
@@ -83,7 +86,7 @@ def start_incremental_ingest(
         ledger.commit(files.ledger_update(known, new), tag)
 
     spark.createDataFrame([], _ARRIVALS).write.mode("ignore").parquet(f"{work_root}/arrivals/batch=-1")
-    stream = archive_stream(spark, landing, archives_per_batch=archives_per_batch)
+    stream = archive_stream(spark, landing, bytes_per_batch=bytes_per_batch)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -102,7 +105,7 @@ def start_stream_hit_stats(
     threshold: float = 0.99,
     min_year: int | None = 2021,
     available_now: bool = True,
-    archives_per_batch: int = 16,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep hit statistics of the landed archives current.
 
@@ -127,7 +130,8 @@ def start_stream_hit_stats(
         partial.coalesce(1).write.mode("overwrite").parquet(f"{stats_root}/batch={batch_id}")
 
     spark.createDataFrame([], _PARTIAL_SCHEMA).write.mode("ignore").parquet(f"{stats_root}/batch=-1")
-    writer = archive_stream(spark, landing, archives_per_batch=archives_per_batch).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    stream = archive_stream(spark, landing, bytes_per_batch=bytes_per_batch)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
