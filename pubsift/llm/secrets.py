@@ -61,10 +61,23 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
-# Formats that identify themselves: private key headers, signed web tokens,
+# A private key runs from its BEGIN line to its END line.  Where END is missing
+# it runs over header fields and base64 lines, the last of which may be short.
+# Lines may be quoted, indented or joined by escaped line ends.
+_GAP = r"""(?:[^\S\n]|["'>#*|,;+]|\\+[nrt])*+"""
+_NEXT = rf"{_GAP}\n?{_GAP}"
+_BASE64 = "[A-Za-z0-9+/]"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,40}PRIVATE KEY-----|"
+    rf"(?:{_NEXT}[A-Z][A-Za-z-]+:\x20[^\n\\]*+)*+"
+    rf"(?:{_NEXT}\n?{_GAP}{_BASE64}{{20,}}+=*+(?:{_NEXT}{_BASE64}{{20,}}+=*+)*+"
+    rf"(?:{_NEXT}{_BASE64}{{1,19}}+(?:=+|(?={_GAP}(?:\n|\Z))))?)?)"
+)
+# Formats that identify themselves: private keys, signed web tokens,
 # code-hosting tokens, and passwords inside URLs.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("url_password", r"://[^\s:/@]{1,64}:[^\s:/@]{3,128}@"),
