@@ -7,6 +7,7 @@ a Viterbi pass with a penalty for switching then labels runs of words.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,23 +27,67 @@ SWITCH = 6.0
 # A language is a candidate for a script that holds this share of its letters.
 SCRIPT_SHARE = 0.01
 
-# Scripts by the first byte of a character's UTF-8 form: (name, first, last).
+# Scripts by code point: (name, first, last).
 SCRIPT_RANGES = (
-    ("latin", 0x41, 0x5A),
-    ("latin", 0x61, 0x7A),
-    ("latin", 0xC3, 0xCB),
-    ("greek", 0xCD, 0xCF),
-    ("cyrillic", 0xD0, 0xD4),
-    ("hebrew", 0xD6, 0xD7),
-    ("arabic", 0xD8, 0xDD),
-    ("south_asian", 0xE0, 0xE0),
-    ("east_asian", 0xE3, 0xE9),
-    ("hangul", 0xEA, 0xED),
+    ("latin", 0x41, 0x2FF),
+    ("latin", 0x1E00, 0x1EFF),
+    ("latin", 0x2C60, 0x2C7F),
+    ("latin", 0xA720, 0xA7FF),
+    ("latin", 0xFF21, 0xFF5A),
+    ("greek", 0x370, 0x3FF),
+    ("greek", 0x1F00, 0x1FFF),
+    ("cyrillic", 0x400, 0x52F),
+    ("hebrew", 0x590, 0x5FF),
+    ("arabic", 0x600, 0x6FF),
+    ("arabic", 0x750, 0x77F),
+    ("arabic", 0x8A0, 0x8FF),
+    ("arabic", 0xFB50, 0xFEFC),
+    ("south_asian", 0x900, 0xFFF),
+    ("east_asian", 0x3005, 0x312F),
+    ("east_asian", 0x3400, 0x9FFF),
+    ("east_asian", 0xF900, 0xFAFF),
+    ("east_asian", 0xFF66, 0xFF9F),
+    ("east_asian", 0x20000, 0x323AF),
+    ("hangul", 0x1100, 0x11FF),
+    ("hangul", 0x3130, 0x318F),
+    ("hangul", 0xAC00, 0xD7FF),
 )
-SCRIPTS = tuple(dict.fromkeys(name for name, _, _ in SCRIPT_RANGES))
-SCRIPT_OF = np.zeros(256, np.uint8)
-for _name, _first, _last in SCRIPT_RANGES:
-    SCRIPT_OF[_first : _last + 1] = 1 + SCRIPTS.index(_name)
+# Letters outside these ranges are of script "other", which rules no language out.
+SCRIPTS = (*dict.fromkeys(name for name, _, _ in SCRIPT_RANGES), "other")
+OTHER = len(SCRIPTS)
+
+
+def _script_table() -> np.ndarray:
+    """Script of each code point, counted from 1; 0 for all but letters and the marks that belong to a script."""
+    table = np.zeros(0x110000, np.uint8)
+    # No letters are assigned from 0x33480 on.
+    kinds = np.array([unicodedata.category(chr(c))[0] for c in range(0x33480)])
+    table[: len(kinds)][(kinds == "L") | (kinds == "M")] = OTHER
+    for name, first, last in SCRIPT_RANGES:
+        own = table[first : last + 1]
+        own[own > 0] = 1 + SCRIPTS.index(name)
+    # Accents and variation selectors go with any script.
+    for first, last in ((0x300, 0x36F), (0x1AB0, 0x1AFF), (0x1DC0, 0x1DFF), (0x20D0, 0x20FF), (0xFE00, 0xFE0F), (0xFE20, 0xFE2F)):
+        table[first : last + 1] = 0
+    return table
+
+
+SCRIPT_OF = _script_table()
+
+
+def scripts_of(data: np.ndarray) -> np.ndarray:
+    """Script of the character that starts at each byte of UTF-8 text; 0 at its later bytes."""
+    out = SCRIPT_OF[:256][data]
+    out[data >= 0x80] = 0
+    at = np.flatnonzero(data >= 0xC0)
+    head = data[at].astype(np.int32)
+    size = 2 + (head >= 0xE0) + (head >= 0xF0)
+    point = head & (0x7F >> size)
+    for i in (1, 2, 3):
+        longer = size > i
+        point[longer] = point[longer] << 6 | (data[at[longer] + i] & 0x3F)
+    out[at] = SCRIPT_OF[point]
+    return out
 
 
 def trigrams(data: np.ndarray) -> np.ndarray:
@@ -68,7 +113,7 @@ class LanguageModel:
         starts, ends, owner = batch.words()
         if not len(starts):
             return starts, ends, owner, np.zeros((0, len(self.languages)), np.float32)
-        script = SCRIPT_OF[batch.data]
+        script = scripts_of(batch.data)
         each = self.scores[trigrams(batch.data)]
         each[script == 0] = 0  # digits, signs and later bytes of a character say nothing
         scores = np.add.reduceat(each, starts)
@@ -133,7 +178,7 @@ def learn_languages(labelled: DataFrame, lang: str = "lang", text: str = "text",
             for k, name in enumerate(languages):
                 own = rows["text"].filter(pa.array(names == name))
                 data = TextBatch.of(own).data
-                script = SCRIPT_OF[data]
+                script = scripts_of(data)
                 grams[k] += np.bincount(trigrams(data)[script > 0], minlength=SLOTS)
                 scripts[k] += np.bincount(script, minlength=len(SCRIPTS) + 1)
         yield pa.RecordBatch.from_pydict({"grams": [grams.tobytes()], "scripts": [scripts.tobytes()]})
@@ -147,7 +192,7 @@ def learn_languages(labelled: DataFrame, lang: str = "lang", text: str = "text",
     letters = np.maximum(scripts[:, 1:].sum(axis=1, keepdims=True), 1)
     allowed = (scripts / letters >= SCRIPT_SHARE).T
     allowed[~allowed.any(axis=1)] = True  # a script nobody was seen to write rules nobody out
-    allowed[0] = True
+    allowed[[0, OTHER]] = True
     return LanguageModel(languages, scores, allowed)
 
 
