@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units turn into typed
 placeholders.  Windows of five template words are hash-joined with those of
 the benchmark, and the values behind the placeholders must map consistently
-from the item to the document.
+from the item to the document.  Windows of the words themselves, whatever their
+case, find copies that templates miss: short, full of numbers or re-wrapped.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ WINDOW = 5
 PLAIN_WORDS = 3
 # Share of an item's windows that a document must hold.
 LEAST_SHARE = 0.8
-# Size of the broadcast table of benchmark windows: 8 MB whatever the benchmark's size.
+# Size of a broadcast table of hashes: 8 MB whatever the benchmark's size.
 FILTER_BITS = 1 << 26
 
 NUMBER, NAME, UNIT = (np.uint64(n) for n in (1, 2, 3))
@@ -54,6 +55,41 @@ def _unit_hashes() -> np.ndarray:
 UNIT_HASHES = _unit_hashes()
 
 
+def bit_table(hashes: DataFrame) -> np.ndarray:
+    """One bit per remainder of the column ``window``."""
+    # Hashes are unsigned; a power of two divides 2**64, so remainders of the signed column agree.
+    bit = F.pmod("window", F.lit(FILTER_BITS))
+    words = hashes.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(window, {FILTER_BITS}) & 63 AS int))").alias("bit"))
+    table = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.uint64)
+    bits[table["word"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be in the table; all that are in it and few others."""
+    bit = hashes % np.uint64(FILTER_BITS)
+    return (bits[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+
+
+def first_letters(batch: TextBatch, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where each word's first letter is; an opening sign may stand before it."""
+    return np.minimum(starts + SIGNS[batch.data[starts]], ends - 1)
+
+
+def small_words(texts: DataFrame) -> DataFrame:
+    """Hashes (``window``) of words that ``texts`` write without a capital."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for batch in TextBatch.of(rows["text"]).slices():
+                starts, ends, _ = batch.words()
+                small = ~UPPER[batch.data[first_letters(batch, starts, ends)]]
+                yield pa.RecordBatch.from_pydict({"window": np.unique(batch.word_hashes(starts, SIGNS)[small]).view(np.int64)})
+
+    return texts.select("text").mapInArrow(pick, "window long")
+
+
 @dataclass
 class Templates:
     """Template words of a batch: text, code (placeholder or word hash) and the value behind it."""
@@ -63,20 +99,21 @@ class Templates:
     value: np.ndarray
 
     @classmethod
-    def of(cls, batch: TextBatch) -> "Templates":
+    def of(cls, batch: TextBatch, small: np.ndarray) -> "Templates":
+        """``small`` is the bit table of words that are no names where they open a sentence or line."""
         starts, ends, owner = batch.words()
         value = batch.word_hashes(starts, SIGNS)
         if not len(starts):
             return cls(owner, value, value)
         data = batch.data
-        # An opening sign may stand before the first letter.
-        first = np.minimum(starts + SIGNS[data[starts]], ends - 1)
+        first = first_letters(batch, starts, ends)
         second = np.minimum(first + 1, ends - 1)
         opens = np.ones(len(starts), bool)
         breaks = np.cumsum(data == 10)
         opens[1:] = SENTENCE_ENDS[data[ends[:-1] - 1]] | (owner[1:] != owner[:-1]) | (breaks[starts[1:]] != breaks[starts[:-1]])
         number = np.add.reduceat(DIGITS[data].astype(np.int32), starts) > 0
-        name = UPPER[data[first]] & ~UPPER[data[second]] & (second > first) & ~opens & ~number
+        name = UPPER[data[first]] & ~UPPER[data[second]] & (second > first) & ~number
+        name[name] = ~(opens[name] & holds(small, value[name]))
         after_number = np.zeros(len(starts), bool)
         after_number[1:] = number[:-1] & (owner[1:] == owner[:-1])
         unit = after_number & (UNIT_HASHES[np.minimum(np.searchsorted(UNIT_HASHES, value), len(UNIT_HASHES) - 1)] == value)
@@ -98,11 +135,22 @@ class Templates:
         return at, hashes[at]
 
 
-def template_windows(texts: DataFrame, wanted=None) -> DataFrame:
-    """``id``, ``place``, ``window`` and ``slots`` (values behind placeholders) of each window.
+    def copies(self, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and hash of each run of ``words`` words inside one text, by the words themselves."""
+        n = max(len(self.value) - words + 1, 0)
+        hashes = np.full(n, words, np.uint64)
+        for i in range(words):
+            hashes = mix(hashes + self.value[i : i + n] + np.uint64(0xD1B54A32D192ED03))
+        at = np.flatnonzero(self.owner[:n] == self.owner[words - 1 :][:n])
+        return at, hashes[at]
+
 
-    ``texts`` has ``id`` and ``text``.  With ``wanted``, a broadcast bit
-    table, windows outside it are left out early.
+def text_windows(texts: DataFrame, small, wanted=None) -> DataFrame:
+    """``id``, ``place``, ``window``, ``slots`` (values behind placeholders) and ``copy`` of each window.
+
+    ``texts`` has ``id`` and ``text``.  Windows with ``copy`` are of the words
+    themselves and have no slots.  ``small`` and ``wanted`` are broadcast bit
+    tables.  With ``wanted``, windows outside it are left out early.
     """
     kind = texts.schema["id"].dataType.simpleString()
 
@@ -110,29 +158,36 @@ def template_windows(texts: DataFrame, wanted=None) -> DataFrame:
         for rows in batches:
             ids, first = rows["id"], 0
             for batch in TextBatch.of(rows["text"]).slices():
-                words = Templates.of(batch)
-                at, hashes = words.windows()
-                if wanted is not None:
-                    bit = hashes % np.uint64(FILTER_BITS)
-                    held = (wanted.value[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1)
-                    at, hashes = at[held == 1], hashes[held == 1]
-                begins = np.searchsorted(words.owner, words.owner[at])
-                inside = at[:, None] + np.arange(WINDOW)
-                slot = words.code[inside] <= UNIT if len(at) else np.zeros((0, WINDOW), bool)
-                values = words.value[inside][slot] if len(at) else np.zeros(0, np.uint64)
-                ends = np.append(0, np.cumsum(slot.sum(axis=1))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        ids.take(pa.array(words.owner[at] + first)),
-                        pa.array((at - begins).astype(np.int32)),
-                        pa.array(hashes.view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64))),
-                    ],
-                    ["id", "place", "window", "slots"],
-                )
+                words = Templates.of(batch, small.value)
+                found = [(*words.windows(), False)]
+                for size in (WINDOW,):
+                    at, hashes = words.copies(size)
+                    found.append((at, hashes, True))
+                for at, hashes, copy in found:
+                    if wanted is not None:
+                        held = holds(wanted.value, hashes)
+                        at, hashes = at[held], hashes[held]
+                    if not len(at):
+                        continue
+                    begins = np.searchsorted(words.owner, words.owner[at])
+                    slots = np.zeros(len(at) + 1, np.int32), np.zeros(0, np.uint64)
+                    if not copy:
+                        inside = at[:, None] + np.arange(WINDOW)
+                        slot = words.code[inside] <= UNIT
+                        slots = np.append(0, np.cumsum(slot.sum(axis=1))).astype(np.int32), words.value[inside][slot]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            ids.take(pa.array(words.owner[at] + first)),
+                            pa.array((at - begins).astype(np.int32)),
+                            pa.array(hashes.view(np.int64)),
+                            pa.ListArray.from_arrays(pa.array(slots[0]), pa.array(slots[1].view(np.int64))),
+                            pa.array(np.full(len(at), copy)),
+                        ],
+                        ["id", "place", "window", "slots", "copy"],
+                    )
                 first += len(batch)
 
-    return texts.select("id", "text").mapInArrow(cut, f"id {kind}, place int, window long, slots array<long>")
+    return texts.select("id", "text").mapInArrow(cut, f"id {kind}, place int, window long, slots array<long>, copy boolean")
 
 
 def find_leaks(
@@ -142,30 +197,26 @@ def find_leaks(
 
     Returns ``doc_id``, ``item_id``, ``share`` (of the item's distinct
     windows found, at least 0.8) and ``verbatim`` (no placeholder value
-    differs).  Windows that line up the same way count only if each value of
-    the item stands for one value of the document.  Items of fewer than five
-    words, NULL ids and NULL texts match nothing; rows that share an id count
-    as one text.  Benchmark windows are staged below ``folder``.
+    differs).  Template windows that line up the same way count only if each
+    value of the item stands for one value of the document.  Items of
+    fewer than five words, NULL ids and NULL texts match nothing; rows that share an id count as one text.  Benchmark
+    windows are staged below ``folder``.
     """
     spark = docs.sparkSession
 
     def named(df: DataFrame, key: str) -> DataFrame:
         return df.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
 
-    items = staged(template_windows(named(benchmark, item_id)), f"{folder}/benchmark-windows")
-    bit = F.pmod("window", F.lit(FILTER_BITS))
-    # The window hash is unsigned; a power of two divides 2**64, so both remainders agree.
-    words = items.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(window, {FILTER_BITS}) & 63 AS int))").alias("bit"))
-    table = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bits = np.zeros(FILTER_BITS // 64, np.uint64)
-    bits[table["word"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
-    found = template_windows(named(docs, doc_id), spark.sparkContext.broadcast(bits))
+    texts = named(benchmark, item_id)
+    small = spark.sparkContext.broadcast(bit_table(small_words(texts)))
+    items = staged(text_windows(texts, small), f"{folder}/benchmark-windows")
+    found = text_windows(named(docs, doc_id), small, spark.sparkContext.broadcast(bit_table(items)))
 
-    sizes = items.groupBy("id").agg(F.count_distinct("window").alias("n_windows"))
-    wanted = items.select(F.col("id").alias("item"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"))
+    sizes = items.groupBy(F.col("id").alias("item"), "copy").agg(F.count_distinct("window").alias("n_windows"))
+    wanted = items.select(F.col("id").alias("item"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"), "copy")
     lined_up = (
-        found.join(wanted, "window")
-        .groupBy("id", "item", (F.col("place") - F.col("item_place")).alias("shift"))
+        found.join(wanted, ["window", "copy"])
+        .groupBy("id", "item", "copy", (F.col("place") - F.col("item_place")).alias("shift"))
         # No more rows than the item has windows.
         .agg(F.collect_set("window").alias("windows"), F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots")))).alias("values"))
     )
@@ -173,13 +224,17 @@ def find_leaks(
     same = F.forall("values", lambda v: v["item_slots"] == v["slots"])
     per_pair = (
         lined_up.where(consistent)
-        .select("id", "item", same.alias("same"), F.explode("windows").alias("window"))
-        .groupBy("id", "item", "window").agg(F.max("same").alias("same"))
-        .groupBy("id", "item").agg(F.count("*").alias("n"), F.min("same").alias("verbatim"))
+        .select("id", "item", "copy", same.alias("same"), F.explode("windows").alias("window"))
+        .groupBy("id", "item", "copy", "window").agg(F.max("same").alias("same"))
+        .groupBy("id", "item", "copy").agg(F.count("*").alias("n"), F.min("same").alias("same"))
     )
+    # Templates tell whether a value differs; where only the words match, a whole copy has none.
+    by_template, whole = F.max(F.when(~F.col("copy"), F.col("same"))), F.max(F.col("share") == 1)
     return (
-        per_pair.join(sizes.withColumnRenamed("id", "item"), "item")
+        per_pair.join(sizes, ["item", "copy"])
         .withColumn("share", F.col("n") / F.col("n_windows"))
         .where(F.col("share") >= LEAST_SHARE)
+        .groupBy("id", "item")
+        .agg(F.max("share").alias("share"), F.coalesce(by_template, whole).alias("verbatim"))
         .select(F.col("id").alias(doc_id), F.col("item").alias(item_id), "share", "verbatim")
     )
