@@ -2,13 +2,14 @@
 
 Texts become templates: numbers, names and units turn into typed
 placeholders.  Windows of five template words are hash-joined with those of
-the benchmark, and the values behind the placeholders must map consistently
+the benchmark, and most values behind the placeholders must map consistently
 from the item to the document.  Windows of the words themselves, whatever their
 case, find copies that templates miss: short, full of numbers or re-wrapped.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from pubsift.llm.textbatch import TextBatch, mix
 from pubsift.sources.tables import staged
@@ -190,6 +192,20 @@ def text_windows(texts: DataFrame, small, wanted=None) -> DataFrame:
     return texts.select("id", "text").mapInArrow(cut, f"id {kind}, place int, window long, slots array<long>, copy boolean")
 
 
+def mostly_consistent(values: pa.Array) -> pa.Array:
+    """Whether at least half of the slots are unchanged or hold what their item value mostly became."""
+    out = []
+    for pairs in values.to_pylist():
+        counts = Counter((p["item_slots"], p["slots"]) for p in pairs)
+        became: dict[int, int] = {}
+        for (old, new), n in counts.items():
+            if old != new:
+                became[old] = max(became.get(old, 0), n)
+        same = sum(n for (old, new), n in counts.items() if old == new)
+        out.append(2 * (same + sum(became.values())) >= len(pairs))
+    return pa.array(out, pa.bool_())
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, folder: str, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text"
 ) -> DataFrame:
@@ -197,8 +213,8 @@ def find_leaks(
 
     Returns ``doc_id``, ``item_id``, ``share`` (of the item's distinct
     windows found, at least 0.8) and ``verbatim`` (no placeholder value
-    differs).  Template windows that line up the same way count only if each
-    value of the item stands for one value of the document.  Items of
+    differs).  Template windows that line up the same way count only if most
+    values of the item stand for one value of the document each.  Items of
     fewer than five words, NULL ids and NULL texts match nothing; rows that share an id count as one text.  Benchmark
     windows are staged below ``folder``.
     """
@@ -218,12 +234,11 @@ def find_leaks(
         found.join(wanted, ["window", "copy"])
         .groupBy("id", "item", "copy", (F.col("place") - F.col("item_place")).alias("shift"))
         # No more rows than the item has windows.
-        .agg(F.collect_set("window").alias("windows"), F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots")))).alias("values"))
+        .agg(F.collect_set("window").alias("windows"), F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots"))).alias("values"))
     )
-    consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item_slots"])))
     same = F.forall("values", lambda v: v["item_slots"] == v["slots"])
     per_pair = (
-        lined_up.where(consistent)
+        lined_up.where(arrow_udf(mostly_consistent, "boolean")("values"))
         .select("id", "item", "copy", same.alias("same"), F.explode("windows").alias("window"))
         .groupBy("id", "item", "copy", "window").agg(F.max("same").alias("same"))
         .groupBy("id", "item", "copy").agg(F.count("*").alias("n"), F.min("same").alias("same"))
