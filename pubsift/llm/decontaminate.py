@@ -27,6 +27,8 @@ WINDOW = 5
 PLAIN_WORDS = 3
 # Share of an item's windows that a document must hold.
 LEAST_SHARE = 0.8
+# The shortest item that is looked for: a single word is in too many texts.
+LEAST_WORDS = 2
 # Size of a broadcast table of hashes: 8 MB whatever the benchmark's size.
 FILTER_BITS = 1 << 26
 
@@ -152,7 +154,9 @@ def text_windows(texts: DataFrame, small, wanted=None) -> DataFrame:
 
     ``texts`` has ``id`` and ``text``.  Windows with ``copy`` are of the words
     themselves and have no slots.  ``small`` and ``wanted`` are broadcast bit
-    tables.  With ``wanted``, windows outside it are left out early.
+    tables.  With ``wanted``, copies have any length from two words, and
+    windows outside it are left out early; without, texts shorter than a
+    window are one copy as a whole.
     """
     kind = texts.schema["id"].dataType.simpleString()
 
@@ -161,9 +165,13 @@ def text_windows(texts: DataFrame, small, wanted=None) -> DataFrame:
             ids, first = rows["id"], 0
             for batch in TextBatch.of(rows["text"]).slices():
                 words = Templates.of(batch, small.value)
+                n_words = np.bincount(words.owner, minlength=len(batch))
                 found = [(*words.windows(), False)]
-                for size in (WINDOW,):
+                for size in range(LEAST_WORDS, WINDOW + 1):
                     at, hashes = words.copies(size)
+                    if wanted is None and size < WINDOW:
+                        whole = n_words[words.owner[at]] == size
+                        at, hashes = at[whole], hashes[whole]
                     found.append((at, hashes, True))
                 for at, hashes, copy in found:
                     if wanted is not None:
@@ -214,8 +222,9 @@ def find_leaks(
     Returns ``doc_id``, ``item_id``, ``share`` (of the item's distinct
     windows found, at least 0.8) and ``verbatim`` (no placeholder value
     differs).  Template windows that line up the same way count only if most
-    values of the item stand for one value of the document each.  Items of
-    fewer than five words, NULL ids and NULL texts match nothing; rows that share an id count as one text.  Benchmark
+    values of the item stand for one value of the document each.  Items of two
+    to four words must occur as a whole.  Items of one word, NULL ids and NULL
+    texts match nothing; rows that share an id count as one text.  Benchmark
     windows are staged below ``folder``.
     """
     spark = docs.sparkSession
