@@ -117,10 +117,10 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Log10 probability of every document under a bigram model of nine tenths of them."""
+    """Log10 probability of every document under a trigram model of nine tenths of them."""
     documents = read(spark, tables, "documents")
     held_out = fold("doc_id", 10) == 0
-    model = ngrams.count_ngrams(documents.where(~held_out), new_run_dir(spark, "language-model"))
+    model = ngrams.count_ngrams(documents.where(~held_out), new_run_dir(spark, "language-model"), order=3)
     scored = documents.select("doc_id", held_out.alias("held_out"), ngrams.score(F.col("text"), model).alias("s"))
     return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
 
