@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubsift.llm import decontaminate, langid, ngrams, quality, repeats, secrets, simhash, toxicity, warc
+from pubsift.llm import decontaminate, langid, ngrams, quality, ranking, repeats, secrets, simhash, toxicity, warc
 from pubsift.llm.bpe import BPECodec
 from pubsift.session import new_run_dir
 from pubsift.sources.tables import staged
@@ -129,3 +129,9 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur elsewhere."""
     left = repeats.remove_repeats(read(spark, tables, "documents"), new_run_dir(spark, "repeats"), length=200)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their terms."""
+    documents, items = read(spark, tables, "documents"), read(spark, tables, "benchmark")
+    return ranking.rank_documents(documents, items, new_run_dir(spark, "ranking"), k=50)

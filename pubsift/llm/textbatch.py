@@ -68,12 +68,12 @@ class TextBatch:
             first = last
         return out
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def words(self, separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end byte of each word, and the index of its text."""
         if not len(self.data):
             none = np.zeros(0, np.int64)
             return none, none, none
-        inside = ~SPACES[self.data]
+        inside = ~separators[self.data]
         first = self.offsets[:-1][self.offsets[:-1] < len(self.data)]
         starts, ends = inside.copy(), inside.copy()
         starts[1:] &= ~inside[:-1]
