@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pubsift.llm import decontaminate, langid, ngrams, quality, ranking, repeats, secrets, simhash, toxicity, warc
+from pubsift.llm import decontaminate, exact, langid, ngrams, quality, ranking, repeats, secrets, simhash, toxicity, warc
 from pubsift.llm.bpe import BPECodec
 from pubsift.session import new_run_dir
 from pubsift.sources.tables import staged
@@ -135,3 +135,13 @@ def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The 50 documents that match each benchmark item best by their terms."""
     documents, items = read(spark, tables, "documents"), read(spark, tables, "benchmark")
     return ranking.rank_documents(documents, items, new_run_dir(spark, "ranking"), k=50)
+
+
+def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents have equal texts, and which one of each group stays."""
+    documents, folder = read(spark, tables, "documents"), new_run_dir(spark, "exact-copies")
+    # A pattern, because a stream reads a single file only by one.
+    landed = spark.readStream.schema(documents.schema).parquet(f"{tables}/{{documents}}.parquet")
+    exact.start_deduplication(landed, folder).awaitTermination()
+    groups = staged(exact.text_groups(spark, folder, documents.schema["doc_id"].dataType.simpleString()), f"{folder}/groups")
+    return exact.mark_copies(documents, groups).select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
