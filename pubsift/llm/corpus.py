@@ -142,6 +142,6 @@ def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     documents, folder = read(spark, tables, "documents"), new_run_dir(spark, "exact-copies")
     # A pattern, because a stream reads a single file only by one.
     landed = spark.readStream.schema(documents.schema).parquet(f"{tables}/{{documents}}.parquet")
-    exact.start_deduplication(landed, folder).awaitTermination()
+    exact.start_deduplication(landed, folder, slots=documents.count() // 500 + 1).awaitTermination()
     groups = staged(exact.text_groups(spark, folder, documents.schema["doc_id"].dataType.simpleString()), f"{folder}/groups")
-    return exact.mark_copies(documents, groups).select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+    return exact.mark_copies(documents, groups).select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))

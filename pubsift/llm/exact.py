@@ -9,6 +9,7 @@ contents are read back and compared byte by byte before the text counts as a cop
 from __future__ import annotations
 
 import hashlib
+import json
 import zlib
 from collections.abc import Callable, Iterator
 from uuid import uuid4
@@ -21,43 +22,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.streaming import StreamingQuery
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PLACE = "file string, start bigint, size bigint"
-ARRIVED = f"digest binary, id string, copies bigint, {PLACE}"
-KNOWN = ", ".join(f"first_{field}" for field in f"id string, {PLACE}".split(", "))
-MEMBERS = "digest binary, id string, copies bigint"
+# State in RocksDB.  A deployment has many stores, most of them small, so none reserves disk space ahead.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+MEMBERS = "digest string, id string, copies bigint"
+# A place names a file of contents, where the content starts and how long it is there.
+ARRIVED = f"slot bigint, {MEMBERS}, place string"
+KNOWN = f"{MEMBERS}, place string, first_place string"
 
 
-def sha256(text: bytes) -> bytes:
-    return hashlib.sha256(text).digest()
+def sha256(text: bytes) -> str:
+    return hashlib.sha256(text).hexdigest()
 
 
 def text_digest(text: Column) -> Column:
-    """SHA-256 of the UTF-8 text with A-Z lower-cased; NULL counts as empty."""
+    """SHA-256 in hexadecimal of the UTF-8 text with A-Z lower-cased; NULL counts as empty."""
 
-    @arrow_udf("binary")
+    @arrow_udf("string")
     def digested(texts: pa.Array) -> pa.Array:
-        return pa.array([sha256((t.as_py() or b"").lower()) for t in texts], pa.binary())
+        return pa.array([sha256((t.as_py() or b"").lower()) for t in texts], pa.string())
 
     return digested(F.encode(text, "UTF-8"))
 
 
-def read_content(shared: FileSystem, folder: str, file: str, start: int, size: int) -> bytes:
+def read_content(shared: FileSystem, folder: str, place: str) -> bytes:
+    file, start, size = place.split(":")
     with shared.open_input_file(f"{folder}/{file}") as stored:
-        stored.seek(start)
-        return zlib.decompress(stored.read(size))
+        stored.seek(int(start))
+        return zlib.decompress(stored.read(int(size)))
 
 
 def start_deduplication(
-    texts: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text", digest: Callable[[bytes], bytes] = sha256
+    texts: DataFrame, folder: str, slots: int, doc_id: str = "doc_id", text: str = "text", digest: Callable[[bytes], str] = sha256
 ) -> StreamingQuery:
     """Take in all that the stream ``texts`` has now, then stop.
 
     Texts are equal if they are identical once A-Z is lower-cased.  State,
     contents and group members stay below ``folder``: started again on the same
     folder, the query goes on with what landed since.  :func:`text_groups` reads
-    the result.  Two different texts with one digest end the query with an
+    the result.  Digests share the keys of the state: ``slots`` is how many keys
+    there are, about one per 500 texts expected in all, and must not change for
+    one folder.  Two different texts with one digest end the query with an
     error, as no answer would be right.
     """
     spark = texts.sparkSession
@@ -67,7 +74,7 @@ def start_deduplication(
         shared.create_dir(root)
         for batch in batches:
             # Copies in one batch become one row, so a very frequent text stays small.
-            seen: dict[bytes, list] = {}
+            seen: dict[str, list] = {}
             file, end = uuid4().hex, 0
             with shared.open_output_stream(f"{root}/{file}", compression=None) as out:
                 for name, content in zip(batch["id"], batch["text"]):
@@ -80,47 +87,48 @@ def start_deduplication(
                     else:
                         packed = zlib.compress(plain, 1)
                         out.write(packed)
-                        seen[key] = [name.as_py(), 1, file, end, len(packed), plain]
+                        seen[key] = [name.as_py(), 1, f"{file}:{end}:{len(packed)}", plain]
                         end += len(packed)
-            ids, copies, files, starts, sizes, _ = zip(*seen.values())
+            ids, copies, places, _ = zip(*seen.values())
+            slot = [zlib.crc32(key.encode()) % slots for key in seen]
             named = pa.array([None if i is None else str(i) for i in ids], pa.string())
-            columns = [pa.array(list(seen), pa.binary()), named, *map(pa.array, (copies, files, starts, sizes))]
-            yield pa.RecordBatch.from_arrays(columns, ["digest", "id", "copies", "file", "start", "size"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (slot, list(seen))), named, *map(pa.array, (copies, places))], ["slot", "digest", "id", "copies", "place"])
 
     def remember(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        # Identifier and place of the first text with each digest.
+        known = json.loads(state.get[0]) if state.exists else {}
         for rows in frames:
-            if not state.exists:
-                first = rows.iloc[0]
-                state.update((first["id"], first["file"], int(first["start"]), int(first["size"])))
-            first_id, file, start, size = state.get
-            yield rows.assign(first_id=first_id, first_file=file, first_start=start, first_size=size)
+            firsts = [known.setdefault(*new)[1] for new in zip(rows["digest"], zip(rows["id"], rows["place"]))]
+            yield rows.drop(columns="slot").assign(first_place=firsts)
+        state.update((json.dumps(known),))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared, root = FileSystem.from_uri(f"{folder}/contents")
         for batch in batches:
-            places = batch.select(["first_file", "first_start", "first_size", "file", "start", "size"]).to_pylist()
             known, content = None, b""
-            for place in sorted((tuple(p.values()) for p in places)):
-                if place[:3] != place[3:]:
-                    if known != place[:3]:
-                        known, content = place[:3], read_content(shared, root, *place[:3])
-                    same_bytes(content, read_content(shared, root, *place[3:]))
+            for first, own in sorted(zip(batch["first_place"].to_pylist(), batch["place"].to_pylist())):
+                if first != own:
+                    if known != first:
+                        known, content = first, read_content(shared, root, first)
+                    same_bytes(content, read_content(shared, root, own))
             yield batch.select(["digest", "id", "copies"])
 
     def confirm(arrived: DataFrame, number: int) -> None:
         # Dealt by place, so the copies of one text are compared in many tasks.
-        checked = arrived.repartition("file", "start").mapInArrow(compare, MEMBERS)
+        checked = arrived.repartition("place").mapInArrow(compare, MEMBERS)
         checked.write.mode("overwrite").parquet(f"{folder}/members/batch={number}")
 
     spark.createDataFrame([], MEMBERS).write.mode("ignore").parquet(f"{folder}/members/batch=-1")
     stored = texts.select(F.col(doc_id).alias("id"), F.encode(text, "UTF-8").alias("text")).mapInArrow(store, ARRIVED)
-    known = stored.groupBy("digest").applyInPandasWithState(remember, f"{ARRIVED}, {KNOWN}", f"id string, {PLACE}", "append", "NoTimeout")
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ON_DISK)
+    known = stored.groupBy("slot").applyInPandasWithState(remember, KNOWN, "known string", "append", "NoTimeout")
+    before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
+    for key, value in STATE_ON_DISK.items():
+        spark.conf.set(key, value)
     try:
         return known.writeStream.foreachBatch(confirm).option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     finally:
-        spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def same_bytes(one: bytes, other: bytes) -> None:

@@ -25,12 +25,12 @@ def take_in(spark, docs, folder, **options):
     """Land ``docs`` as a further file and let the stream take in what is new."""
     docs.write.mode("append").parquet(folder + "/landed")
     stream = spark.readStream.schema(docs.schema).parquet(folder + "/landed")
-    exact.start_deduplication(stream, folder + "/work", **options).awaitTermination()
+    exact.start_deduplication(stream, folder + "/work", slots=3, **options).awaitTermination()
 
 
 def marked(spark, docs, folder):
     rows = exact.mark_copies(docs, exact.text_groups(spark, folder + "/work", "long")).collect()
-    return sorted(((r.doc_id, r.keep_id, r.group_size, r.kept, r.digest.hex()) for r in rows), key=str)
+    return sorted(((r.doc_id, r.keep_id, r.group_size, r.kept, r.digest) for r in rows), key=str)
 
 
 def test_copies_are_found_across_restarts(spark, odd_docs, odd_rows, folder):
@@ -48,14 +48,14 @@ def test_copies_are_found_across_restarts(spark, odd_docs, odd_rows, folder):
 def test_texts_that_only_share_a_digest_are_not_merged(spark, folder):
     docs = spark.createDataFrame([(1, "one"), (2, "two")], "doc_id long, text string")
     with pytest.raises(StreamingQueryException, match="same digest"):
-        take_in(spark, docs.coalesce(1), folder, digest=lambda text: b"always")
+        take_in(spark, docs.coalesce(1), folder, digest=lambda text: "always")
 
 
 def test_later_texts_are_compared_with_stored_bytes(spark, folder):
     docs = spark.createDataFrame([(1, "one")], "doc_id long, text string")
-    take_in(spark, docs, folder, digest=lambda text: b"always")
+    take_in(spark, docs, folder, digest=lambda text: "always")
     with pytest.raises(StreamingQueryException, match="same digest"):
-        take_in(spark, spark.createDataFrame([(2, "two")], docs.schema), folder, digest=lambda text: b"always")
+        take_in(spark, spark.createDataFrame([(2, "two")], docs.schema), folder, digest=lambda text: "always")
 
 
 def test_report_covers_a_table_folder(spark, odd_docs, odd_rows, no_docs, folder):
