@@ -2,15 +2,19 @@
 
 Every query keeps a checkpoint, so a restart neither rereads nor loses a
 file, and every micro-batch writes through ``foreachBatch`` with writes that
-are idempotent per batch: a replayed batch finds its output already
-committed and changes nothing.  No query keeps unbounded state: copies of a
-record sit in one archive, so each batch removes its own copies, and
-statistics are kept as per-batch partial sums.
+are idempotent: a replayed batch finds its output already committed and changes
+nothing.  No query keeps unbounded state: copies of a record sit in one archive,
+so each batch removes its own copies, and statistics are kept as partial sums.
+
+A damaged upload stops nothing.  Its name waits in a table, and it is tried
+again with every later batch and at every start, until a good copy has landed.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +24,60 @@ from pubsift.operators import files, scoring, screen
 from pubsift.operators.store import VersionedTable
 from pubsift.plans import jobs
 from pubsift.schemas import LISTING
-from pubsift.sources.archives import BATCH_BYTES, archive_stream, records_from_scan
-
+from pubsift.sources.archives import BATCH_BYTES, landed_archives_stream, read_citation_archives, whole_archives
+from pubsift.sources.tables import staged
 
 _ARRIVALS = "id string, source_file string, record_pos bigint"
+_DAMAGED = "name string"
+
+
+def damaged_archives(spark: SparkSession, work_root: str, handled: DataFrame) -> DataFrame:
+    """``name`` of each archive that was damaged when last read, unless its ``id`` is ``handled``."""
+    found = spark.read.schema(_DAMAGED).parquet(f"{work_root}/damaged").select("name").distinct()
+    return found.join(handled.select(F.col("id").alias("name")), "name", "left_anti")
+
+
+def _follow_archives(
+    spark: SparkSession,
+    landing: str,
+    checkpoint: str,
+    work_root: str,
+    handled: Callable[[], DataFrame],
+    handle: Callable[[list[str], str], None],
+    available_now: bool,
+    bytes_per_batch: int,
+) -> StreamingQuery:
+    """Hand every data archive of ``landing`` that decompresses to its end, and
+    whose ``id`` is not ``handled`` yet, to ``handle``: paths and a label that is
+    always the same for the same archives."""
+
+    def take(names: DataFrame) -> None:
+        fresh = names.where(files.is_data_file(F.col("name"))).distinct().join(handled().select(F.col("id").alias("name")), "name", "left_anti")
+        # One name per new archive: Spark lists the files of a scan on the driver anyway.
+        paths = sorted(f"{landing.rstrip('/')}/{r['name']}" for r in fresh.collect())
+        if not paths:
+            return
+        label = hashlib.sha256("\n".join(paths).encode()).hexdigest()[:16]
+        checked = staged(whole_archives(spark, paths), f"{work_root}/checked-{label}")
+        damaged = checked.where(~F.col("whole")).select("name")
+        damaged.write.mode("overwrite").parquet(f"{work_root}/damaged/label={label}")
+        bad = {r["name"] for r in damaged.collect()}
+        whole = [path for path in paths if path.rsplit("/", 1)[-1] not in bad]
+        if whole:
+            handle(whole, hashlib.sha256("\n".join(whole).encode()).hexdigest()[:16])
+
+    def batch(landed: DataFrame, number: int) -> None:
+        take(landed.select(F.regexp_extract("path", "[^/]*$", 0).alias("name")))
+        retry()
+
+    def retry() -> None:
+        take(damaged_archives(spark, work_root, handled()))
+
+    spark.createDataFrame([], _DAMAGED).write.mode("ignore").parquet(f"{work_root}/damaged/label=none")
+    retry()
+    stream = landed_archives_stream(spark, landing, bytes_per_batch=bytes_per_batch)
+    writer = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def start_incremental_ingest(
@@ -47,52 +101,41 @@ def start_incremental_ingest(
 
     ``published`` names the archives' layout, as in ``read_citation_archives``.
     Each micro-batch takes the next archives in landing order, skips those
-    the ledger already knows, sets unreadable records aside, runs the
-    shared screening chain and upserts the positives.  For one id a later
-    archive wins.  The ledger records the batch's archives after the store
-    write.
+    the ledger already knows and those that are damaged, sets unreadable records
+    aside, runs the shared screening chain and upserts the positives.  For one id
+    a later archive wins, also when an earlier one was repaired after it.  The
+    ledger records the batch's archives after the store write, so
+    :func:`damaged_archives` with the ledger tells which ones still wait.
     """
     threshold = scoring.check_threshold(threshold)
     scorer = scorer or scoring.stub_scorer()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{checkpoint}#{batch_id}"
-        if store.tagged_version(tag) is not None and ledger.tagged_version(tag) is not None:
-            return
-        known = ledger.read()
-        records = records_from_scan(batch, published=published).join(
-            known.select(F.col("id").alias("source_file")), "source_file", "left_anti"
-        )
-        records = records.where(files.is_data_file(F.col("source_file")))
-        jobs.write_rejects(records, f"{work_root}/rejects", f"batch-{batch_id}")
+    def handle(paths: list[str], label: str) -> None:
+        tag = f"{checkpoint}#{label}"
+        records = read_citation_archives(spark, paths, published=published)
+        jobs.write_rejects(records, f"{work_root}/rejects", f"batch-{label}")
         enriched = jobs.screen_score_enrich(
             screen.readable(records), supplements, scorer, threshold, min_year, as_of,
-            stage_path=f"{work_root}/batch-{batch_id}/positives",
+            stage_path=f"{work_root}/batch-{label}/positives",
         )
         # Archives may land out of order: a row that the stream wrote is only
-        # replaced from a later archive or place.
-        mine = f"/batch={batch_id}/"
+        # replaced from the same or a later archive and place.
         place = F.struct("source_file", "record_pos")
-        before = spark.read.schema(_ARRIVALS).parquet(f"{work_root}/arrivals").where(~F.col("_metadata.file_path").contains(mine))
+        before = spark.read.schema(_ARRIVALS).parquet(f"{work_root}/arrivals").where(~F.col("_metadata.file_path").contains(f"/batch={label}/"))
         latest = before.groupBy("id").agg(F.max(place).alias("latest"))
-        now = spark.read.parquet(f"{work_root}/batch-{batch_id}/positives").select("id", "source_file", "record_pos")
-        later = now.join(latest, "id", "left").where(F.col("latest").isNull() | (place > F.col("latest"))).select(*now.columns)
-        later.write.mode("overwrite").parquet(f"{work_root}/arrivals/batch={batch_id}")
-        winners = spark.read.schema(_ARRIVALS).parquet(f"{work_root}/arrivals/batch={batch_id}")
-        enriched = enriched.join(winners.select("id"), "id", "left_semi")
-        jobs.stage_and_upsert(spark, enriched, store, f"{work_root}/batch-{batch_id}", tag)
-        handled = records.select(F.col("source_file").alias("id")).distinct()
-        new = handled.select("id", F.col("id").alias("filename"), F.create_map().cast("map<string,string>").alias("facts"))
-        ledger.commit(files.ledger_update(known, new), tag)
-
-    spark.createDataFrame([], _ARRIVALS).write.mode("ignore").parquet(f"{work_root}/arrivals/batch=-1")
-    stream = archive_stream(spark, landing, bytes_per_batch=bytes_per_batch)
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+        now = spark.read.parquet(f"{work_root}/batch-{label}/positives").select("id", "source_file", "record_pos")
+        later = now.join(latest, "id", "left").where(F.col("latest").isNull() | (place >= F.col("latest"))).select(*now.columns)
+        winners = staged(later, f"{work_root}/arrivals/batch={label}")
+        jobs.stage_and_upsert(spark, enriched.join(winners.select("id"), "id", "left_semi"), store, f"{work_root}/batch-{label}", tag)
+        names = spark.createDataFrame([(path.rsplit("/", 1)[-1],) for path in paths], "id string")
+        new = names.select("id", F.col("id").alias("filename"), F.create_map().cast("map<string,string>").alias("facts"))
+        ledger.commit(files.ledger_update(ledger.read(), new), tag)
 
+    spark.createDataFrame([], _ARRIVALS).write.mode("ignore").parquet(f"{work_root}/arrivals/batch=none")
+    return _follow_archives(spark, landing, checkpoint, work_root, ledger.read, handle, available_now, bytes_per_batch)
 
-_PARTIAL_SCHEMA = "tested bigint, hits bigint, hit_probability_sum double"
+
+_PARTIAL_SCHEMA = "tested bigint, hits bigint, hit_probability_sum double, archives array<string>"
 
 
 def start_stream_hit_stats(
@@ -109,15 +152,15 @@ def start_stream_hit_stats(
 ) -> StreamingQuery:
     """Keep hit statistics of the landed archives current.
 
-    Each micro-batch writes one row of partial counts to
-    ``stats_root/batch=<id>``; a replay finds the folder and writes nothing.
-    :func:`current_hit_stats` sums the partials.
+    Each batch of archives writes one row of partial counts below ``stats_root``;
+    a replay overwrites it with the same row.  :func:`current_hit_stats` sums the
+    partials.  Damaged archives count once a good copy has landed.
     """
     threshold = scoring.check_threshold(threshold)
     scorer = scorer or scoring.stub_scorer()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        records = screen.eligible_records(records_from_scan(batch), min_year)
+    def handle(paths: list[str], label: str) -> None:
+        records = screen.eligible_records(read_citation_archives(spark, paths), min_year)
         scored = scoring.classify(records, scorer, threshold)
         hit = F.col("classification") == 1
         partial = scored.agg(
@@ -125,15 +168,14 @@ def start_stream_hit_stats(
             F.count_if(hit).alias("hits"),
             F.coalesce(F.sum(F.when(hit, F.col("probability"))), F.lit(0.0)).alias("hit_probability_sum"),
         )
-        # A replay recomputes the same partial from the same files, so it may
-        # overwrite whatever an interrupted attempt left.
-        partial.coalesce(1).write.mode("overwrite").parquet(f"{stats_root}/batch={batch_id}")
+        names = F.array(*[F.lit(path.rsplit("/", 1)[-1]) for path in paths])
+        partial.withColumn("archives", names).coalesce(1).write.mode("overwrite").parquet(f"{stats_root}/batch={label}")
 
-    spark.createDataFrame([], _PARTIAL_SCHEMA).write.mode("ignore").parquet(f"{stats_root}/batch=-1")
-    stream = archive_stream(spark, landing, bytes_per_batch=bytes_per_batch)
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    def counted() -> DataFrame:
+        return spark.read.schema(_PARTIAL_SCHEMA).parquet(stats_root).select(F.explode("archives").alias("id"))
+
+    spark.createDataFrame([], _PARTIAL_SCHEMA).write.mode("ignore").parquet(f"{stats_root}/batch=none")
+    return _follow_archives(spark, landing, checkpoint, f"{checkpoint}-work", counted, handle, available_now, bytes_per_batch)
 
 
 def current_hit_stats(spark: SparkSession, stats_root: str) -> DataFrame:

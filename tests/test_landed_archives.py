@@ -9,8 +9,8 @@ from pubsift.operators.store import VersionedTable
 from pubsift.plans.jobs import run_landed_update
 from pubsift.schemas import ARRIVAL_FIELDS, CITATION_FIELDS, DOCUMENT, LEDGER
 from pubsift.sources import delimited
-from pubsift.sources.archives import read_citation_archives, read_supplement_archives
-from pubsift.streaming.ingest import start_incremental_ingest
+from pubsift.sources.archives import read_citation_archives, read_supplement_archives, unknown_elements
+from pubsift.streaming.ingest import damaged_archives, start_incremental_ingest
 
 
 def article(pmid, body=""):
@@ -31,6 +31,26 @@ def test_a_malformed_record_costs_only_itself(spark, tmp_path):
     assert "<PMID>2</PMID>" in rows[2].corrupt_record and "<PMID>3</PMID>" not in rows[2].corrupt_record
 
 
+def test_inline_markup_becomes_plain_text(spark, tmp_path):
+    title = "Effect of <i>E. <sup>c</sup>oli</i> on &lt;i&gt;cells&lt;/i&gt; &amp; <sub/>more"
+    records = [article(1).replace("T1", title), article(2, "<Abstract><AbstractText><i><sup>A</sup></i> b</AbstractText></Abstract>"), article(3)]
+    land(tmp_path, "pubmed27n0001.xml.gz", "PubmedArticleSet", records)
+    rows = read_citation_archives(spark, str(tmp_path)).orderBy("record_pos").collect()
+    assert [r.title for r in rows] == ["Effect of E. coli on <i>cells</i> & more", "T2", "T3"]
+    assert [r.abstract for r in rows] == [None, "A b", None] and not any(r.corrupt_record for r in rows)
+
+
+def test_further_elements_can_be_kept(spark, tmp_path):
+    extra = "<Language>eng</Language><Language>fre</Language><Pages><First>1</First></Pages>"
+    last = article(2).replace("</MedlineCitation>", "<Owner>X</Owner></MedlineCitation><PubmedData><Status>ok</Status></PubmedData>")
+    land(tmp_path, "pubmed27n0001.xml.gz", "PubmedArticleSet", [article(1, extra), last])
+    found = unknown_elements(spark, str(tmp_path))
+    assert found == [("Article", "Language"), ("Article", "Pages"), ("MedlineCitation", "Owner"), ("PubmedData", "Status")]
+    one, two = read_citation_archives(spark, str(tmp_path), further=found).orderBy("record_pos").collect()
+    assert (one.Article_Language, one.Article_Pages, one.MedlineCitation_Owner) == (["eng", "fre"], ["<First>1</First>"], None)
+    assert (two.Article_Language, two.MedlineCitation_Owner, two.PubmedData_Status, two.pmid) == (None, ["X"], ["ok"], "2")
+
+
 def test_usual_article_layout(spark, tmp_path):
     body = (
         '<Journal><ISSN IssnType="Print">1234-5678</ISSN><Title>J</Title></Journal><AuthorList><Author><LastName>Nowhere</LastName>'
@@ -121,3 +141,39 @@ def test_an_older_archive_that_lands_late_replaces_nothing(spark, tmp_path):
             work_root=f"{tmp_path}/work", as_of=dt.datetime(2026, 1, 1), threshold=0.0,
         ).awaitTermination()
     assert {r.id: r.journal.title for r in store.read().collect()} == {"7": "new", "8": "only"}
+
+
+def test_a_damaged_upload_stops_no_stream(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    store = VersionedTable(spark, f"{tmp_path}/store", DOCUMENT)
+    ledger = VersionedTable(spark, f"{tmp_path}/ledger", LEDGER)
+    nobody = spark.createDataFrame([], T.StructType(ARRIVAL_FIELDS + CITATION_FIELDS))
+
+    def follow():
+        start_incremental_ingest(
+            spark, landing=str(landing), supplements=nobody, store=store, ledger=ledger, checkpoint=f"{tmp_path}/checkpoint",
+            work_root=f"{tmp_path}/work", as_of=dt.datetime(2026, 1, 1), threshold=0.0, bytes_per_batch=1,
+        ).awaitTermination()
+        waiting = {r.name for r in damaged_archives(spark, f"{tmp_path}/work", ledger.read()).collect()}
+        return {r.id: r.journal.title for r in store.read().collect()}, waiting
+
+    # Deliberately mis-nested, cut short and emptied for this test.
+    broken = "<PubmedArticle><MedlineCitation><PMID>9</PMID><Article><b><i>x</b></i></Article></MedlineCitation></PubmedArticle>"
+    for n, journal in enumerate(["first", "second", "third"], 1):
+        land(landing, f"pubmed27n000{n}.xml.gz", "PubmedArticleSet", [article(7, ELIGIBLE.format(journal)), broken, article(n, ELIGIBLE.format(journal))])
+    names = [landing / f"pubmed27n000{n}.xml.gz" for n in (1, 2, 3)]
+    complete = [name.read_bytes() for name in names]
+    names[0].write_bytes(complete[0][: len(complete[0]) // 2])
+    names[2].write_bytes(complete[2][:-3])
+    assert follow() == ({"7": "second", "2": "second"}, {names[0].name, names[2].name})
+    # A repaired earlier archive adds its own records but replaces no later one.
+    names[0].write_bytes(complete[0])
+    assert follow() == ({"7": "second", "1": "first", "2": "second"}, {names[2].name})
+    names[2].write_bytes(complete[2])
+    done = follow()
+    assert done == ({"7": "third", "1": "first", "2": "second", "3": "third"}, set())
+    version = store.current()
+    assert follow() == done and store.current() == version
+    rejects = spark.read.parquet(f"{tmp_path}/work/rejects/*").select("source_file", "record_pos").collect()
+    assert sorted(map(tuple, rejects)) == [(name.name, 1) for name in names]
