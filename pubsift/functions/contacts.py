@@ -62,6 +62,13 @@ def author_emails_in_order(authors: Column) -> Column:
     return F.array_distinct(F.flatten(lists))
 
 
+def all_addresses(authors: Column, correspondence: Column) -> Column:
+    """Every address an article can be sent to, once: its authors' and those of
+    its correspondence entries.  NULL and empty ones are left out."""
+    entries = author_emails_in_order(correspondence)
+    return F.filter(F.array_union(author_emails_in_order(authors), entries), lambda e: e != "")
+
+
 def contact_author(authors: Column) -> Column:
     """The last author with a non-NULL email list, else the last author."""
     with_emails = F.filter(authors, lambda a: a["emails"].isNotNull())

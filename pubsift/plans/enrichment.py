@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pubsift.functions.contacts import all_addresses
 from pubsift.operators import documents, enrich, feed, scoring, screen
+from pubsift.operators.matching import largest_matching
 from pubsift.plans.settings import JOB_THRESHOLD, MIN_YEAR, REPORT_AS_OF
 from pubsift.schemas import ARRIVAL_COLUMNS, CITATION_COLUMNS, DOCUMENT_COLUMNS
+from pubsift.session import new_run_dir
 from pubsift.sources.tables import (
     ARTICLE_STORE,
     CITATION_RECORDS,
@@ -33,6 +36,21 @@ def supplement_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.supplement_join(store, _supplements(spark, base_dir)).select(*DOCUMENT_COLUMNS)
 
 
+def outreach_matching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One mailing that brings as many stored articles as possible to somebody,
+    with no address written to twice.
+
+    A mail merge picks one address per article, so articles that share it lose
+    their mail.  Here each article may go to any of its authors' or
+    correspondence addresses.
+    """
+    articles = supplement_join(spark, base_dir).where(F.col("pub_date").isNotNull())
+    addresses = all_addresses(F.col("author_list"), F.col("correspondence"))
+    links = articles.select(F.col("id").alias("a"), F.explode(addresses).alias("b"))
+    plan = largest_matching(links, new_run_dir(spark, "matching"))
+    return plan.select(F.col("a").alias("id"), F.col("b").alias("emailRecipientAddress"))
+
+
 def author_email_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each stored document matched to a contact record: id and merged authors."""
     store = read_table(spark, base_dir, ARTICLE_STORE)
