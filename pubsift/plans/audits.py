@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubsift.functions.citations import is_eligible, is_plain_journal_article, published_since
-from pubsift.operators import documents, people, scoring, screen, stats
+from pubsift.operators import documents, identities, people, scoring, screen, stats
 from pubsift.operators.feed import with_contact
 from pubsift.plans import screening
 from pubsift.plans.settings import JOB_THRESHOLD, MIN_YEAR
@@ -104,3 +104,10 @@ def same_person_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every author address in the corpus, the contact records and the store, with the person it belongs to."""
     tables = [read_table(spark, base_dir, t).select("author_list") for t in (CITATION_RECORDS, PMC_SUPPLEMENTS, ARTICLE_STORE)]
     return people.same_person_addresses(tables[0].union(tables[1]).union(tables[2]), new_run_dir(spark, "people"))
+
+
+def author_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every author entry of the corpus, the contact records and the store, with
+    a person id that spelling variants share and namesakes do not."""
+    tables = [read_table(spark, base_dir, t).select("pmid", "author_list") for t in (CITATION_RECORDS, PMC_SUPPLEMENTS, ARTICLE_STORE)]
+    return identities.author_identities(tables[0].union(tables[1]).union(tables[2]), new_run_dir(spark, "identities"))
