@@ -183,8 +183,9 @@ def learn_languages(labelled: DataFrame, lang: str = "lang", text: str = "text",
                 scripts[k] += np.bincount(script, minlength=len(SCRIPTS) + 1)
         yield pa.RecordBatch.from_pydict({"grams": [grams.tobytes()], "scripts": [scripts.tobytes()]})
 
-    # The choice is bounded, so few tasks suffice and few tables come back.
-    parts = chosen.select("lang", "text").coalesce(6).mapInArrow(count, "grams binary, scripts binary").collect()
+    # Every task looks for chosen documents; their number is bounded, so few
+    # tasks then count them and few tables come back.
+    parts = chosen.select("lang", "text").repartition(6).mapInArrow(count, "grams binary, scripts binary").collect()
     grams = sum(np.frombuffer(p["grams"], np.int64).reshape(len(languages), SLOTS) for p in parts)
     scripts = sum(np.frombuffer(p["scripts"], np.int64).reshape(len(languages), -1) for p in parts)
     smooth = grams + 0.5
