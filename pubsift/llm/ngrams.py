@@ -1,8 +1,10 @@
 """Interpolated modified Kneser-Ney n-gram models over a whole corpus.
 
-N-grams are counted by Spark and kept as arrays of sorted hashes, one file per
-hash range, in a folder that all executors share.  Workers map the files into
-memory and read only the pages that their lookups touch.
+Spark first counts the words and numbers them, the most frequent ones first, so
+that n-grams travel as short numbers.  N-grams are then counted and kept as
+arrays of sorted hashes, one file per hash range, in a folder that all
+executors share.  Workers map the files into memory and read only the pages
+that their lookups touch.
 """
 
 from __future__ import annotations
@@ -12,21 +14,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pubsift.llm.hasharrays import load, lookup, range_of, save, shared_path
-from pubsift.llm.textbatch import STEP_BYTES, TextBatch, mix
+from pubsift.llm.countarrays import CountArray, lookup, opened, places, row_hash, save
+from pubsift.llm.hasharrays import shared_path
+from pubsift.llm.textbatch import STEP_BYTES, TextBatch
 
-# Words travel as 48-bit hashes; 0 stands before a text's first word, 1 after its last.
-WORD_BYTES = 6
-BEGIN, END = np.uint64(0), np.uint64(1)
+# Words are 48-bit hashes until they are numbered; 1 stands after a text's last word.
+WORD_BITS = 48
+END = np.uint64(1)
+# Numbers that no counted word has: before a text's first word, and for words never counted.
+BEGIN, UNSEEN = np.uint64(0), np.uint64(2**64 - 1)
 # What an n-gram's entry counts: it itself (in the highest order its
-# occurrences, else the distinct words seen before it), its occurrences, and
-# as a context the sum of what follows it and how many followers have count
-# one, two, and three or more.
-FIELDS = ("count", "raw", "total", "ones", "twos", "more")
+# occurrences, else the distinct words seen before it), and as a context the
+# sum of what follows it and how many followers have count one, two, and three
+# or more.  The highest order has the first only.
+FIELDS = ("count", "total", "ones", "twos", "more")
 # Text counted together before the shuffle; its words are hashed in smaller steps.
 COUNTED_BYTES = 16 << 20
 
@@ -38,7 +44,7 @@ def tokens(batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
         ends = np.cumsum([0, *(offsets[-1] for _, offsets in parts)])
         return np.concatenate([w for w, _ in parts]), np.concatenate([[0], *(o[1:] + e for (_, o), e in zip(parts, ends))])
     starts, _, owner = batch.words()
-    words = batch.word_hashes(starts) >> np.uint64(64 - 8 * WORD_BYTES)
+    words = batch.word_hashes(starts) >> np.uint64(64 - WORD_BITS)
     words = np.maximum(words, np.uint64(2))
     counts = np.bincount(owner, minlength=len(batch))
     offsets = np.append(0, np.cumsum(counts + 1))
@@ -58,47 +64,69 @@ def grams(words: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
     return out
 
 
-def key(words: np.ndarray) -> np.ndarray:
-    """One hash per row of words."""
-    out = np.zeros(len(words), np.uint64)
-    for column in words.T:
-        out = mix(out + column + np.uint64(0x9E3779B97F4A7C15))
-    return out
+def word_key(words: np.ndarray) -> np.ndarray:
+    """Word hashes as keys of arrays, in the same order."""
+    return words << np.uint64(64 - WORD_BITS)
 
 
-def add_up(words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys, their words, and the sums of their values."""
-    keys = key(words)
-    order = np.argsort(keys, kind="stable")
+def add_up(keys: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, their columns, and the sums of their counts (each column x row)."""
+    order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    sums = np.add.reduceat(values[order], first, axis=0) if len(keys) else values
-    return keys[first], words[order[first]], sums
-
+    sums = np.stack([np.add.reduceat(c[order], first) if len(keys) else c for c in counts])
+    return keys[first], columns[:, order[first]], sums
 
-def packed(keys: np.ndarray, words: np.ndarray, values: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Entries as one row per hash range; ``keys`` are sorted."""
-    home = range_of(keys, parts)
-    cuts = np.searchsorted(home, np.arange(parts + 1))
-    short = np.ascontiguousarray(words).view(np.uint8).reshape(len(keys), -1, 8)[:, :, :WORD_BYTES]
-    values = values.astype(np.uint32)
-    rows = [(b, short[x:y].tobytes(), values[x:y].T.tobytes()) for b, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
-    part, word_bytes, value_bytes = zip(*rows) if rows else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(word_bytes, pa.binary()), pa.array(value_bytes, pa.binary())], ["part", "words", "counts"])
 
+PACKED = "part int, size int, widths binary, planes binary"
 
-PACKED = "part int, words binary, counts binary"
 
+def packed(home: np.ndarray, columns: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Rows of numbers (column x row) as one compressed row per hash range; ``home`` ascends.
 
-def unpacked(rows: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
-    words, values = [], []
-    for w, v in zip(rows["words"], rows["counts"]):
-        w = np.frombuffer(w.as_buffer(), np.uint8).reshape(-1, order, WORD_BYTES)
-        wide = np.zeros((len(w), order, 8), np.uint8)
-        wide[:, :, :WORD_BYTES] = w
-        words.append(wide.view(np.uint64)[:, :, 0])
-        values.append(np.frombuffer(v.as_buffer(), np.uint32).reshape(-1, len(w)).T)
-    return np.concatenate(words), np.concatenate(values).astype(np.int64)
+    Each range is ordered by its first number, of which only the steps are
+    kept.  Equal bytes of all rows stand together, without leading zero bytes.
+    """
+    cuts = np.searchsorted(home, np.arange(parts + 1))
+    rows = []
+    for part in np.flatnonzero(np.diff(cuts)):
+        own = columns[:, cuts[part] : cuts[part + 1]]
+        own = own.take(np.argsort(own[0]), axis=1)
+        own[0, 1:] -= own[0, :-1].copy()
+        widths = [(int(c.max()).bit_length() + 7) // 8 for c in own]
+        planes = b"".join(c.view(np.uint8).reshape(-1, 8)[:, :w].T.tobytes() for c, w in zip(own, widths))
+        rows.append((part, own.shape[1], bytes(widths), pa.compress(planes, codec="zstd", asbytes=True)))
+    kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], ["part", "size", "widths", "planes"])
+
+
+def unpacked(rows: pa.Table) -> np.ndarray:
+    """The numbers (column x row) of all packed rows."""
+    out = []
+    for size, widths, planes in zip(rows["size"].to_pylist(), rows["widths"].to_pylist(), rows["planes"]):
+        data, at = np.frombuffer(pa.decompress(planes.as_buffer(), size * sum(widths), codec="zstd"), np.uint8), 0
+        own = np.zeros((len(widths), size, 8), np.uint8)
+        for column, width in zip(own, widths):
+            column[:, :width] = data[at : at + size * width].reshape(width, size).T
+            at += size * width
+        own = own.view(np.uint64)[:, :, 0]
+        own[0] = np.cumsum(own[0], dtype=np.uint64)
+        out.append(own)
+    return np.concatenate(out, axis=1)
+
+
+def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each hash range of a task with all its numbers."""
+    if held := [b for b in batches if b.num_rows]:
+        table = pa.Table.from_batches(held)
+        for part in table["part"].unique().to_pylist():
+            yield part, unpacked(table.filter(pc.equal(table["part"], part)))
+
+
+def numbered(words: np.ndarray, home: str, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each word was counted, and its number."""
+    counts, numbers = lookup(f"{home}/words", parts, 2, word_key(words))
+    return counts, np.where(counts > 0, numbers.astype(np.uint64), UNSEEN)
 
 
 @dataclass(frozen=True)
@@ -118,33 +146,82 @@ class NgramModel:
     kinds: tuple[int, int, int]
     discounts: tuple[tuple[float, float, float], ...]
 
-    def lookup(self, order: int, keys: np.ndarray) -> np.ndarray:
-        """Fields (field x key) of n-grams by hash; zeros for those never seen."""
-        fields = 1 if order == self.order else len(FIELDS)
-        return lookup(f"{self.folder}/{order}", self.parts, fields, keys)
-
-    def probabilities(self, seen: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
-        """Probability of each row's last word after the ones before it."""
+    def probabilities(self, numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Probability of each word of the texts after the ones before it."""
         off = [np.array([0.0, *d]) for d in self.discounts]
 
         def reduced(count: np.ndarray, order: int) -> np.ndarray:
             return np.maximum(count - off[order - 1][np.minimum(count, 3)], 0)
 
+        def met(order: int) -> np.ndarray:
+            """Fields of the n-gram that ends with each word, then of the one before any text."""
+            fields = 1 if order == self.order else len(FIELDS)
+            return lookup(f"{self.folder}/{order}", self.parts, fields, row_hash(seen[-order:]))
+
+        seen = np.vstack([grams(numbers, offsets, self.order), np.full((1, self.order), BEGIN)]).T
+        before = np.arange(len(numbers)) - 1
+        before[offsets[:-1]] = len(numbers)
         total = max(self.contexts, 1)
         spare = np.dot(self.discounts[0], self.kinds) / total if self.contexts else 1.0
-        out = reduced(unigrams[0], 1) / total + spare / (self.vocabulary + 1)
+        found = met(1)
+        out = reduced(found[0, :-1], 1) / total + spare / (self.vocabulary + 1)
         for order in range(2, self.order + 1):
-            words = seen[:, -order:]
-            count = self.lookup(order, key(words))[0]
-            _, _, after, ones, twos, more = self.lookup(order - 1, key(words[:, :-1])).astype(np.float64)
+            after, ones, twos, more = found[1:, before].astype(np.float64)
+            found = met(order)
             known = after > 0
             after = np.where(known, after, 1)
             d = self.discounts[order - 1]
             spare = np.where(known, (d[0] * ones + d[1] * twos + d[2] * more) / after, 1)
-            out = np.where(known, reduced(count, order) / after, 0) + spare * out
+            out = np.where(known, reduced(found[0, :-1], order) / after, 0) + spare * out
         return out
 
 
+def number_words(texts: DataFrame, home: str, parts: int) -> tuple[int, int]:
+    """Count all words and number them from 1, frequent ones first; returns tokens and distinct words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for batch in TextBatch.of(rows["text"]).slices(COUNTED_BYTES):
+                words, often = np.unique(tokens(batch)[0], return_counts=True)
+                yield packed(places(word_key(words), parts)[0], np.stack([words, often.astype(np.uint64)]), parts)
+
+    def size_class(counts: np.ndarray) -> np.ndarray:
+        return 63 - np.frexp(counts.astype(np.float64))[1]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, columns in by_part(batches):
+            keys, _, counts = add_up(word_key(columns[0]), columns[:1], columns[1:].astype(np.int64))
+            save(f"{home}/counted/{part}", places(keys, parts)[1], counts, keys.view(np.int64))
+            classes = np.bincount(size_class(counts[0]), minlength=64)
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "tokens": [int(counts.sum())], "classes": [classes.tolist()]})
+
+    counted = texts.mapInArrow(count, PACKED).repartitionById(parts, F.col("part"))
+    found = sorted(counted.mapInArrow(merge, "part int, tokens long, classes array<long>").collect())
+    if not found:
+        return 0, 0
+    sizes = np.array([r.classes for r in found])
+    # By class, then by range: where the numbers of each class of each range start.
+    starts = (np.cumsum(sizes.T) - sizes.T.ravel()).reshape(sizes.T.shape).T + 1
+    first = {r.part: row for r, row in zip(found, starts)}
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for part in rows["id"].to_pylist():
+                if part in first:
+                    array = CountArray(f"{home}/counted/{part}")
+                    counts, keys = array.at(np.arange(len(array.rest)))
+                    kind = size_class(counts)
+                    order = np.argsort(kind, kind="stable")
+                    numbers = np.empty(len(kind), np.int64)
+                    within = np.arange(len(kind)) - np.searchsorted(kind[order], kind[order])
+                    numbers[order] = first[part][kind[order]] + within
+                    save(f"{home}/words/{part}", places(keys.view(np.uint64), parts)[1], counts[None], numbers)
+            yield pa.RecordBatch.from_pydict({"done": [rows.num_rows]})
+
+    texts.sparkSession.range(0, parts, 1, parts).mapInArrow(number, "done long").agg(F.sum("done")).collect()
+    return sum(r.tokens for r in found), int(sizes.sum())
+
+
 def _discounts(n: list[int]) -> tuple[float, float, float]:
     """Modified Kneser-Ney discounts from how many n-grams have count 1, 2, 3 and 4."""
     if min(n) <= 0:
@@ -160,44 +237,45 @@ def count_ngrams(docs: DataFrame, folder: str, order: int = 2, text: str = "text
     Each order is counted after the one above it, from whose distinct n-grams
     its continuation counts follow.  N-grams are summed before each shuffle
     and dealt by their hash, so a frequent word or pair loads no single task.
-    ``folder`` must be mounted on every machine.
+    Repeated rows count as often as they occur; without rows every word is
+    equally unlikely.  ``folder`` must be mounted on every machine.
     """
     if order < 2:
         raise ValueError("order must be at least 2")
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     home = f"{shared_path(folder)}/ngrams"
+    texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
+    n_tokens, vocabulary = number_words(texts, home, parts)
+
+    def sent(columns: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        keys, columns, counts = add_up(row_hash(columns), columns, counts)
+        return packed(places(keys, parts)[0], np.vstack([columns, counts.astype(np.uint64)]), parts)
 
     def first_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for batch in TextBatch.of(rows["text"]).slices(COUNTED_BYTES):
-                seen = grams(*tokens(batch), order)
-                yield packed(*add_up(seen, np.ones((len(seen), 1), np.int64)), parts)
+                words, offsets = tokens(batch)
+                seen = grams(numbered(words, home, parts)[1], offsets, order).T
+                yield sent(seen, np.ones((1, len(words)), np.int64))
 
     def level(k: int):
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = [b for b in batches if b.num_rows]
-            if not held:
-                return
-            table = pa.Table.from_batches(held)
-            for part in table["part"].unique().to_pylist():
-                words, values = unpacked(table.filter(pa.compute.equal(table["part"], part)), k)
-                keys, words, values = add_up(words, values)
-                save(f"{home}/{k}/{part}", keys, values)
-                count, raw = values[:, 0], values[:, min(1, values.shape[1] - 1)]
+            for part, columns in by_part(batches):
+                keys, words, counts = add_up(row_hash(columns[:k]), columns[:k], columns[k:].astype(np.int64))
+                save(f"{home}/{k}/{part}", places(keys, parts)[1], counts)
                 if k == 1:
-                    yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "words": [b""], "counts": [b""]})
                     continue
-                met = count > 0  # entries that are only contexts pass nothing on
-                nothing = np.zeros(int(met.sum()), np.int64)
-                count, raw, words = count[met], raw[met], words[met]
-                ended = np.stack([nothing + 1, raw, nothing, nothing, nothing, nothing], axis=1)
-                began = np.stack([nothing, nothing, count, count == 1, count == 2, count > 2], axis=1)
-                yield packed(*add_up(np.concatenate([words[:, 1:], words[:, :-1]]), np.concatenate([ended, began])), parts)
+                met = counts[0] > 0  # entries that are only contexts pass nothing on
+                count, words = counts[0, met], words[:, met]
+                nothing = np.zeros(len(count), np.int64)
+                ended = np.stack([nothing + 1, nothing, nothing, nothing, nothing])
+                began = np.stack([nothing, count, count == 1, count == 2, count > 2])
+                yield sent(np.hstack([words[1:], words[:-1]]), np.hstack([ended, began]))
 
         return merge
 
-    counted = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).mapInArrow(first_counts, PACKED)
+    counted = texts.mapInArrow(first_counts, PACKED)
     for k in range(order, 0, -1):
         counted = counted.repartitionById(parts, F.col("part")).mapInArrow(level(k), PACKED)
     counted.agg(F.count("*")).collect()
@@ -206,30 +284,25 @@ def count_ngrams(docs: DataFrame, folder: str, order: int = 2, text: str = "text
         for rows in batches:
             for part in rows["id"].to_pylist():
                 for k in range(1, order + 1):
-                    _, fields = load(f"{home}/{k}/{part}", 1 if k == order else len(FIELDS))
-                    n = np.bincount(np.minimum(fields[0], 5), minlength=6)
-                    used = fields[1] if k == 1 else fields[0]
-                    yield pa.RecordBatch.from_pydict(
-                        {"k": [k], "n": [n[1:5].tolist()], "more": [int(n[3:].sum())], "total": [int(fields[0].sum(dtype=np.int64))], "raw": [int(used.sum(dtype=np.int64))], "kinds": [int((used > 0).sum())]}
-                    )
-
-    per_part = spark.range(parts).mapInArrow(sums, "k long, n array<long>, more long, total long, raw long, kinds long")
-    found = {
-        r["k"]: r
-        for r in per_part.groupBy("k")
-        .agg(*[F.sum(F.get("n", F.lit(i))).alias(f"n{i + 1}") for i in range(4)], *[F.sum(c).alias(c) for c in ("more", "total", "raw", "kinds")])
-        .collect()
-    }
-    one = found[1]
+                    if array := opened(f"{home}/{k}/{part}"):
+                        count, often = array.tally()
+                        n = [int(often[count == i].sum()) for i in range(1, 5)]
+                        yield pa.RecordBatch.from_pydict({"k": [k], "n": [n], "more": [int(often[count > 2].sum())], "total": [int(count @ often)]})
+
+    per_part = spark.range(0, parts, 1, parts).mapInArrow(sums, "k long, n array<long>, more long, total long")
+    each = [F.sum(F.get("n", F.lit(i))).alias(f"n{i + 1}") for i in range(4)]
+    found = {r["k"]: r.asDict() for r in per_part.groupBy("k").agg(*each, F.sum("more").alias("more"), F.sum("total").alias("total")).collect()}
+    nothing = dict.fromkeys(("n1", "n2", "n3", "n4", "more", "total"), 0)
+    one = found.get(1, nothing)
     return NgramModel(
         folder=home,
         order=order,
         parts=parts,
-        tokens=one["raw"],
-        vocabulary=one["kinds"],
+        tokens=n_tokens,
+        vocabulary=vocabulary,
         contexts=one["total"],
         kinds=(one["n1"], one["n2"], one["more"]),
-        discounts=tuple(_discounts([found[k][f"n{i}"] for i in range(1, 5)]) for k in range(1, order + 1)),
+        discounts=tuple(_discounts([found.get(k, nothing)[f"n{i}"] for i in range(1, 5)]) for k in range(1, order + 1)),
     )
 
 
@@ -247,12 +320,11 @@ def score(text: Column, model: NgramModel) -> Column:
         columns = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]]
         for batch in TextBatch.of(texts).slices():
             words, offsets = tokens(batch)
-            seen = grams(words, offsets, model.order)
-            unigrams = model.lookup(1, key(seen[:, -1:]))
-            base = np.log10((unigrams[1] + 0.1) / (model.tokens + 0.1 * (model.vocabulary + 1)))
-            own = np.log10(model.probabilities(seen, unigrams))
+            counts, numbers = numbered(words, model.folder, model.parts)
+            base = np.log10((counts + 0.1) / (model.tokens + 0.1 * (model.vocabulary + 1)))
+            own = np.log10(model.probabilities(numbers, offsets))
             first = offsets[:-1]
-            for column, values in zip(columns, (np.ones(len(words), np.int64), (unigrams[1] > 0).astype(np.int64), base, own)):
+            for column, values in zip(columns, (np.ones(len(words), np.int64), (counts > 0).astype(np.int64), base, own)):
                 column.append(np.add.reduceat(values, first))
         return pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["n_tokens", "n_known", "base_score", "score"])
 
