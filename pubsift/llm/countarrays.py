@@ -38,6 +38,21 @@ def row_hash(columns: np.ndarray) -> np.ndarray:
     return out
 
 
+def ascending(keys: np.ndarray) -> np.ndarray:
+    """Positions in order of their keys.
+
+    Sorting numbers is several times faster than sorting positions by them, so
+    each position takes the place of its key's last bits; the few keys that
+    differ only there are put in order afterwards.
+    """
+    bits = np.uint64(len(keys).bit_length())
+    tagged = (keys >> bits << bits) | np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    found = keys[order]
+    return order[np.argsort(found, kind="stable")] if (found[1:] < found[:-1]).any() else order
+
+
 def save(path: str, place: np.ndarray, counts: np.ndarray, plain: np.ndarray | None = None) -> None:
     """Write entries in order of ``place``: ``counts`` (field x entry) and, if given, a number of its own for each.
 
@@ -85,7 +100,7 @@ class CountArray:
     def at(self, entries: np.ndarray) -> np.ndarray:
         """Counts, and the own number where there is one, of entries by position."""
         code = self.code[entries]
-        out = self.table[:, np.minimum(code, self.table.shape[1] - 1)]
+        out = self.table.take(np.minimum(code, self.table.shape[1] - 1), axis=1)
         if len(rare := np.flatnonzero(code == LISTED)):
             out[:, rare] = self.large[:, np.searchsorted(self.listed, entries[rare])]
         return out if self.plain is None else np.vstack([out, self.plain[entries]])
@@ -117,7 +132,11 @@ def opened(path: str) -> CountArray | None:
 
 def lookup(folder: str, parts: int, fields: int, keys: np.ndarray) -> np.ndarray:
     """What is stored (field x key) for each key; zeros for keys that no file holds."""
-    distinct, back = np.unique(keys, return_inverse=True)
+    order = ascending(keys)
+    ordered = keys[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])[: len(keys)]
+    distinct, back = ordered[new], np.empty(len(keys), np.int64)
+    back[order] = np.cumsum(new) - 1
     home, place = places(distinct, parts)
     out = np.zeros((fields, len(distinct)), np.int64)
     cuts = np.searchsorted(home, np.arange(parts + 1))
@@ -125,4 +144,4 @@ def lookup(folder: str, parts: int, fields: int, keys: np.ndarray) -> np.ndarray
         if array := opened(f"{folder}/{part}"):
             held, entries = array.find(place[cuts[part] : cuts[part + 1]])
             out[:, cuts[part] + held] = array.at(entries)
-    return out[:, back]
+    return out.take(back, axis=1)

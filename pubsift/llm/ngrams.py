@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pubsift.llm.countarrays import CountArray, lookup, opened, places, row_hash, save
+from pubsift.llm.countarrays import CountArray, ascending, lookup, opened, places, row_hash, save
 from pubsift.llm.hasharrays import shared_path
 from pubsift.llm.textbatch import STEP_BYTES, TextBatch
 
@@ -71,11 +71,11 @@ def word_key(words: np.ndarray) -> np.ndarray:
 
 def add_up(keys: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct keys, their columns, and the sums of their counts (each column x row)."""
-    order = np.argsort(keys)
+    order = ascending(keys)
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
     sums = np.stack([np.add.reduceat(c[order], first) if len(keys) else c for c in counts])
-    return keys[first], columns[:, order[first]], sums
+    return keys[first], columns.take(order[first], axis=1), sums
 
 
 PACKED = "part int, size int, widths binary, planes binary"
@@ -91,7 +91,7 @@ def packed(home: np.ndarray, columns: np.ndarray, parts: int) -> pa.RecordBatch:
     rows = []
     for part in np.flatnonzero(np.diff(cuts)):
         own = columns[:, cuts[part] : cuts[part + 1]]
-        own = own.take(np.argsort(own[0]), axis=1)
+        own = own.take(ascending(own[0] << np.uint64(64 - WORD_BITS)), axis=1)
         own[0, 1:] -= own[0, :-1].copy()
         widths = [(int(c.max()).bit_length() + 7) // 8 for c in own]
         planes = b"".join(c.view(np.uint8).reshape(-1, 8)[:, :w].T.tobytes() for c, w in zip(own, widths))
@@ -267,7 +267,7 @@ def count_ngrams(docs: DataFrame, folder: str, order: int = 2, text: str = "text
                 if k == 1:
                     continue
                 met = counts[0] > 0  # entries that are only contexts pass nothing on
-                count, words = counts[0, met], words[:, met]
+                count, words = counts[0, met], words.compress(met, axis=1)
                 nothing = np.zeros(len(count), np.int64)
                 ended = np.stack([nothing + 1, nothing, nothing, nothing, nothing])
                 began = np.stack([nothing, count, count == 1, count == 2, count > 2])
