@@ -24,11 +24,14 @@ SLOTS = 1 << 20
 PREFIXES = (4, 6)
 # Documents of each kind learned from at most (in expectation; picked by a hash of the id).
 LEARNED_DOCUMENTS = 6000
-# A feature must occur in this many toxic examples to get a weight.
-LEAST_DOCUMENTS = 2
-STEPS = 150
-RATE = 0.15
-SPARSITY = 2e-4
+# A feature gets a weight only if toxic examples hold it more often than unlabelled
+# text does, by this log-likelihood ratio; chance alone gives 15 once in 10,000 features.
+LEAST_RATIO = 15.0
+# Steps of the fit, the size of the first one (later ones shrink to nothing), and
+# how strongly weights are pulled to zero.
+STEPS = 400
+RATE = 0.05
+SHRINKAGE = 1e-3
 
 
 def features(batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -61,13 +64,24 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total + self.bias, -30, 30)))
 
 
+def telling(toxic: np.ndarray, n: int, other: np.ndarray, m: int) -> np.ndarray:
+    """Features found in significantly more of ``n`` toxic documents than of ``m`` others, given how many hold each."""
+
+    def surprise(seen: np.ndarray, of: int, share: np.ndarray) -> np.ndarray:
+        return seen * np.log(np.maximum(seen, 1) / np.maximum(of * share, 1e-9))
+
+    share = (toxic + other) / (n + m)
+    ratio = 2 * (surprise(toxic, n, share) + surprise(other, m, share) + surprise(n - toxic, n, 1 - share) + surprise(m - other, m, 1 - share))
+    return np.flatnonzero((ratio > LEAST_RATIO) & (toxic * m > other * n) & (toxic > 1))
+
+
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> ToxicityModel:
     """Weights that minimise the non-negative risk, given each document's feature slots."""
     weights = np.zeros(SLOTS, np.float32)
     if not toxic or not unlabelled or not 0 < prior < 1:
         return ToxicityModel(weights, float(np.log(max(prior, 1e-3) / (1 - min(prior, 0.999)))))
-    seen = np.bincount(np.concatenate([np.unique(x) for x in toxic]), minlength=SLOTS)
-    used = np.flatnonzero(seen >= LEAST_DOCUMENTS)
+    seen = [np.bincount(np.concatenate([np.unique(x) for x in docs]), minlength=SLOTS) for docs in (toxic, unlabelled)]
+    used = telling(seen[0], len(toxic), seen[1], len(unlabelled))
     place = np.full(SLOTS, -1, np.int32)
     place[used] = np.arange(len(used))
 
@@ -87,17 +101,15 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) ->
             pull = [np.full(len(toxic), -prior / len(toxic)), unlabelled_p / len(unlabelled)]
         else:
             pull = [prior * toxic_p / len(toxic), -unlabelled_p / len(unlabelled)]
-        slope = np.zeros(len(used) + 1)
+        slope = np.append(SHRINKAGE * w, 0.0)
         for (rows, cols, _), p in zip(sides, pull):
             slope[:-1] += np.bincount(cols, p[rows], minlength=len(used))
             slope[-1] += p.sum()
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope**2
-        size = RATE / (np.sqrt(second / (1 - 0.99**step)) + 1e-4)
+        size = RATE * (1 - step / (STEPS + 1)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
         move = size * first / (1 - 0.9**step)
         w -= move[:-1]
-        # Weights that do not pay for themselves go to zero.
-        w = np.sign(w) * np.maximum(np.abs(w) - size[:-1] * SPARSITY, 0)
         b -= move[-1]
     weights[used] = w
     return ToxicityModel(weights, float(b))
