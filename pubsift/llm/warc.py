@@ -15,7 +15,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,6 +33,8 @@ READ_BYTES = 1 << 20
 RANGE_BYTES = 8 << 20
 # Beyond this many ranges a task reads several.
 MOST_TASKS = 50_000
+# Names the records of pages without an id.
+UNNAMED = "<urn:unnamed-page>"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -40,13 +42,13 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(kind: str, page: str, url: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
+def record(kind: str, page: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
     """One gzip member.  A revisit keeps the HTTP header, which states the payload's length, but not the payload."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http + (payload if kind == "response" else b"")
     lines = [
         ("WARC-Type", kind),
-        ("WARC-Record-ID", f"<urn:page:{quote(page, safe='')}>"),
+        ("WARC-Record-ID", UNNAMED if page is None else f"<urn:page:{quote(page, safe='')}>"),
         ("WARC-Target-URI", quote(url or "", safe=":/?#[]@!$&'()*+,;=%~")),
         ("WARC-Payload-Digest", f"sha1:{digest}"),
         ("Content-Type", "application/http; msgtype=response"),
@@ -63,8 +65,8 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
 
     Of the records with equal payloads of at least ``least_bytes``, the one
     with the smallest id is the response and the others revisit it.  NULL html
-    is an empty payload; a NULL id is written as an empty one and never
-    referred to.  ``folder`` is a URI that the executors can write to.  A
+    is an empty payload.  A page with a NULL id revisits an equal page that has
+    one; without such a page it is a response that nothing refers to.  ``folder`` is a URI that the executors can write to.  A
     repeated or retried task writes its file under a new name and only its
     listing in the returned manifest makes it part of the archive.
     """
@@ -82,7 +84,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
         "url",
         "html",
         "digest",
-        F.when((F.col("size") >= least_bytes) & (F.col("id") != F.col("first")), F.col("first").cast("string")).alias("refers_to"),
+        F.when((F.col("size") >= least_bytes) & ~F.col("id").eqNullSafe(F.col("first")), F.col("first").cast("string")).alias("refers_to"),
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +97,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
                 for row in zip(*(rows[c] for c in ("id", "url", "html", "digest", "refers_to"))):
                     page, link, text, digest, refers_to = (v.as_py() for v in row)
                     kind = "response" if refers_to is None else "revisit"
-                    size += out.write(record(kind, page or "", link, text.encode("utf-8", "replace"), digest, refers_to))
+                    size += out.write(record(kind, page, link, text.encode("utf-8", "replace"), digest, refers_to))
         yield pa.RecordBatch.from_pydict({"name": [name], "bytes": [size]})
 
     marked.mapInArrow(write, "name string, bytes long").write.mode("overwrite").parquet(f"{folder}/manifest")
@@ -177,7 +179,7 @@ def parse(content: bytes) -> dict:
 
     def page(name: str) -> str | None:
         m = re.fullmatch(r"<urn:page:(.*)>", fields.get(name, ""))
-        return m[1] if m else None
+        return unquote(m[1]) if m else None
 
     return {
         "record_type": fields.get("WARC-Type"),
@@ -211,7 +213,7 @@ COLUMNS = (
 def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row per record of the archives in ``folder``'s manifest.
 
-    ``page`` and ``refers_to`` are record ids as text, ``payload`` is NULL for
+    ``page`` and ``refers_to`` are page ids as text, ``payload`` is NULL for
     revisits, and length and digest are those of the full payload.
     """
     files = spark.read.schema("name string, bytes long").parquet(f"{folder}/manifest")
