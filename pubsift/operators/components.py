@@ -14,9 +14,9 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     ``links`` has columns ``a`` and ``b``; direction, repeats and loops do not
     matter; nodes may be of any type that sorts.  Alternates two steps until nothing changes: every node hands its
     larger neighbours, then its smaller ones, to the smallest node it knows.
-    Both reduce to a minimum per node before the shuffle, so a node with very
-    many links is never gathered in one task.  Each round is written below
-    ``folder``.
+    Minima are reduced per node before their shuffle, but the join that hands
+    them on reads all links of one node in one task.  Each round is written
+    below ``folder``.
     """
 
     def smallest(pairs: DataFrame) -> DataFrame:
