@@ -35,6 +35,8 @@ BEGIN, UNSEEN = np.uint64(0), np.uint64(2**64 - 1)
 FIELDS = ("count", "total", "ones", "twos", "more")
 # Text counted together before the shuffle; its words are hashed in smaller steps.
 COUNTED_BYTES = 16 << 20
+# N-grams whose columns are copied together before they are sent.
+STEP_GRAMS = 1 << 18
 
 
 def tokens(batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +57,7 @@ def tokens(batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def grams(words: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
     """For each token the ``order`` words that end with it, oldest first."""
-    out = np.full((len(words), order), BEGIN, np.uint64)
+    out = np.full((len(words), order), BEGIN, words.dtype)
     out[:, -1] = words
     place = np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets))
     for back in range(1, order):
@@ -74,7 +76,9 @@ def add_up(keys: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> tuple[n
     order = ascending(keys)
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    sums = np.stack([np.add.reduceat(c[order], first) if len(keys) else c for c in counts])
+    sums = np.zeros((len(counts), len(first)), np.int64)
+    for total, c in zip(sums, counts if len(keys) else []):
+        np.add.reduceat(c[order].astype(np.int64, copy=False), first, out=total)
     return keys[first], columns.take(order[first], axis=1), sums
 
 
@@ -101,18 +105,22 @@ def packed(home: np.ndarray, columns: np.ndarray, parts: int) -> pa.RecordBatch:
 
 
 def unpacked(rows: pa.Table) -> np.ndarray:
-    """The numbers (column x row) of all packed rows."""
-    out = []
-    for size, widths, planes in zip(rows["size"].to_pylist(), rows["widths"].to_pylist(), rows["planes"]):
-        data, at = np.frombuffer(pa.decompress(planes.as_buffer(), size * sum(widths), codec="zstd"), np.uint8), 0
-        own = np.zeros((len(widths), size, 8), np.uint8)
-        for column, width in zip(own, widths):
-            column[:, :width] = data[at : at + size * width].reshape(width, size).T
-            at += size * width
-        own = own.view(np.uint64)[:, :, 0]
-        own[0] = np.cumsum(own[0], dtype=np.uint64)
-        out.append(own)
-    return np.concatenate(out, axis=1)
+    """The numbers (column x row) of all packed rows, in four bytes each if all of them fit."""
+    sizes, widths = rows["size"].to_pylist(), rows["widths"].to_pylist()
+    out, first = np.zeros((len(widths[0]), sum(sizes)), np.uint32), 0
+    for size, wide, planes in zip(sizes, widths, rows["planes"]):
+        data, at = np.frombuffer(pa.decompress(planes.as_buffer(), size * sum(wide), codec="zstd"), np.uint8), 0
+        for column, width in enumerate(wide):
+            own = np.zeros((size, 8), np.uint8)
+            own[:, :width] = data[at : at + size * width].reshape(width, size).T
+            own, at = own.view(np.uint64)[:, 0], at + size * width
+            if column == 0:
+                own = np.cumsum(own, dtype=np.uint64)
+            if out.itemsize == 4 and int(own.max()) >> 32:
+                out = out.astype(np.uint64)
+            out[column, first : first + size] = own
+        first += size
+    return out
 
 
 def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
@@ -123,6 +131,32 @@ def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
             yield part, unpacked(table.filter(pc.equal(table["part"], part)))
 
 
+def in_steps(parts: int, *keys: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """Positions in each of the ``keys``, some hash ranges at a time, to bound the memory of a step."""
+    steps = min(parts, 255, -(-sum(map(len, keys)) // STEP_GRAMS))
+    own = [(places(k, parts)[0] * steps // parts).astype(np.uint8) for k in keys]
+    for step in range(steps):
+        yield [np.flatnonzero(o == step) for o in own]
+
+
+def sent(keys: np.ndarray, columns: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
+    """N-grams (column x row) with the sums of their counts, packed."""
+    keys, columns, counts = add_up(keys, columns, counts)
+    return packed(places(keys, parts)[0], np.vstack([columns, counts.astype(np.uint64)]), parts)
+
+
+def shorter(words: np.ndarray, count: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """What distinct n-grams (column x row) add to the fields of their last words and of their first ones."""
+    last, first = row_hash(words[1:]), row_hash(words[:-1])
+    for ends, begins in in_steps(parts, last, first):
+        ended = np.zeros((len(FIELDS), len(ends)), np.int64)
+        ended[0] = 1
+        n = count[begins]
+        began = np.stack([np.zeros_like(n), n, n == 1, n == 2, n > 2])
+        columns = np.hstack([words[1:].take(ends, axis=1), words[:-1].take(begins, axis=1)])
+        yield sent(np.append(last[ends], first[begins]), columns, np.hstack([ended, began]), parts)
+
+
 def numbered(words: np.ndarray, home: str, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """How often each word was counted, and its number."""
     counts, numbers = lookup(f"{home}/words", parts, 2, word_key(words))
@@ -190,7 +224,7 @@ def number_words(texts: DataFrame, home: str, parts: int) -> tuple[int, int]:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, columns in by_part(batches):
-            keys, _, counts = add_up(word_key(columns[0]), columns[:1], columns[1:].astype(np.int64))
+            keys, _, counts = add_up(word_key(columns[0].astype(np.uint64)), columns[:1], columns[1:])
             save(f"{home}/counted/{part}", places(keys, parts)[1], counts, keys.view(np.int64))
             classes = np.bincount(size_class(counts[0]), minlength=64)
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "tokens": [int(counts.sum())], "classes": [classes.tolist()]})
@@ -248,30 +282,27 @@ def count_ngrams(docs: DataFrame, folder: str, order: int = 2, text: str = "text
     texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     n_tokens, vocabulary = number_words(texts, home, parts)
 
-    def sent(columns: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        keys, columns, counts = add_up(row_hash(columns), columns, counts)
-        return packed(places(keys, parts)[0], np.vstack([columns, counts.astype(np.uint64)]), parts)
+    narrow = np.uint32 if vocabulary < 2**32 else np.uint64
 
     def first_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for batch in TextBatch.of(rows["text"]).slices(COUNTED_BYTES):
                 words, offsets = tokens(batch)
-                seen = grams(numbered(words, home, parts)[1], offsets, order).T
-                yield sent(seen, np.ones((1, len(words)), np.int64))
+                words = numbered(words, home, parts)[1].astype(narrow)
+                seen = grams(words, offsets, order).T
+                keys = row_hash(seen)
+                for (at,) in in_steps(parts, keys):
+                    yield sent(keys[at], seen.take(at, axis=1), np.ones((1, len(at)), np.int64), parts)
 
     def level(k: int):
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part, columns in by_part(batches):
-                keys, words, counts = add_up(row_hash(columns[:k]), columns[:k], columns[k:].astype(np.int64))
+                keys, words, counts = add_up(row_hash(columns[:k]), columns[:k], columns[k:])
+                del columns
                 save(f"{home}/{k}/{part}", places(keys, parts)[1], counts)
-                if k == 1:
-                    continue
-                met = counts[0] > 0  # entries that are only contexts pass nothing on
-                count, words = counts[0, met], words.compress(met, axis=1)
-                nothing = np.zeros(len(count), np.int64)
-                ended = np.stack([nothing + 1, nothing, nothing, nothing, nothing])
-                began = np.stack([nothing, count, count == 1, count == 2, count > 2])
-                yield sent(np.hstack([words[1:], words[:-1]]), np.hstack([ended, began]))
+                if k > 1:
+                    met = counts[0] > 0  # entries that are only contexts pass nothing on
+                    yield from shorter(words.compress(met, axis=1), counts[0, met], parts)
 
         return merge
 
