@@ -29,6 +29,8 @@ LEVELS = 3
 # In the order of names, an entry is compared with so many that follow it.
 NEIGHBOURS = 4
 SURE = 0.95
+# What makes an entry.
+ENTRY = ("article", "fore_name", "last_name", "orcid", "emails", "affiliations")
 
 
 @arrow_udf(T.StringType())
@@ -42,12 +44,17 @@ def folded(names: pa.Array) -> pa.Array:
     return pa.array([fold(n.as_py()) for n in names], pa.string())
 
 
+def _entry_key() -> Column:
+    return F.md5(F.to_json(F.struct(*ENTRY)))
+
+
 def author_entries(records: DataFrame) -> DataFrame:
     """Distinct authors with a last name of each article; ``records`` has ``pmid`` and ``author_list``."""
     authors = records.select(F.col("pmid").alias("article"), F.explode("author_list").alias("a")).select("article", "a.*")
-    named = authors.select("article", "fore_name", "last_name", "orcid", "emails", "affiliations").distinct()
-    entry = F.md5(F.to_json(F.struct("*"))).alias("entry")
-    return named.select("*", entry, folded("last_name").alias("last"), folded("fore_name").alias("fore")).where("last IS NOT NULL")
+    named = authors.select(*ENTRY).distinct()
+    # The first 64 bits of the key, as a number that sorts like it.
+    node = F.conv(F.left(_entry_key(), F.lit(16)), 16, -10).cast("long").bitwiseXOR(F.lit(-(2**63))).alias("node")
+    return named.select("*", node, folded("last_name").alias("last"), folded("fore_name").alias("fore")).where("last IS NOT NULL")
 
 
 def _agreement(one: str, other: str) -> list[Column]:
@@ -70,11 +77,12 @@ def _agreement(one: str, other: str) -> list[Column]:
 
 
 def compared_pairs(entries: DataFrame) -> DataFrame:
-    """Pairs of entries ``a``, ``b`` with their ``pattern``, each once.
+    """Pairs of entries ``a``, ``b`` (by ``node``) with their ``pattern``, each once.
 
     Entries that share a last name and something else are put in the order of
     their fore names and compared with the next few, so that a frequent name or
-    a shared desk address gives no more pairs than it has entries.
+    a shared desk address gives no more pairs than it has entries.  Each entry
+    travels once for everything it may share, so texts are compared by hashes.
     """
 
     def tagged(kind: str, values: Column) -> Column:
@@ -83,15 +91,22 @@ def compared_pairs(entries: DataFrame) -> DataFrame:
     single = {"o": "orcid", "n": "fore", "r": "article"}
     shared = [tagged(kind, F.array(F.col(name))) for kind, name in single.items()]
     lists = [tagged(kind, F.coalesce(name, F.array().cast("array<string>"))) for kind, name in (("e", "emails"), ("w", "affiliations"))]
-    dealt = entries.select("last", F.struct("fore", "entry", "orcid", "emails", "affiliations", "article").alias("one"), F.explode(F.concat(*shared, *lists)).alias("key"))
-    order = Window.partitionBy("last", "key").orderBy("one.fore", "one.entry")
+
+    def hashed(value: Column) -> Column:
+        return F.when(value.isNotNull(), F.xxhash64(value))
+
+    evidence = [hashed(F.col(name)).alias(name) for name in ("orcid", "article")]
+    evidence += [F.transform(name, hashed).alias(name) for name in ("emails", "affiliations")]
+    dealt = entries.select("last", F.struct("fore", "node", *evidence).alias("one"), F.explode(F.concat(*shared, *lists)).alias("key"))
+    dealt = dealt.select(F.xxhash64("last", "key").alias("group"), "one")
+    order = Window.partitionBy("group").orderBy("one.fore", "one.node")
     near = [F.lead("one", n).over(order) for n in range(1, NEIGHBOURS + 1)]
     followed = dealt.select("one", F.array_compact(F.array(*near)).alias("near"))
-    pairs = followed.select("one", F.explode("near").alias("other")).where("one.entry <> other.entry")
+    pairs = followed.select("one", F.explode("near").alias("other")).where("one.node <> other.node")
     pattern = F.concat(*[p.cast("string") for p in _agreement("one", "other")])
     # Fore names that cannot be one name are never of one person.
     pairs = pairs.where(_agreement("one", "other")[0] > 0)
-    return pairs.select(F.least("one.entry", "other.entry").alias("a"), F.greatest("one.entry", "other.entry").alias("b"), pattern.alias("pattern")).distinct()
+    return pairs.select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b"), pattern.alias("pattern")).distinct()
 
 
 def learn_patterns(counts: dict[str, int], rounds: int = 200) -> dict[str, float]:
@@ -134,6 +149,7 @@ def author_identities(records: DataFrame, folder: str) -> DataFrame:
     # As many counts as there are patterns, 243 at most.
     chances = learn_patterns({r["pattern"]: r["count"] for r in pairs.groupBy("pattern").count().collect()})
     links = pairs.where(F.col("pattern").isin([p for p, chance in chances.items() if chance >= SURE])).select("a", "b")
-    people = connected_components(links, f"{folder}/links").select(F.col("node").alias("entry"), "root")
-    found = entries.join(people, "entry", "left").withColumn("person", F.coalesce("root", "entry"))
-    return found.select("article", "fore_name", "last_name", "orcid", "emails", "affiliations", "person")
+    people = connected_components(links, f"{folder}/links")
+    names = entries.groupBy(F.col("node").alias("root")).agg(F.min(F.unhex(_entry_key())).alias("person"))
+    found = entries.join(people.join(names, "root").select("node", "person"), "node", "left")
+    return found.select(*ENTRY, F.coalesce(F.lower(F.hex("person")), _entry_key()).alias("person"))

@@ -70,6 +70,15 @@ def test_odd_entries(spark, tmp_path):
     assert identities.author_identities(records.limit(0), f"{tmp_path}/none").count() == 0
 
 
+def test_pairs_are_short_numbers_that_sort_like_the_keys(spark):
+    rows, _ = planted(3)
+    records = spark.createDataFrame([{"pmid": p, "author_list": a} for p, a in rows], RECORD)
+    entries = identities.author_entries(records).persist()
+    assert [t for _, t in identities.compared_pairs(entries).dtypes] == ["bigint", "bigint", "string"]
+    keys = entries.selectExpr("node", "md5(to_json(struct(article, fore_name, last_name, orcid, emails, affiliations))) AS key").collect()
+    assert [r.key for r in sorted(keys)] == sorted(r.key for r in keys)
+
+
 def test_report_keeps_contact_records_with_their_article(spark):
     got = audits.author_identities(spark, data_dir("sf0.001"))
     people = got.where("article IS NOT NULL").groupBy("person").count()
