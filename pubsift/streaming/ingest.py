@@ -157,10 +157,12 @@ def start_stream_hit_stats(
     partials.  Damaged archives count once a good copy has landed.
     """
     threshold = scoring.check_threshold(threshold)
+    # Another scorer may look at the authors; the stand-in score does not.
+    authors = scorer is not None
     scorer = scorer or scoring.stub_scorer()
 
     def handle(paths: list[str], label: str) -> None:
-        records = screen.eligible_records(read_citation_archives(spark, paths), min_year)
+        records = screen.eligible_records(read_citation_archives(spark, paths, authors=authors), min_year)
         scored = scoring.classify(records, scorer, threshold)
         hit = F.col("classification") == 1
         partial = scored.agg(

@@ -31,6 +31,19 @@ def test_a_malformed_record_costs_only_itself(spark, tmp_path):
     assert "<PMID>2</PMID>" in rows[2].corrupt_record and "<PMID>3</PMID>" not in rows[2].corrupt_record
 
 
+def test_author_entries_are_only_parsed_when_asked_for(spark, tmp_path):
+    # Made-up records; the last one is deliberately mis-nested inside its author list.
+    people = "<AuthorList><Author><LastName>Made-up</LastName></Author></AuthorList>"
+    broken = "<AuthorList><Author><LastName>x</Author></LastName></AuthorList>"
+    bodies = [people, "<AuthorList></AuthorList>", "<AuthorList/>", "", broken]
+    land(tmp_path, "pubmed1.xml.gz", "PubmedArticleSet", [article(i, body) for i, body in enumerate(bodies)])
+    whole, bare = (read_citation_archives(spark, str(tmp_path), authors=kept).orderBy("record_pos").collect() for kept in (True, False))
+    assert [r.author_list if r.author_list is None else len(r.author_list) for r in whole] == [1, 0, 0, None, None]
+    assert [r.author_list for r in bare] == [[], [], [], None, None]
+    assert [r.corrupt_record is None for r in bare] == [True] * 4 + [False]
+    assert [{**r.asDict(), "author_list": None} for r in bare] == [{**r.asDict(), "author_list": None} for r in whole]
+
+
 def test_inline_markup_becomes_plain_text(spark, tmp_path):
     title = "Effect of <i>E. <sup>c</sup>oli</i> on &lt;i&gt;cells&lt;/i&gt; &amp; <sub/>more"
     records = [article(1).replace("T1", title), article(2, "<Abstract><AbstractText><i><sup>A</sup></i> b</AbstractText></Abstract>"), article(3)]
