@@ -67,8 +67,9 @@ def _follow_archives(
             handle(whole, hashlib.sha256("\n".join(whole).encode()).hexdigest()[:16])
 
     def batch(landed: DataFrame, number: int) -> None:
-        take(landed.select(F.regexp_extract("path", "[^/]*$", 0).alias("name")))
+        # Those that waited come first: what is found damaged now need not be read again at once.
         retry()
+        take(landed.select(F.regexp_extract("path", "[^/]*$", 0).alias("name")))
 
     def retry() -> None:
         take(damaged_archives(spark, work_root, handled()))
@@ -108,11 +109,12 @@ def start_incremental_ingest(
     :func:`damaged_archives` with the ledger tells which ones still wait.
     """
     threshold = scoring.check_threshold(threshold)
+    authors = jobs.authors_needed(scorer, threshold, min_year)
     scorer = scorer or scoring.stub_scorer()
 
     def handle(paths: list[str], label: str) -> None:
         tag = f"{checkpoint}#{label}"
-        records = read_citation_archives(spark, paths, published=published)
+        records = read_citation_archives(spark, paths, published=published, authors=authors)
         jobs.write_rejects(records, f"{work_root}/rejects", f"batch-{label}")
         enriched = jobs.screen_score_enrich(
             screen.readable(records), supplements, scorer, threshold, min_year, as_of,

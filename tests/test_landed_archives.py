@@ -3,13 +3,17 @@
 import datetime as dt
 import gzip
 
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pubsift.functions.citations import has_authors
 from pubsift.operators.store import VersionedTable
 from pubsift.plans.jobs import run_landed_update
 from pubsift.schemas import ARRIVAL_FIELDS, CITATION_FIELDS, DOCUMENT, LEDGER
 from pubsift.sources import delimited
 from pubsift.sources.archives import read_citation_archives, read_supplement_archives, unknown_elements
+from pubsift.streaming import ingest
 from pubsift.streaming.ingest import damaged_archives, start_incremental_ingest
 
 
@@ -44,6 +48,16 @@ def test_author_entries_are_only_parsed_when_asked_for(spark, tmp_path):
     assert [{**r.asDict(), "author_list": None} for r in bare] == [{**r.asDict(), "author_list": None} for r in whole]
 
 
+def test_author_entries_can_be_kept_for_some_records(spark, tmp_path):
+    # Made-up people.
+    people = "<AuthorList><Author><LastName>Made-up</LastName><AffiliationInfo><Affiliation>a@example.org</Affiliation></AffiliationInfo></Author></AuthorList>"
+    land(tmp_path, "pubmed1.xml.gz", "PubmedArticleSet", [article(1, people), article(2, people), article(3), article(4, "<AuthorList/>")])
+    whole = read_citation_archives(spark, str(tmp_path), published=True).orderBy("record_pos").collect()
+    some = read_citation_archives(spark, str(tmp_path), published=True, authors=has_authors() & (F.col("pmid") != "2")).orderBy("record_pos").collect()
+    assert some[0].author_list[0].emails == ["a@example.org"]
+    assert some == [whole[0], Row(**{**whole[1].asDict(), "author_list": []}), whole[2], whole[3]]
+
+
 def test_inline_markup_becomes_plain_text(spark, tmp_path):
     title = "Effect of <i>E. <sup>c</sup>oli</i> on &lt;i&gt;cells&lt;/i&gt; &amp; <sub/>more"
     records = [article(1).replace("T1", title), article(2, "<Abstract><AbstractText><i><sup>A</sup></i> b</AbstractText></Abstract>"), article(3)]
@@ -190,3 +204,15 @@ def test_a_damaged_upload_stops_no_stream(spark, tmp_path):
     assert follow() == done and store.current() == version
     rejects = spark.read.parquet(f"{tmp_path}/work/rejects/*").select("source_file", "record_pos").collect()
     assert sorted(map(tuple, rejects)) == [(name.name, 1) for name in names]
+
+
+def test_a_new_archive_is_checked_once(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "pubmed1.xml.gz").write_bytes(b"made-up damage")
+    land(landing, "pubmed2.xml.gz", "PubmedArticleSet", [article(2, ELIGIBLE.format("J"))])
+    checked = []
+    check = ingest.whole_archives
+    monkeypatch.setattr(ingest, "whole_archives", lambda spark, paths: checked.extend(paths) or check(spark, paths))
+    ingest.start_stream_hit_stats(spark, landing=str(landing), stats_root=f"{tmp_path}/stats", checkpoint=f"{tmp_path}/checkpoint").awaitTermination()
+    assert sorted(path.rsplit("/", 1)[-1] for path in checked) == ["pubmed1.xml.gz", "pubmed2.xml.gz"]
