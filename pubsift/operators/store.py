replay_check: compare the two stores in one pass

Symptom: replay_check read and shuffled both article stores twice to find out whether they are equal.
Evidence: at 120,000 records the two exceptAll steps read 72,100 stored rows and shuffled 132 of the run's 151 MB, whole articles each time.
Fix: the new differing_rows counts every row up for one store and down for the other, so one read and one shuffle of each store tell what differs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 843 -> 422 s, shuffle 1.51 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.92 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1164 -> 893 s, shuffle 9.03 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 19.88 -> 17.49 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 1 GB of input CPU 459 -> 391 s, shuffle 1.51 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.92 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -145,3 +145,14 @@ def upsert_stats(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
         F.lit(0).cast("bigint").alias("skipped"),
         F.count_if(~has_key).alias("errors"),
     )
+
+
+def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows that one of two tables with the same columns holds more often, and
+    the ``surplus`` of the left one (negative if the right one has more).
+
+    Each table is read and shuffled once: a row counts up for the left and down
+    for the right, so equal rows cancel out.  NULL equals NULL.
+    """
+    both = left.withColumn("surplus", F.lit(1)).union(right.withColumn("surplus", F.lit(-1)))
+    return both.groupBy(*left.columns).agg(F.sum("surplus").alias("surplus")).where(F.col("surplus") != 0)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubsift.operators import files, scoring, screen
-from pubsift.operators.store import VersionedTable
+from pubsift.operators.store import VersionedTable, differing_rows
 from pubsift.operators.store import upsert as _upsert
 from pubsift.operators.store import upsert_stats as _upsert_stats
 from pubsift.operators import documents
@@ -151,7 +151,7 @@ def replay_check(spark: SparkSession, base_dir: str) -> DataFrame:
     first = _id_list_run(spark, base_dir, store)
     first_store = first.store
     second = _id_list_run(spark, base_dir, store)
-    differ = first_store.exceptAll(second.store).union(second.store.exceptAll(first_store)).limit(1).count()
+    differ = differing_rows(first_store, second.store).limit(1).count()
     row = {**second.upsert_stats, "stores_equal": differ == 0}
     schema = (
         "inserted bigint, replaced bigint, unchanged bigint, deleted bigint, skipped bigint, errors bigint, "

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pubsift.operators import documents, enrich, feed, files, ordering, scoring, screen, stats
-from pubsift.operators.store import VersionedTable, table_scan, upsert, upsert_stats
+from pubsift.operators.store import VersionedTable, differing_rows, table_scan, upsert, upsert_stats
 from pubsift.sources import delimited
 
 # Running totals, batches and global positions
@@ -247,6 +247,16 @@ def test_upsert_and_its_counts(spark):
     assert counts == {"inserted": 1, "replaced": 1, "unchanged": 1, "deleted": 0, "skipped": 0, "errors": 1}
 
 
+def test_differing_rows_count_repeats_and_match_nulls(spark):
+    schema = "id string, titles array<string>"
+    left = spark.createDataFrame([("1", ["a"]), ("1", ["a"]), ("2", None), (None, None), ("3", []), ("4", ["a", None])], schema)
+    right = spark.createDataFrame([("4", ["a", None]), ("1", ["a"]), (None, None), ("2", None), ("3", None), ("5", ["b"])], schema)
+    found = {(r["id"], None if r["titles"] is None else tuple(r["titles"]), r["surplus"]) for r in differing_rows(left, right).collect()}
+    assert found == {("1", ("a",), 1), ("3", (), 1), ("3", None, -1), ("5", ("b",), -1)}
+    assert differing_rows(left, left.orderBy("id")).count() == 0
+    assert differing_rows(left.limit(0), right.limit(0)).count() == 0
+
+
 def test_versioned_table_commits_are_atomic_and_tagged_writes_idempotent(spark):
     root = tempfile.mkdtemp(prefix="store-", dir=os.environ.get("TMPDIR", "/tmp"))
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("title", T.StringType())])

@@ -1,6 +1,7 @@
 """Physical plans: filters reach the scan, no Python outside a Python
 scorer, a Python scorer is evaluated once, a page is a pushed range of its sort
-key, and running totals gather only small per-chunk totals into one task."""
+key, running totals gather only small per-chunk totals into one task, and two
+tables are compared in one pass."""
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from table_rows import data_dir
 from pubsift.operators import scoring
+from pubsift.operators.store import differing_rows
 from pubsift.plans import screening, serving
 
 
@@ -63,3 +65,9 @@ def test_running_totals_gather_only_per_chunk_totals_in_one_task(spark, report):
     assert single
     for i in single:
         assert lines[i + 1].startswith("HashAggregate"), lines[i : i + 2]
+
+
+def test_comparing_two_tables_reads_and_shuffles_each_once(spark):
+    store = f"{data_dir('sf0.01')}/article_store.parquet"
+    plan = plan_of(differing_rows(spark.read.parquet(store), spark.read.parquet(store).where("id > '1'")))
+    assert plan.count("FileScan") == 2 and plan.count("Exchange") == 1
