@@ -128,7 +128,9 @@ def start_incremental_ingest(
         now = spark.read.parquet(f"{work_root}/batch-{label}/positives").select("id", "source_file", "record_pos")
         later = now.join(latest, "id", "left").where(F.col("latest").isNull() | (place >= F.col("latest"))).select(*now.columns)
         winners = staged(later, f"{work_root}/arrivals/batch={label}")
-        jobs.stage_and_upsert(spark, enriched.join(winners.select("id"), "id", "left_semi"), store, f"{work_root}/batch-{label}", tag)
+        won = enriched.join(winners.select("id"), "id", "left_semi")
+        # A stream reports no counts of its writes.
+        jobs.stage_and_upsert(spark, won, store, f"{work_root}/batch-{label}", tag, count=False)
         names = spark.createDataFrame([(path.rsplit("/", 1)[-1],) for path in paths], "id string")
         new = names.select("id", F.col("id").alias("filename"), F.create_map().cast("map<string,string>").alias("facts"))
         ledger.commit(files.ledger_update(ledger.read(), new), tag)

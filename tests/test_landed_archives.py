@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from pubsift.functions.citations import has_authors
 from pubsift.operators.store import VersionedTable
+from pubsift.plans import jobs
 from pubsift.plans.jobs import run_landed_update
 from pubsift.schemas import ARRIVAL_FIELDS, CITATION_FIELDS, DOCUMENT, LEDGER
 from pubsift.sources import delimited
@@ -35,6 +36,15 @@ def test_a_malformed_record_costs_only_itself(spark, tmp_path):
     assert "<PMID>2</PMID>" in rows[2].corrupt_record and "<PMID>3</PMID>" not in rows[2].corrupt_record
 
 
+def test_the_starts_of_archives_are_found_once_for_all_uses(spark, tmp_path):
+    for name in ("pubmed1.xml.gz", "pubmed2.xml.gz"):
+        land(tmp_path, name, "PubmedArticleSet", [article(i) for i in range(3)])
+    records = read_citation_archives(spark, str(tmp_path))
+    assert "Aggregate" not in records._jdf.queryExecution().executedPlan().toString()
+    expected = [(name, i, str(i)) for name in ("pubmed1.xml.gz", "pubmed2.xml.gz") for i in range(3)]
+    assert sorted(map(tuple, records.select("source_file", "record_pos", "pmid").collect())) == expected
+
+
 def test_author_entries_are_only_parsed_when_asked_for(spark, tmp_path):
     # Made-up records; the last one is deliberately mis-nested inside its author list.
     people = "<AuthorList><Author><LastName>Made-up</LastName></Author></AuthorList>"
@@ -170,6 +180,22 @@ def test_an_older_archive_that_lands_late_replaces_nothing(spark, tmp_path):
     assert {r.id: r.journal.title for r in store.read().collect()} == {"7": "new", "8": "only"}
 
 
+def test_a_stream_compares_no_stored_rows_for_counts_that_nobody_gets(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    land(landing, "pubmed1.xml.gz", "PubmedArticleSet", [article(7, ELIGIBLE.format("J"))])
+    compared = []
+    count = jobs.upsert_stats
+    monkeypatch.setattr(jobs, "upsert_stats", lambda old, new: compared.append(new) or count(old, new))
+    store = VersionedTable(spark, f"{tmp_path}/store", DOCUMENT)
+    start_incremental_ingest(
+        spark, landing=str(landing), supplements=spark.createDataFrame([], T.StructType(ARRIVAL_FIELDS + CITATION_FIELDS)), store=store,
+        ledger=VersionedTable(spark, f"{tmp_path}/ledger", LEDGER), checkpoint=f"{tmp_path}/checkpoint", work_root=f"{tmp_path}/work",
+        as_of=dt.datetime(2026, 1, 1), threshold=0.0,
+    ).awaitTermination()
+    assert [r.id for r in store.read().collect()] == ["7"] and compared == []
+
+
 def test_a_damaged_upload_stops_no_stream(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
